@@ -4,25 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.joins import attach_lookup
+from clicksieve.operators.totals import address_totals
 
 SUSPECT_CLICKS = 50
 
 
-def click_totals() -> list[Column]:
-    """The aggregates ``clicks`` and ``installs`` of a group of labelled clicks."""
-    return [F.count("*").alias("clicks"), F.sum("is_attributed").alias("installs")]
-
-
 def is_suspect(min_clicks: int = SUSPECT_CLICKS) -> Column:
     """True for ``click_totals`` that show many clicks and never an install."""
     return (F.col("clicks") >= min_clicks) & (F.col("installs") == 0)
 
 
-def address_totals(clicks: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per non-null ``ip`` with its ``click_totals`` and any further aggregates."""
-    return clicks.dropna(subset="ip").groupBy("ip").agg(*click_totals(), *aggregates)
-
-
 class Blacklists:
     """The address and device lists, measured once so that they can screen many batches."""
 
@@ -39,14 +30,14 @@ class Blacklists:
 
 
 def revise_ip_list(
-    listed: DataFrame, clicks: DataFrame, min_clicks: int = SUSPECT_CLICKS
+    listed: DataFrame, raw: DataFrame, min_clicks: int = SUSPECT_CLICKS
 ) -> DataFrame:
-    """The address list after a batch of labelled clicks, with each entry's ``outcome``.
+    """The address list after a batch of raw labelled clicks, with each entry's ``outcome``.
 
     An install clears an address. Other clicks of a listed address add to its entry, and an unlisted
     address enters when the batch alone makes it suspect.
     """
-    activity = address_totals(clicks, F.max("click_time").alias("latest"))
+    activity = address_totals(raw, aggregates=[F.max("click_time").alias("latest")])
     was_listed, clicked = F.col("listed_time").isNotNull(), F.col("clicks").isNotNull()
     stays = was_listed & (~clicked | (F.col("installs") == 0))
     grown_total = F.zeroifnull("click_total") + F.col("clicks")

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.codes import code_key, each_code_key, pack_code, unpack_code
 from clicksieve.operators.joins import attach_lookup
 from clicksieve.schemas import CATEGORIES, NUMERIC_FEATURES, VECTOR_FEATURES
 from clicksieve.sources.tables import write_table
@@ -20,22 +21,22 @@ def pooled_codes(train: DataFrame, test: DataFrame) -> DataFrame:
     return train.select(*CATEGORIES).union(test.select(*CATEGORIES))
 
 
+def count_codes(clicks: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """``column_name``, ``code`` and ``clicks`` for the categories' non-null codes, in one pass."""
+    counts = clicks.select(each_code_key(categories)).dropna().groupBy("code_key").count()
+    return counts.select(*unpack_code(F.col("code_key")), F.col("count").alias("clicks"))
+
+
 def rank_codes(clicks: DataFrame) -> DataFrame:
     """Number each category's non-null codes from 0: most clicks first, ties in text order.
 
     This is the order of MLlib's ``StringIndexer``, but as a table. ``all_zero`` marks each
     category's last code, which gets no one-hot position. The ranking sees one row per code.
     """
-    frequencies = (
-        clicks.unpivot([], list(CATEGORIES), "column_name", "code")
-        .dropna(subset="code")
-        .groupBy("column_name", "code")
-        .agg(F.count("*").alias("clicks"))
-    )
     by_frequency = Window.partitionBy("column_name").orderBy(
         F.desc("clicks"), F.col("code").cast("string")
     )
-    return frequencies.withColumns(
+    return count_codes(clicks).withColumns(
         {
             "label_index": F.row_number().over(by_frequency) - 1,
             "all_zero": F.lead("code").over(by_frequency).isNull(),
@@ -44,17 +45,29 @@ def rank_codes(clicks: DataFrame) -> DataFrame:
 
 
 def attach_code_values(
-    clicks: DataFrame, code_table: DataFrame, value: str, table_rows: int
+    clicks: DataFrame,
+    code_table: DataFrame,
+    value: str,
+    table_rows: int,
+    categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """Add ``<category>_<value>`` from a table of ``column_name``, ``code`` and ``value``."""
-    for category in CATEGORIES:
-        lookup = code_table.where(F.col("column_name") == category).select(
-            F.col("code").alias(category), F.col(value).alias(f"{category}_{value}")
-        )
-        clicks = attach_lookup(clicks, lookup, [category], lookup_rows=table_rows)
+    key = pack_code(F.col("column_name"), F.col("code")).alias("code_key")
+    lookup = code_table.select(key, value)
+    for category in categories:
+        keyed = clicks.withColumn("code_key", code_key(category))
+        joined = attach_lookup(keyed, lookup, ["code_key"], lookup_rows=table_rows)
+        clicks = joined.select(*clicks.columns, F.col(value).alias(f"{category}_{value}"))
     return clicks
 
 
+def add_code_counts(clicks: DataFrame, categories: Sequence[str], most_codes: int) -> DataFrame:
+    """Add ``<category>_click_count``: the clicks that share the code; null for a null code."""
+    counts = count_codes(clicks, categories).withColumnRenamed("clicks", "code_clicks")
+    counted = attach_code_values(clicks, counts, "code_clicks", most_codes, categories)
+    return counted.withColumnsRenamed({f"{c}_code_clicks": f"{c}_click_count" for c in categories})
+
+
 @dataclass(frozen=True)
 class CodeIndex:
     """The stored dictionaries of the four categories, and how many codes each has."""
@@ -77,6 +90,11 @@ class CodeIndex:
         counts = [F.count_if(F.col("column_name") == name).alias(name) for name in CATEGORIES]
         return cls(table, table.agg(*counts).first().asDict())
 
+    @property
+    def size(self) -> int:
+        """The number of codes in all four dictionaries."""
+        return sum(self.code_counts.values())
+
     @property
     def widths(self) -> dict[str, int]:
         """The length of each category's one-hot vector."""
@@ -85,25 +103,31 @@ class CodeIndex:
     def add_indexes(self, clicks: DataFrame) -> DataFrame:
         """Add ``<category>_index``; null for a null code or one that the dictionary lacks."""
         indexes = self.table.withColumnRenamed("label_index", "index")
-        return attach_code_values(clicks, indexes, "index", sum(self.code_counts.values()))
+        return attach_code_values(clicks, indexes, "index", self.size)
 
     def add_vectors(self, clicks: DataFrame) -> DataFrame:
-        """Add the one-hot ``<category>_vector``. A null or unknown code is an error."""
-        encoded = self.add_indexes(clicks)
-        for category, width in self.widths.items():
-            index, vector = f"{category}_index", f"{category}_vector"
-            if width:
-                # With the number of codes declared, fitting the encoder reads no data.
-                declared = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-                encoded = encoded.withMetadata(index, declared)
-                encoder = OneHotEncoder(inputCol=index, outputCol=vector).fit(encoded)
-                encoded = encoder.transform(encoded)
-            else:
-                # MLlib's encoder refuses a category with a single code, whose vector is empty.
-                empty = array_to_vector(F.array().cast("array<double>"))
-                declared = {"ml_attr": {"num_attrs": 0}}
-                encoded = encoded.select("*", empty.alias(vector, metadata=declared))
-        return encoded.select(*clicks.columns, *VECTOR_FEATURES)
+        """Add the one-hot ``<category>_vector``; null where ``add_indexes`` gives null.
+
+        Each code's vector is built once and then looked up, instead of being built for every click.
+        """
+        for category, codes in self.code_counts.items():
+            clicks = attach_lookup(clicks, self._vectors(category), [category], lookup_rows=codes)
+        return clicks
+
+    def _vectors(self, category: str) -> DataFrame:
+        width, vector = self.widths[category], f"{category}_vector"
+        # With the number of codes declared, fitting the encoder reads no data.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+        codes = self.table.where(F.col("column_name") == category).select(
+            F.col("code").alias(category), F.col("label_index").alias("index", metadata=nominal)
+        )
+        if not width:
+            # MLlib's encoder refuses a category with a single code, whose vector is empty.
+            empty = array_to_vector(F.array().cast("array<double>"))
+            sized = empty.alias(vector, metadata={"ml_attr": {"num_attrs": 0}})
+            return codes.select(category, sized)
+        encoder = OneHotEncoder(inputCol="index", outputCol=vector).fit(codes)
+        return encoder.transform(codes).drop("index")
 
 
 def assemble_features(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:

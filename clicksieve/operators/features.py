@@ -2,12 +2,15 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.rows import any_null
-from clicksieve.operators.joins import GROUP_ROWS, attach_groups, attach_lookup, summarise_groups
+from clicksieve.operators.addresses import Step, per_address
+from clicksieve.operators.cleaning import distinct_clicks
+from clicksieve.operators.joins import GROUP_ROWS, attach_groups, summarise_groups
 
 # click_count is taken over the clicks that agree in these columns.
 COUNT_KEY = ("ip", "device", "app")
@@ -18,15 +21,11 @@ def first_click_date(clicks: DataFrame) -> Column:
     return clicks.agg(F.min("click_time").cast("date")).scalar()
 
 
-def add_time_features(clicks: DataFrame, origin: Column | datetime.date | None = None) -> DataFrame:
-    """Add the five time features.
-
-    ``time_index`` counts calendar days from ``origin``, by default the clicks' own first date.
-    """
-    first_date = first_click_date(clicks) if origin is None else F.lit(origin)
+def add_time_features(clicks: DataFrame, origin: Column | datetime.date | None) -> DataFrame:
+    """Add the five time features. ``time_index`` counts calendar days from ``origin``."""
     return clicks.withColumns(
         {
-            "time_index": F.datediff(F.col("click_time").cast("date"), first_date),
+            "time_index": F.datediff(F.col("click_time").cast("date"), F.lit(origin)),
             "second_of_minute": F.second("click_time"),
             "minute_of_hour": F.minute("click_time"),
             "hour_of_day": F.hour("click_time"),
@@ -35,48 +34,53 @@ def add_time_features(clicks: DataFrame, origin: Column | datetime.date | None =
     )
 
 
-def add_count_features(
-    clicks: DataFrame, traffic: DataFrame | None = None, *, null_safe: bool = False
-) -> DataFrame:
-    """Add ``click_count`` (logarithm of the clicks per ip, device and app) and ``ip_click_count``.
+def _count_in_windows(keys: Sequence[str], clicks: DataFrame) -> DataFrame:
+    return clicks.withColumns(
+        {
+            GROUP_ROWS: F.count("*").over(Window.partitionBy(*keys)),
+            "address_rows": F.count("*").over(Window.partitionBy("ip")),
+        }
+    )
 
-    Counts are taken over ``traffic``, which must include the clicks and defaults to them. A count
-    is null where one of its keys is, unless ``null_safe`` makes null a value like any other.
 
-    The address totals are summed from the finer counts, where an address has one row per device and
-    app however much it clicks. So the clicks are counted once and joined once for both features.
-    """
-    groups = summarise_groups(clicks if traffic is None else traffic, COUNT_KEY).withColumn(
-        "ip_click_count", F.sum(GROUP_ROWS).over(Window.partitionBy("ip"))
-    )
-    click_count, ip_click_count = F.log(GROUP_ROWS), F.col("ip_click_count")
-    if not null_safe:
-        click_count = F.when(~any_null(COUNT_KEY), click_count)
-        ip_click_count = F.when(F.col("ip").isNotNull(), ip_click_count)
-    return attach_groups(clicks, groups, COUNT_KEY).select(
-        *clicks.columns, click_count.alias("click_count"), ip_click_count.alias("ip_click_count")
-    )
+def _count_and_join(keys: Sequence[str], clicks: DataFrame) -> DataFrame:
+    """However much an address clicks, its total is summed from one row per group."""
+    address_rows = F.sum(GROUP_ROWS).over(Window.partitionBy("ip"))
+    groups = summarise_groups(clicks, keys).withColumn("address_rows", address_rows)
+    return attach_groups(clicks, groups, keys)
+
 
+def _with_group_sizes(raw: DataFrame, keys: Sequence[str], clean: Step) -> DataFrame:
+    """The clicks with the size of their address and of their group; ``keys`` start with ``ip``."""
+    return per_address(raw, partial(_count_in_windows, keys), partial(_count_and_join, keys), clean)
 
-def add_numeric_features(clicks: DataFrame, origin: datetime.date | None = None) -> DataFrame:
-    """Add the time and count features, both taken from the clicks themselves."""
-    return add_time_features(add_count_features(clicks), origin or first_click_date(clicks))
 
+def clicks_with_address_count(raw: DataFrame) -> DataFrame:
+    """The clicks of a raw log with ``ip_click_count``, which is null for a null address."""
+    count = F.when(F.col("ip").isNotNull(), F.col(GROUP_ROWS))
+    sized = _with_group_sizes(raw, ["ip"], distinct_clicks)
+    return sized.withColumn("ip_click_count", count).drop(GROUP_ROWS, "address_rows")
 
-def add_column_counts(
-    clicks: DataFrame, columns: Sequence[str], traffic: DataFrame | None = None
+
+def clicks_with_counts(
+    raw: DataFrame, clean: Step = distinct_clicks, *, null_safe: bool = False
 ) -> DataFrame:
-    """Add ``<column>_click_count``: the clicks that share the value; null for a null value.
+    """The clicks of a raw log with the two count features, taken from the log itself.
 
-    Counts are taken over ``traffic``, by default the clicks themselves. One narrow pass first counts
-    each column's values, to tell which counts can be broadcast.
+    ``click_count`` is the logarithm of the clicks per ip, device and app; ``ip_click_count`` is the
+    clicks per ip. Each is null where one of its keys is, unless ``null_safe`` makes null a value.
     """
-    if not columns:
-        return clicks
-    traffic = clicks if traffic is None else traffic
-    distinct_values = traffic.agg(*(F.count_distinct(column) for column in columns)).first()
-    for column, values in zip(columns, distinct_values):
-        count = F.when(F.col(column).isNotNull(), F.count("*")).alias(f"{column}_click_count")
-        counts = traffic.groupBy(column).agg(count)
-        clicks = attach_lookup(clicks, counts, [column], lookup_rows=values + 1, null_safe=True)
-    return clicks
+    click_count, ip_click_count = F.log(GROUP_ROWS), F.col("address_rows")
+    if not null_safe:
+        click_count = F.when(~any_null(COUNT_KEY), click_count)
+        ip_click_count = F.when(F.col("ip").isNotNull(), ip_click_count)
+    return (
+        _with_group_sizes(raw, COUNT_KEY, clean)
+        .withColumns({"click_count": click_count, "ip_click_count": ip_click_count})
+        .drop(GROUP_ROWS, "address_rows")
+    )
+
+
+def clicks_with_features(raw: DataFrame) -> DataFrame:
+    """The clicks of a raw log with the time and count features, both taken from the log itself."""
+    return add_time_features(clicks_with_counts(raw), first_click_date(raw))

@@ -1,31 +1,51 @@
 """Features for new clicks, looked up in the stored counts of past ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.features import COUNT_KEY, add_time_features
-from clicksieve.operators.joins import attach_lookup
+from clicksieve.operators.joins import attach_lookup, keep_matching
+from clicksieve.operators.totals import address_totals
 from clicksieve.sources.tables import write_table
 
 
+class _StoredCounts:
+    """A written table of keys and one count, measured once so that it can serve many batches."""
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], path: str):
+        self.table = write_table(counts, path)
+        self._keys = keys
+        self._rows = self.table.count()
+
+    def attach(self, rows: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """Look the count up for rows that derive from the batch."""
+        lookup, lookup_rows = self.table, self._rows
+        if batch_rows < lookup_rows:
+            lookup = keep_matching(lookup, batch.select(*self._keys), batch_rows)
+        return attach_lookup(rows, lookup, self._keys, lookup_rows=min(lookup_rows, batch_rows))
+
+
 class ClickHistory:
-    """Past clicks, counted once and stored under ``folder`` to serve any number of batches."""
+    """A raw labelled log, counted once and stored under ``folder``."""
 
-    def __init__(self, clicks: DataFrame, folder: str):
-        groups = clicks.dropna(subset="ip").groupBy(*COUNT_KEY)
-        self._by_group = write_table(groups.agg(F.count("*").alias("in_group")), f"{folder}/groups")
-        addresses = self._by_group.groupBy("ip").agg(F.sum("in_group").alias("from_ip"))
-        self._by_ip = write_table(addresses, f"{folder}/addresses")
-        self._groups, self._addresses = self._by_group.count(), self._by_ip.count()
-        self._first_date = clicks.agg(F.min("click_time").cast("date")).first()[0]
+    def __init__(self, raw: DataFrame, folder: str):
+        groups = address_totals(raw, by=["device", "app"])
+        groups = groups.select(*COUNT_KEY, F.col("clicks").alias("in_group"))
+        self._groups = _StoredCounts(groups, COUNT_KEY, f"{folder}/groups")
+        addresses = self._groups.table.groupBy("ip").agg(F.sum("in_group").alias("from_ip"))
+        self._addresses = _StoredCounts(addresses, ["ip"], f"{folder}/addresses")
+        self._first_date = raw.agg(F.min("click_time").cast("date")).first()[0]
 
     def add_features(self, clicks: DataFrame) -> DataFrame:
         """Add the numeric features that each click would have as the only one after the history."""
-        counted = attach_lookup(clicks, self._by_group, COUNT_KEY, lookup_rows=self._groups)
-        counted = attach_lookup(counted, self._by_ip, ["ip"], lookup_rows=self._addresses)
+        counted, click_count = clicks, clicks.count()
+        for counts in (self._groups, self._addresses):
+            counted = counts.attach(counted, clicks, click_count)
         featured = counted.select(
             *clicks.columns,
             F.log(F.zeroifnull("in_group") + 1).alias("click_count"),
             (F.zeroifnull("from_ip") + 1).alias("ip_click_count"),
         )
-        return add_time_features(featured, F.lit(self._first_date).cast("date"))
+        return add_time_features(featured, self._first_date)

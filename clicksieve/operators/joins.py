@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key,
-which is just the shape of "count per group, then attach the count to each row". So hot groups are
+which is just the shape of "count per group, then attach the count to each row". So hot keys are
 found and spread out here.
 """
 
@@ -10,17 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.session import shuffle_width
+from clicksieve.operators.sampling import SEED
+from clicksieve.settings import BROADCAST_ROWS, HOT_KEY_ROWS, MOST_HOT_KEYS
 
 GROUP_ROWS = "group_rows"
 
-# Session setting for the most rows that a lookup of a few numbers per key may have to be broadcast.
-BROADCAST_LIMIT_SETTING = "spark.clicksieve.broadcastRowLimit"
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-
-# A group is hot if it would fill more than a tenth of an average shuffle partition.
-_HOT_GROUPS_PER_PARTITION = 10
-_MOST_HOT_GROUPS = 100_000
+# A key at the limit shows up this often in a probe, which tells its size to about a tenth.
+_SIGHTINGS = 100
 
 
 def join_null_safe(
@@ -41,41 +37,50 @@ def summarise_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
 
 
-def hot_groups(groups: DataFrame) -> DataFrame:
-    """The groups that are too large to leave to one task, marked for broadcast.
+def _largest(groups: DataFrame, least_rows: int) -> DataFrame:
+    large = groups.where(F.col(GROUP_ROWS) >= least_rows)
+    return large.orderBy(F.desc(GROUP_ROWS)).limit(MOST_HOT_KEYS.of(groups.sparkSession))
 
-    Fewer than ``most`` groups can each hold more than ``1 / most`` of the rows, which bounds the
-    broadcast whatever the size of the data.
-    """
-    most = min(_HOT_GROUPS_PER_PARTITION * shuffle_width(groups.sparkSession), _MOST_HOT_GROUPS)
-    all_rows = groups.agg(F.sum(GROUP_ROWS)).scalar()
-    return F.broadcast(groups.where(F.col(GROUP_ROWS) > all_rows / most))
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task; never more than ``MOST_HOT_KEYS``.
 
-def mark_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_hot``: whether the row's group is too large to leave to one task."""
-    marked = join_null_safe(rows, hot_groups(summarise_groups(rows, keys)), keys)
-    return marked.withColumn("is_hot", F.col(GROUP_ROWS).isNotNull()).drop(GROUP_ROWS)
+    They are estimated from a thin probe of the key columns. That only picks the way that a key's
+    rows take: either way processes all of them and gives the same result.
+    """
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    sightings = min(_SIGHTINGS, limit)
+    probe = rows.select(*keys).sample(sightings / limit, SEED)
+    return _largest(summarise_groups(probe, keys), sightings).drop(GROUP_ROWS)
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group, taken from ``summarise_groups``; null is a key.
+def _join_with_hot_keys_spread(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Left-join a lookup, of which ``hot`` is a part of bounded size; null is a key.
 
-    Rows of hot groups get theirs from a broadcast and are then salted by their own values, so they
-    pass through the shuffle that serves all other rows evenly spread.
+    Rows of hot keys get their values from a broadcast. They are then salted, so they pass evenly
+    spread through the shuffle that serves all other rows. A retried task draws the same salt.
     """
-    values = [column for column in groups.columns if column not in keys]
-    hot = hot_groups(groups).withColumnsRenamed({value: f"_hot_{value}" for value in values})
-    is_hot = F.col(f"_hot_{GROUP_ROWS}").isNotNull()
-    salted = join_null_safe(rows, hot, keys).withColumn(
-        "_salt", F.when(is_hot, F.hash(*rows.columns)).otherwise(F.hash(*keys))
+    values = [column for column in lookup.columns if column not in keys]
+    hot = hot.select(*keys, F.struct(*values).alias("_hot"))
+    spread = F.hash(*rows.columns, F.spark_partition_id())
+    salted = join_null_safe(rows, F.broadcast(hot), keys).withColumn(
+        "_salt", F.when(F.col("_hot").isNull(), F.hash(*keys)).otherwise(spread)
     )
-    joined = join_null_safe(salted, groups.withColumn("_salt", F.hash(*keys)), [*keys, "_salt"])
+    typed = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    joined = join_null_safe(salted, typed.withColumn("_salt", F.hash(*keys)), [*keys, "_salt"])
     return joined.select(
-        *rows.columns, *(F.coalesce(f"_hot_{value}", value).alias(value) for value in values)
+        *rows.columns, *(F.coalesce(F.col("_hot")[value], value).alias(value) for value in values)
     )
 
 
+def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the columns of its group, taken from ``summarise_groups``; null is a key."""
+    hot = _largest(groups, HOT_KEY_ROWS.of(rows.sparkSession))
+    return _join_with_hot_keys_spread(rows, groups, hot, keys)
+
+
 def attach_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -86,16 +91,25 @@ def attach_lookup(
 ) -> DataFrame:
     """Left-join a narrow table that has at most one row per key.
 
-    The lookup is broadcast if it is small enough, and otherwise joined through ``attach_groups``.
+    The lookup is broadcast if it is small enough, and otherwise shuffled with the hot keys spread.
     It is counted for that, unless ``lookup_rows`` gives its size or an upper bound.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    is_small = (lookup.count() if lookup_rows is None else lookup_rows) <= limit
-    if is_small and null_safe:
+    size = lookup.count() if lookup_rows is None else lookup_rows
+    if size > BROADCAST_ROWS.of(rows.sparkSession):
+        matchable = lookup if null_safe else lookup.dropna(subset=list(keys))
+        hot = join_null_safe(hot_keys(rows, keys), matchable, keys)
+        return _join_with_hot_keys_spread(rows, matchable, hot, keys)
+    if null_safe:
         return join_null_safe(rows, F.broadcast(lookup), keys)
-    if is_small:
-        values = [column for column in lookup.columns if column not in keys]
-        return rows.join(F.broadcast(lookup), list(keys), "left").select(*rows.columns, *values)
-    matchable = lookup if null_safe else lookup.dropna(subset=list(keys))
-    groups = join_null_safe(summarise_groups(rows, keys), matchable, keys)
-    return attach_groups(rows, groups, keys).drop(GROUP_ROWS)
+    values = [column for column in lookup.columns if column not in keys]
+    return rows.join(F.broadcast(lookup), list(keys), "left").select(*rows.columns, *values)
+
+
+def keep_matching(table: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
+    """The rows of a large table that agree with some row of ``wanted`` in all of its columns.
+
+    While ``wanted`` is small enough to broadcast, the table is only scanned and never shuffled.
+    """
+    is_small = wanted_rows <= BROADCAST_ROWS.of(table.sparkSession)
+    keys = F.broadcast(wanted) if is_small else wanted.distinct()
+    return table.join(keys, wanted.columns, "left_semi")

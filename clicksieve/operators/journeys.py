@@ -1,14 +1,15 @@
 """Journeys: a user's runs of clicks that no long pause interrupts.
 
 Time is cut into slots as long as the allowed pause. All of a user's clicks in one slot belong to
-one journey, so they are summed up before any sort. However much a user clicks, the window that
-links the slots sees at most one row for each slot of the calendar.
+one journey, so they can be summed up before any sort. However much a user clicks, the window that
+links the slots then sees at most one row for each slot of the calendar.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import seconds_between, time_slot
+from clicksieve.operators.addresses import per_address
 from clicksieve.schemas import USER
 
 PAUSE_SECONDS = 1800
@@ -52,18 +53,22 @@ def unite_spans(numbered: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def cut_journeys(clicks: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
-    """One row per journey of the labelled clicks, with its clicks, installs and distinct apps."""
-    # The set holds each app code once, however many clicks the slot has.
-    spans = click_spans(
-        clicks,
-        pause_seconds,
-        F.sum("is_attributed").alias("installs"),
-        F.collect_set("app").alias("apps"),
-    )
-    apps = F.size(F.array_distinct(F.flatten(F.collect_list("apps"))))
-    return unite_spans(
-        number_journeys(spans, pause_seconds),
-        F.sum("installs").alias("installs"),
-        apps.cast("long").alias("apps"),
-    )
+def cut_journeys(raw: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """One row per journey of a raw labelled log, with its clicks, installs and distinct apps."""
+
+    def united(spans: DataFrame, apps: Column) -> DataFrame:
+        totals = F.sum("is_attributed").alias("installs"), F.size(apps).cast("long").alias("apps")
+        return unite_spans(number_journeys(spans, pause_seconds), *totals)
+
+    def click_by_click(clicks: DataFrame) -> DataFrame:
+        time = F.col("click_time")
+        spans = clicks.withColumns({"journey_start": time, "journey_end": time, "clicks": F.lit(1)})
+        return united(spans, F.collect_set("app"))
+
+    def slot_by_slot(clicks: DataFrame) -> DataFrame:
+        # The set holds each app code once, however many clicks the slot has.
+        totals = F.sum("is_attributed").alias("is_attributed"), F.collect_set("app").alias("apps")
+        spans = click_spans(clicks, pause_seconds, *totals)
+        return united(spans, F.array_distinct(F.flatten(F.collect_list("apps"))))
+
+    return per_address(raw.dropna(subset=list(USER)), click_by_click, slot_by_slot)

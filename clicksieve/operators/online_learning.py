@@ -17,9 +17,9 @@ from clicksieve.errors import ModelSizeError
 from clicksieve.functions.constants import constant
 from clicksieve.functions.probability import sigmoid
 from clicksieve.functions.rows import row_sum
-from clicksieve.operators.blacklists import click_totals
 from clicksieve.operators.joins import attach_lookup
 from clicksieve.operators.linear_model import INTERCEPT, code_term
+from clicksieve.operators.totals import click_totals
 from clicksieve.schemas import CATEGORIES
 from clicksieve.session import cached
 

@@ -23,10 +23,9 @@ def describe_table(table: DataFrame, preview_rows: int = PREVIEW_ROWS) -> dict[s
     }
 
 
-def shape_aggregates(raw: DataFrame) -> list[Column]:
-    """Shape before and after cleaning, and time limits, as aggregates over ``count_copies``."""
+def _shape(raw: DataFrame, row_count: Column) -> list[Column]:
     return [
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
+        row_count.alias("row_count"),
         F.lit(len(raw.columns)).alias("column_count"),
         F.count("*").alias("clean_row_count"),
         F.lit(len(drop_install_time(raw).columns)).alias("clean_column_count"),
@@ -35,20 +34,25 @@ def shape_aggregates(raw: DataFrame) -> list[Column]:
     ]
 
 
-def null_counts(columns: Sequence[str]) -> Column:
-    """An aggregate: a map from each column's name to its number of nulls."""
+def _null_counts(columns: Sequence[str]) -> Column:
     counts = [F.count_if(F.col(column).isNull()) for column in columns]
-    return F.map_from_arrays(F.lit(list(columns)), F.array(*counts))
+    return F.map_from_arrays(F.lit(list(columns)), F.array(*counts)).alias("null_counts")
 
 
 def table_shape(raw: DataFrame) -> DataFrame:
     """One row with the table's shape before and after cleaning, and its time limits."""
-    shape = count_copies(raw).agg(*shape_aggregates(raw))
+    shape = count_copies(raw).agg(*_shape(raw, F.zeroifnull(F.sum("copies"))))
     return shape.withColumn("first_click_text", clock_text(F.col("first_click")))
 
 
+def cleaning_report(raw: DataFrame, clicks: DataFrame) -> dict[str, Any]:
+    """Shape, time limits and null counts of a raw table whose clean clicks are already stored."""
+    nulls = _null_counts(drop_install_time(raw).columns)
+    return clicks.agg(*_shape(raw, raw.agg(F.count("*")).scalar()), nulls).first().asDict()
+
+
 def nulls_by_column(clicks: DataFrame) -> DataFrame:
     """One row per column with the number of clicks and of those that are null in it."""
-    totals = clicks.agg(F.count("*").alias("clicks"), null_counts(clicks.columns).alias("nulls"))
-    by_column = totals.select("clicks", F.explode("nulls").alias("column_name", "null_clicks"))
-    return by_column.select("column_name", "clicks", "null_clicks")
+    totals = clicks.agg(F.count("*").alias("clicks"), _null_counts(clicks.columns))
+    each_column = F.explode("null_counts").alias("column_name", "null_clicks")
+    return totals.select("clicks", each_column).select("column_name", "clicks", "null_clicks")

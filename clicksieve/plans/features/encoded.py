@@ -7,7 +7,7 @@ from clicksieve.functions.rows import any_null
 from clicksieve.functions.vectors import nonzero_entries, nonzero_positions, vector_size
 from clicksieve.operators.cleaning import distinct_clicks, split_complete
 from clicksieve.operators.encoding import CodeIndex, assemble_features, pooled_codes, rank_codes
-from clicksieve.operators.features import add_numeric_features
+from clicksieve.operators.features import clicks_with_features
 from clicksieve.schemas import CATEGORIES
 from clicksieve.sources.reports import quarantine
 from clicksieve.sources.tables import read_table
@@ -55,12 +55,13 @@ def assemble_feature_vectors(
     """
     output_dir = output_folder(spark, output_dir, "assemble_feature_vectors")
     train = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    test = distinct_clicks(read_table(spark, data_dir, "test_clicks"))
+    raw_test = read_table(spark, data_dir, "test_clicks")
+    test = distinct_clicks(raw_test)
     if strict:
         _, incomplete = split_complete(test)
         quarantine(incomplete, output_dir, "null_feature", strict=True)
     codes = CodeIndex.fit(pooled_codes(train, test), f"{output_dir}/code_index")
-    complete, _ = split_complete(add_numeric_features(test))
+    complete, _ = split_complete(clicks_with_features(raw_test))
     features = F.col("features")
     return assemble_features(codes.add_vectors(complete)).select(
         "click_id",

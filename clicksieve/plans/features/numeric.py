@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators.cleaning import distinct_clicks
+from clicksieve.operators.encoding import add_code_counts, count_codes
 from clicksieve.operators.features import (
-    COUNT_KEY,
-    add_column_counts,
-    add_count_features,
-    add_numeric_features,
     add_time_features,
+    clicks_with_address_count,
+    clicks_with_counts,
+    clicks_with_features,
     first_click_date,
 )
-from clicksieve.schemas import COUNT_FEATURES, IP_AND_CATEGORIES, TIME_FEATURES
+from clicksieve.schemas import COUNT_FEATURES, IP_AND_CATEGORIES, OPTIONAL_COUNTS, TIME_FEATURES
 from clicksieve.sources.tables import read_table
 
 # The columns that train and test clicks share before encoding, in their fixed order.
@@ -32,10 +31,8 @@ def combined_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Train clicks get ``click_id`` 0 and test clicks ``is_attributed`` 0; ``source`` tells them apart.
     """
-    train, test = (
-        add_numeric_features(distinct_clicks(read_table(spark, data_dir, name)))
-        for name in ("train_clicks", "test_clicks")
-    )
+    train = clicks_with_features(read_table(spark, data_dir, "train_clicks"))
+    test = clicks_with_features(read_table(spark, data_dir, "test_clicks"))
     train = train.withColumns({"source": F.lit("train"), "click_id": F.lit(0).cast("long")})
     test = test.withColumns({"source": F.lit("test"), "is_attributed": F.lit(0)})
     return train.unionByName(test).select(*COMBINED_LAYOUT)
@@ -52,8 +49,9 @@ def shared_origin_time_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def single_column_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train click with the numbers of clicks that share its ip, channel, os and app."""
-    clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    return add_column_counts(clicks, ["ip", "channel", "os", "app"])
+    raw = read_table(spark, data_dir, "train_clicks")
+    codes = count_codes(raw, OPTIONAL_COUNTS).count()
+    return add_code_counts(clicks_with_address_count(raw), OPTIONAL_COUNTS, codes)
 
 
 def pooled_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,8 @@ def pooled_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Null counts as a value here, so every click gets both features.
     """
-    train = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    test = read_table(spark, data_dir, "test_clicks").select("click_id", *COUNT_KEY).distinct()
-    traffic = train.select(*COUNT_KEY).union(test.select(*COUNT_KEY))
-    return add_count_features(test, traffic, null_safe=True).select("click_id", *COUNT_FEATURES)
+    train = read_table(spark, data_dir, "train_clicks")
+    test = read_table(spark, data_dir, "test_clicks")
+    # Only test rows have an id, so none of them can pass for a copy of a train row.
+    pooled = clicks_with_counts(train.unionByName(test, allowMissingColumns=True), null_safe=True)
+    return pooled.dropna(subset="click_id").select("click_id", *COUNT_FEATURES)

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.vectors import one_hot_slot, vector_size
-from clicksieve.operators.cleaning import count_copies, drop_install_time, split_complete
-from clicksieve.operators.encoding import CodeIndex, pooled_codes
-from clicksieve.operators.features import add_column_counts, add_numeric_features
-from clicksieve.operators.profiling import null_counts, shape_aggregates
-from clicksieve.schemas import CATEGORIES, NUMERIC_FEATURES, PROCESSED_TEST, PROCESSED_TRAIN
+from clicksieve.operators.cleaning import distinct_clicks, drop_install_time, split_complete
+from clicksieve.operators.encoding import CodeIndex, add_code_counts, pooled_codes
+from clicksieve.operators.features import add_time_features, clicks_with_counts
+from clicksieve.operators.profiling import cleaning_report
+from clicksieve.schemas import (
+    CATEGORIES,
+    COUNT_FEATURES,
+    NUMERIC_FEATURES,
+    PROCESSED_TEST,
+    PROCESSED_TRAIN,
+)
 from clicksieve.session import Result, run_together
 from clicksieve.sources.reports import quarantine, quarantine_path, read_report, write_report
 from clicksieve.sources.stages import Stage, run_stages
@@ -65,10 +71,13 @@ class FeatureTables:
         return datetime.datetime.fromisoformat(first).date() if first else None
 
 
-def _report_profile(tables: FeatureTables, source: str, raw: DataFrame, counted: DataFrame) -> None:
-    nulls = null_counts(drop_install_time(raw).columns).alias("null_counts")
-    profile = counted.agg(*shape_aggregates(raw), nulls).first().asDict()
-    write_report(tables.spark, tables.folder, click_table(source, tables.suffix), profile)
+def _inspect(
+    tables: FeatureTables, source: str, raw: DataFrame, clicks: DataFrame, strict: bool
+) -> None:
+    name = click_table(source, tables.suffix)
+    write_report(tables.spark, tables.folder, name, cleaning_report(raw, clicks))
+    _, rejected = split_complete(clicks.drop(*COUNT_FEATURES), CATEGORIES)
+    quarantine(rejected, tables.folder, tables.rejected_name(source), strict=strict)
 
 
 def _write_processed(
@@ -78,9 +87,10 @@ def _write_processed(
     codes: CodeIndex,
     extra_counts: tuple[str, ...],
 ) -> None:
+    if extra_counts:
+        clicks = add_code_counts(clicks, extra_counts, codes.size)
     # Rejected clicks still count as traffic, so they are left out only after the counts.
-    featured = add_numeric_features(clicks, tables.first_date(source))
-    encodable, _ = split_complete(add_column_counts(featured, extra_counts, clicks), CATEGORIES)
+    encodable, _ = split_complete(add_time_features(clicks, tables.first_date(source)), CATEGORIES)
     columns = [*PROCESSED_SCHEMAS[source].names, *(f"{c}_click_count" for c in extra_counts)]
     write_table(codes.add_vectors(encodable).select(columns), tables.path(source))
 
@@ -108,22 +118,18 @@ def build_feature_tables(
     def for_both(step: Callable[[str], Result]) -> dict[str, Result]:
         return dict(zip(SOURCES, run_together(spark, (partial(step, s) for s in SOURCES))))
 
-    def store_clean(scratch: str, source: str) -> DataFrame:
-        every_row = drop_install_time(raw[source]).withColumn("copies", F.lit(1))
-        clicks = every_row if keep_repeats else count_copies(raw[source])
-        clicks = write_table(clicks, f"{scratch}/{source}")
-        _, rejected = split_complete(clicks, CATEGORIES)
-        quarantine(rejected, tables.folder, tables.rejected_name(source), strict=strict)
-        return clicks
+    def store_counted(scratch: str, source: str) -> DataFrame:
+        clean = drop_install_time if keep_repeats else distinct_clicks
+        return write_table(clicks_with_counts(raw[source], clean), f"{scratch}/{source}")
 
     raw = for_both(lambda source: read_table(spark, data_dir, click_table(source, tables.suffix)))
-    # The clean clicks are stored once, since several steps read a few of their columns each.
+    # The job's one shuffle is stored, since several steps read a few of its columns each.
     with scratch_folder(spark) as scratch:
-        clean = for_both(partial(store_clean, scratch))
-        learn_codes = partial(CodeIndex.fit, pooled_codes(*clean.values()), tables.code_index_path)
-        reports = (partial(_report_profile, tables, s, raw[s], clean[s]) for s in SOURCES)
-        codes, *_ = run_together(spark, [learn_codes, *reports])
-        for_both(lambda s: _write_processed(tables, s, clean[s], codes, extra_counts))
+        clicks = for_both(partial(store_counted, scratch))
+        learn_codes = partial(CodeIndex.fit, pooled_codes(*clicks.values()), tables.code_index_path)
+        inspections = (partial(_inspect, tables, s, raw[s], clicks[s], strict) for s in SOURCES)
+        codes, *_ = run_together(spark, [learn_codes, *inspections])
+        for_both(lambda s: _write_processed(tables, s, clicks[s], codes, extra_counts))
 
 
 def feature_stage(data_dir: str, tables: FeatureTables, **options: Any) -> Stage:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.cleaning import distinct_clicks, split_complete
-from clicksieve.operators.features import add_numeric_features
+from clicksieve.operators.features import clicks_with_features
 from clicksieve.operators.sampling import SEED, TRAIN_SHARE, add_split, sample_stored_rows
 from clicksieve.operators.weighting import (
     add_class_weights,
@@ -38,9 +38,9 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stops if the usable clicks lack a class.
     """
-    clicks = with_label(distinct_clicks(read_table(spark, data_dir, "train_clicks")))
-    require_classes(split_complete(clicks)[0])
-    usable, _ = split_complete(add_numeric_features(clicks))
+    raw = with_label(read_table(spark, data_dir, "train_clicks"))
+    require_classes(split_complete(raw)[0])
+    usable, _ = split_complete(clicks_with_features(raw))
     return class_weighted_moments(usable, NUMERIC_FEATURES)
 
 

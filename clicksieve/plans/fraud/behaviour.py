@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import HOUR_SECONDS, time_slot
-from clicksieve.operators.blacklists import click_totals
-from clicksieve.operators.cleaning import distinct_clicks
-from clicksieve.operators.timelines import add_gaps, add_trailing_counts
-from clicksieve.schemas import USER
+from clicksieve.operators.addresses import per_address
+from clicksieve.operators.timelines import clicks_with_gaps, clicks_with_trailing_counts
+from clicksieve.operators.totals import address_totals, click_totals
 from clicksieve.sources.tables import read_table
 
 TOP_IPS = 10
@@ -15,7 +14,7 @@ TOP_IPS = 10
 
 def click_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with the seconds to the same user's previous and next click on the same app."""
-    return add_gaps(distinct_clicks(read_table(spark, data_dir, "train_clicks")), [*USER, "app"])
+    return clicks_with_gaps(read_table(spark, data_dir, "train_clicks"))
 
 
 def trailing_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,60 +22,66 @@ def trailing_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the past is used, so these are the counts that a live check would have seen.
     """
-    clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    return add_trailing_counts(clicks).withColumnRenamed("recent_clicks", "last_hour_clicks")
-
-
-def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's breadth and pace of clicking, which tell shared gateways from click farms.
-
-    One aggregate counts the clicks per app, channel, handset and hour of each address. A second one
-    reads all distinct counts and peaks off those, so no address's clicks ever meet in one task.
-    """
-    clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks")).dropna(subset="ip")
-    facets = [("ip", "app"), ("ip", "channel"), ("ip", "device", "os"), ("ip", "hour")]
+    clicks = clicks_with_trailing_counts(read_table(spark, data_dir, "train_clicks"))
+    return clicks.withColumnRenamed("recent_clicks", "last_hour_clicks")
+
+
+def _profile_addresses(clicks: DataFrame) -> DataFrame:
+    """Count each address's clicks per app, channel, handset and hour, and read all else off those."""
+    facets = {
+        "app": F.col("app"),
+        "channel": F.col("channel"),
+        "handset": F.shiftleft(F.col("device").cast("long"), 32) + F.col("os"),
+        "hour": time_slot(F.col("click_time"), HOUR_SECONDS),
+    }
+    each_facet = F.posexplode(F.array(*facets.values())).alias("facet", "value")
     counts = (
-        clicks.withColumn("hour", time_slot(F.col("click_time"), HOUR_SECONDS))
-        .groupingSets(facets, "ip", "app", "channel", "device", "os", "hour")
+        clicks.select("ip", "is_attributed", each_facet)
+        .dropna(subset="value")
+        .groupBy("ip", "facet", "value")
         .agg(*click_totals())
     )
 
-    # Every click has an hour, so that facet also carries the address's totals.
-    def per_hour(column: str) -> Column:
-        return F.when(F.col("hour").isNotNull(), F.col(column))
+    def per(facet: str, figure: Column) -> Column:
+        return F.when(F.col("facet") == list(facets).index(facet), figure)
 
-    app_rank = F.struct((-F.col("clicks")).alias("minus_clicks"), "app")
-    favourite = F.min(F.when(F.col("app").isNotNull(), app_rank))
+    value, count = F.col("value"), F.col("clicks")
+    favourite = F.max(per("app", F.struct(count, (-value).alias("minus_app"))))
+    # Every click has an hour, so that facet also carries the address's totals.
+    total = F.sum(per("hour", count))
     return counts.groupBy("ip").agg(
-        F.sum(per_hour("clicks")).alias("clicks"),
-        F.sum(per_hour("installs")).alias("installs"),
-        F.count("app").alias("apps"),
-        F.count("channel").alias("channels"),
-        F.count_if(F.col("device").isNotNull() & F.col("os").isNotNull()).alias("handsets"),
-        F.count("hour").alias("active_hours"),
-        F.max(per_hour("clicks")).alias("peak_hour_clicks"),
-        favourite["app"].alias("top_app"),
-        (-favourite["minus_clicks"] / F.sum(per_hour("clicks"))).alias("top_app_share"),
+        total.alias("clicks"),
+        F.sum(per("hour", F.col("installs"))).alias("installs"),
+        F.count(per("app", value)).alias("apps"),
+        F.count(per("channel", value)).alias("channels"),
+        F.count(per("handset", value)).alias("handsets"),
+        F.count(per("hour", value)).alias("active_hours"),
+        F.max(per("hour", count)).alias("peak_hour_clicks"),
+        (-favourite["minus_app"]).cast("int").alias("top_app"),
+        (favourite["clicks"] / total).alias("top_app_share"),
     )
 
 
+def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's breadth and pace of clicking, which tell shared gateways from click farms."""
+    raw = read_table(spark, data_dir, "train_clicks")
+    return per_address(raw.dropna(subset="ip"), _profile_addresses)
+
+
 def top_ips_per_channel(spark: SparkSession, data_dir: str, *, top: int = TOP_IPS) -> DataFrame:
     """The addresses with the most clicks on each channel, and their share of its traffic.
 
-    Spark applies the limit on ``place`` in every task before the shuffle, so the ranking of even the
-    largest channel sees only each task's best few.
+    Spark applies the limit on ``place`` in every task before the shuffle, so the ranking of even
+    the largest channel sees only each task's best few.
     """
-    raw = read_table(spark, data_dir, "train_clicks").dropna(subset=["ip", "channel"])
-    clicks = distinct_clicks(raw)
+    raw = read_table(spark, data_dir, "train_clicks").dropna(subset="channel")
+    addresses = address_totals(raw, by=["channel"])
     busiest_first = Window.partitionBy("channel").orderBy(F.desc("clicks"), "ip")
-    leaders = (
-        clicks.groupBy("channel", "ip")
-        .agg(*click_totals())
-        .withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") <= top)
-    )
-    channels = clicks.groupBy("channel").agg(F.count("*").alias("channel_clicks"))
+    ranked = addresses.withColumn("place", F.row_number().over(busiest_first))
+    channels = addresses.groupBy("channel").agg(F.sum("clicks").alias("channel_clicks"))
     share = (F.col("clicks") / F.col("channel_clicks")).alias("click_share")
-    return leaders.join(channels, "channel").select(
-        "channel", "place", "ip", "clicks", "installs", share
+    return (
+        ranked.where(F.col("place") <= top)
+        .join(channels, "channel")
+        .select("channel", "place", "ip", "clicks", "installs", share)
     )

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicksieve.operators.blacklists import (
-    SUSPECT_CLICKS,
-    Blacklists,
-    address_totals,
-    click_totals,
-    is_suspect,
-    revise_ip_list,
-)
+from clicksieve.operators.blacklists import SUSPECT_CLICKS, Blacklists, is_suspect, revise_ip_list
 from clicksieve.operators.cleaning import distinct_clicks
+from clicksieve.operators.totals import address_totals, click_totals, traffic_totals
 from clicksieve.schemas import IP_BLACKLIST
 from clicksieve.sources.stored import SnapshotTable, content_digest
 from clicksieve.sources.tables import read_table, write_table
@@ -30,12 +24,12 @@ def flag_ips_without_installs(
 ) -> DataFrame:
     """Write the list of addresses that click a lot and never install."""
     output_dir = output_folder(spark, output_dir, "flag_ips_without_installs")
-    addresses = address_totals(
-        distinct_clicks(read_table(spark, data_dir, "train_clicks")),
+    details = [
         F.count_distinct("app").alias("apps"),
         F.min("click_time").alias("first_click"),
         F.max("click_time").alias("last_click"),
-    )
+    ]
+    addresses = address_totals(read_table(spark, data_dir, "train_clicks"), aggregates=details)
     flagged = addresses.where(is_suspect(min_clicks)).drop("installs")
     return write_table(flagged, f"{output_dir}/flagged_ips")
 
@@ -53,8 +47,8 @@ def flag_devices_without_installs(
     ``unconfirmed`` if only the list does.
     """
     output_dir = output_folder(spark, output_dir, "flag_devices_without_installs")
-    clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks")).dropna(subset="device")
-    devices = clicks.groupBy("device").agg(*click_totals(), F.count_distinct("ip").alias("ips"))
+    raw = read_table(spark, data_dir, "train_clicks")
+    devices = traffic_totals(raw.dropna(subset="device"), by="device")
     entries = read_table(spark, data_dir, "device_blacklist").select("device").dropna().distinct()
     suspect, listed = is_suspect(min_clicks), F.col("listed")
     status = F.when(suspect & listed, "confirmed").when(suspect, "new").when(listed, "unconfirmed")
@@ -101,7 +95,7 @@ def apply_clicks_to_ip_list(
     """
     batch = content_digest(raw)
     if batch not in stored.applied_batches():
-        stored.replace(batch, revise_ip_list(stored.read(), distinct_clicks(raw), min_clicks))
+        stored.replace(batch, revise_ip_list(stored.read(), raw, min_clicks))
 
 
 def upsert_ip_blacklist(

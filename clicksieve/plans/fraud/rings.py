@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators.blacklists import SUSPECT_CLICKS, address_totals, is_suspect
-from clicksieve.operators.cleaning import distinct_clicks
+from clicksieve.operators.blacklists import SUSPECT_CLICKS, is_suspect
 from clicksieve.operators.components import component_roots
 from clicksieve.operators.joins import GROUP_ROWS, attach_groups, attach_lookup, summarise_groups
+from clicksieve.operators.totals import address_totals
 from clicksieve.schemas import CATEGORIES, CLICK_KEY
 from clicksieve.sources.tables import read_table
 from clicksieve.sources.workspace import cut_lineage
@@ -20,9 +20,10 @@ def _lockstep_links(raw: DataFrame, suspects: DataFrame) -> DataFrame:
     That connects the same addresses as linking every pair would, with one link per address.
     """
     marked = attach_lookup(raw.select(*CLICK_KEY).dropna(), suspects, ["ip"])
-    clicks = marked.dropna(subset="clicks").select(*CLICK_KEY).distinct()
-    groups = summarise_groups(clicks, _SAME_CLICK, F.min("ip").alias("leader"))
-    linked = attach_groups(clicks, groups.where(F.col(GROUP_ROWS) > 1), _SAME_CLICK)
+    rows = marked.dropna(subset="clicks").select(*CLICK_KEY)
+    is_shared = (F.min("ip") < F.max("ip")).alias("is_shared")
+    groups = summarise_groups(rows, _SAME_CLICK, F.min("ip").alias("leader"), is_shared)
+    linked = attach_groups(rows, groups.where("is_shared"), _SAME_CLICK)
     return linked.where(F.col("ip") != F.col("leader")).select("ip", "leader").distinct()
 
 
@@ -34,8 +35,7 @@ def lockstep_ip_rings(
     One row per suspect address, with its ring's smallest address, size and number of clicks.
     """
     raw = read_table(spark, data_dir, "train_clicks")
-    totals = address_totals(distinct_clicks(raw))
-    suspects = cut_lineage(totals.where(is_suspect(min_clicks)).select("ip", "clicks"))
+    suspects = cut_lineage(address_totals(raw).where(is_suspect(min_clicks)).select("ip", "clicks"))
     roots = component_roots(_lockstep_links(raw, suspects)).withColumnRenamed("node", "ip")
     members = suspects.join(roots, "ip", "left").withColumn("ring_id", F.coalesce("root", "ip"))
     rings = summarise_groups(members, ["ring_id"], F.sum("clicks").alias("ring_clicks"))

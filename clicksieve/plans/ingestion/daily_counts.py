@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators.cleaning import distinct_clicks
 from clicksieve.operators.features import COUNT_KEY
+from clicksieve.operators.totals import address_totals
 from clicksieve.sources.stored import SnapshotTable
 from clicksieve.sources.tables import read_table, write_table
 from clicksieve.sources.workspace import output_folder, scratch_folder
@@ -41,9 +41,9 @@ def apply_day(stored: SnapshotTable, daily_counts: DataFrame, day: datetime.date
 
 def count_by_day(raw: DataFrame) -> DataFrame:
     """Distinct clicks per ``click_date`` and non-null ip, device and app."""
-    clicks = distinct_clicks(raw.dropna(subset=list(COUNT_KEY)))
     click_date = F.col("click_time").cast("date").alias("click_date")
-    return clicks.groupBy(*COUNT_KEY, click_date).agg(F.count("*").alias("clicks"))
+    totals = address_totals(raw.dropna(subset=list(COUNT_KEY)), by=["device", "app", click_date])
+    return totals.drop("installs")
 
 
 def incremental_click_counts(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.cleaning import distinct_clicks, split_complete
-from clicksieve.operators.features import add_numeric_features
+from clicksieve.operators.features import clicks_with_features
 from clicksieve.operators.linear_model import LinearModel
 from clicksieve.plans.predictions.files import publish_predictions
 from clicksieve.sources.reports import quarantine
@@ -19,9 +19,9 @@ def score_with_stored_model(
     Clicks with a null feature go to quarantine, though they still count as traffic for the others.
     """
     output_dir = output_folder(spark, output_dir, "score_with_stored_model")
-    clicks = distinct_clicks(read_table(spark, data_dir, "test_clicks"))
+    raw = read_table(spark, data_dir, "test_clicks")
     model = LinearModel(read_table(spark, data_dir, "model_weights"))
-    _, incomplete = split_complete(clicks)
-    quarantine(incomplete, output_dir, "null_feature", strict=strict)
-    usable, _ = split_complete(add_numeric_features(clicks))
+    _, incomplete = split_complete(raw)
+    quarantine(distinct_clicks(incomplete), output_dir, "null_feature", strict=strict)
+    usable, _ = split_complete(clicks_with_features(raw))
     return publish_predictions(model.score(usable), output_dir)

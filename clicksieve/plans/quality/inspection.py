@@ -53,37 +53,36 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     that training never saw, and the total variation distance of the two distributions.
     """
     columns = list(IP_AND_CATEGORIES)
+    each_column = F.posexplode(F.array(*columns)).alias("column", "code")
     train, test = (
-        distinct_clicks(read_table(spark, data_dir, name)).select(
-            F.lit(name == "train_clicks").alias("in_train"), *columns
-        )
+        distinct_clicks(read_table(spark, data_dir, name)).select(each_column)
         for name in ("train_clicks", "test_clicks")
     )
     counts = (
-        train.unionByName(test)
-        .unpivot("in_train", columns, "column_name", "code")
+        train.withColumn("in_train", F.lit(1))
+        .union(test.withColumn("in_train", F.lit(0)))
         .dropna(subset="code")
-        .groupBy("column_name", "code")
-        .agg(F.count_if("in_train").alias("train"), F.count_if(~F.col("in_train")).alias("test"))
+        .groupBy("column", "code")
+        .agg(F.sum("in_train").alias("train"), F.sum(1 - F.col("in_train")).alias("test"))
     )
     # One row for each of the five columns.
-    totals = counts.groupBy("column_name").agg(
+    totals = counts.groupBy("column").agg(
         F.sum("train").alias("train_total"), F.sum("test").alias("test_total")
     )
     in_train, in_test = F.col("train") > 0, F.col("test") > 0
     share_gap = F.try_divide("train", "train_total") - F.try_divide("test", "test_total")
+    distance = F.sum(F.abs(share_gap)) / 2
     # An empty row per column keeps a column without any value in the result.
-    placeholders = spark.tvf.explode(F.lit(columns)).toDF("column_name")
+    placeholders = spark.range(len(columns), numPartitions=1).toDF("column")
     return (
-        counts.join(F.broadcast(totals), "column_name")
+        counts.join(F.broadcast(totals), "column")
         .unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("column_name")
+        .groupBy(F.lit(columns)[F.col("column").cast("int")].alias("column_name"))
         .agg(
             F.count_if(in_train & in_test).alias("shared_codes"),
             F.count_if(in_train & ~in_test).alias("train_only_codes"),
             F.count_if(~in_train & in_test).alias("test_only_codes"),
             F.sum(F.when(~in_train, F.col("test")).otherwise(0)).alias("unseen_test_clicks"),
-            (F.sum(F.abs(share_gap)) / 2).alias("distance"),
+            F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
         )
-        .withColumn("distance", F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")))
     )

@@ -19,18 +19,21 @@ def dedup_effect_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     Identical clicks within one second may be real, so a channel that loses much deserves a look.
     """
     raw = read_table(spark, data_dir, "train_clicks")
-    clicks = (
-        raw.groupBy(*raw.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*LABELLED_CLICK)
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
-    )
-    return clicks.groupBy("channel").agg(
-        F.sum("copies").alias("raw_rows"),
-        F.sum("variants").alias("distinct_rows"),
-        F.count("*").alias("clicks"),
-        F.sum(F.col("copies") * F.col("is_attributed")).alias("raw_installs"),
-        F.sum("is_attributed").alias("installs"),
-        F.max("copies").alias("most_copies"),
-        ((F.sum("copies") - F.count("*")) / F.sum("copies")).alias("removed_share"),
+    # A click's rows without an install time are all alike, so only the few others need comparing.
+    untimed = F.max(F.col("attributed_time").isNull().cast("int")).alias("variants")
+    clicks = raw.groupBy(*LABELLED_CLICK).agg(F.count("*").alias("copies"), untimed)
+    timed = raw.dropna(subset="attributed_time").distinct().withColumn("variants", F.lit(1))
+    copies, is_install = F.col("copies"), F.col("is_attributed") == 1
+    return (
+        clicks.unionByName(timed, allowMissingColumns=True)
+        .groupBy("channel")
+        .agg(
+            F.sum(copies).alias("raw_rows"),
+            F.sum("variants").alias("distinct_rows"),
+            F.count(copies).alias("clicks"),
+            F.sum(copies * F.col("is_attributed")).alias("raw_installs"),
+            F.count(F.when(is_install, copies)).alias("installs"),
+            F.max(copies).alias("most_copies"),
+            ((F.sum(copies) - F.count(copies)) / F.sum(copies)).alias("removed_share"),
+        )
     )

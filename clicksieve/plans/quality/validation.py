@@ -1,6 +1,8 @@
 """Rules that raw clicks should meet, checked before a long run trips over them."""
 
+import operator
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +30,32 @@ def _label_rules() -> dict[str, Column]:
     }
 
 
-def _mark_conflicts(train: DataFrame) -> DataFrame:
-    both_labels = F.min("is_attributed") != F.max("is_attributed")
-    clicks = train.groupBy(*CLICK_KEY).agg(both_labels.alias("has_both_labels"))
-    conflicts = cut_lineage(clicks.where("has_both_labels"))
-    return attach_lookup(train, conflicts, CLICK_KEY, null_safe=True)
+def _failing(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """The rows that break a rule, with the names of all that they break in ``broken_rules``."""
+    names = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
+    return rows.where(reduce(operator.or_, rules.values())).withColumn("broken_rules", names)
 
 
-def _check(
-    name: str, raw: DataFrame, marked: DataFrame, rules: Mapping[str, Column], output_dir: str
-) -> DataFrame:
+def _failing_labelled(train: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Like ``_failing``. A conflict needs an install, so the log is compared with those alone."""
+
+    def checked_against(rows: DataFrame, other_label: DataFrame) -> DataFrame:
+        clicks = other_label.select(*CLICK_KEY, F.lit(True).alias("has_both_labels")).distinct()
+        most = other_label.count()
+        marked = attach_lookup(rows, clicks, CLICK_KEY, lookup_rows=most, null_safe=True)
+        return _failing(marked, rules).drop("has_both_labels")
+
+    is_install = F.col("is_attributed") == 1
+    installs = train.where(is_install)
+    failing_others = cut_lineage(checked_against(train.where(~is_install), installs))
+    return failing_others.union(checked_against(installs, failing_others))
+
+
+def _check(name: str, raw: DataFrame, output_dir: str) -> DataFrame:
     """Quarantine the rows that break a rule, and count them per rule from what was written."""
-    broken = F.array_remove(
-        F.array(*(F.when(breaks, rule).otherwise("") for rule, breaks in rules.items())), ""
-    )
-    failing = marked.select(*raw.columns, broken.alias("broken_rules")).where(
-        F.size("broken_rules") > 0
-    )
+    is_labelled = "is_attributed" in raw.columns
+    rules = _completeness_rules() | (_label_rules() if is_labelled else {})
+    failing = _failing_labelled(raw, rules) if is_labelled else _failing(raw, rules)
     written = quarantine(failing, output_dir, f"invalid_{name}")
     failures = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules]
     return (
@@ -68,14 +79,6 @@ def validate_raw_clicks(
     and a missing or wrongly typed column stops the job.
     """
     output_dir = output_folder(spark, output_dir, "validate_raw_clicks")
-    train = read_table(spark, data_dir, "train_clicks")
-    test = read_table(spark, data_dir, "test_clicks")
-    train_rules = _completeness_rules() | _label_rules()
-    of_train, of_test = run_together(
-        spark,
-        [
-            lambda: _check("train_clicks", train, _mark_conflicts(train), train_rules, output_dir),
-            lambda: _check("test_clicks", test, test, _completeness_rules(), output_dir),
-        ],
-    )
-    return of_train.unionByName(of_test)
+    tables = {name: read_table(spark, data_dir, name) for name in ("train_clicks", "test_clicks")}
+    checks = (partial(_check, name, raw, output_dir) for name, raw in tables.items())
+    return reduce(DataFrame.unionByName, run_together(spark, checks))

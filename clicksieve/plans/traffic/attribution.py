@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import HOUR_SECONDS, seconds_between
-from clicksieve.operators.cleaning import distinct_clicks
 from clicksieve.operators.joins import attach_lookup
 from clicksieve.operators.journeys import PAUSE_SECONDS, cut_journeys
 from clicksieve.operators.ordered import add_running_totals, histogram_quantile
@@ -20,7 +19,7 @@ def click_journeys(
     spark: SparkSession, data_dir: str, *, pause_seconds: int = PAUSE_SECONDS
 ) -> DataFrame:
     """Cut each user's clicks into journeys at long pauses, and count what each one led to."""
-    return cut_journeys(distinct_clicks(read_table(spark, data_dir, "train_clicks")), pause_seconds)
+    return cut_journeys(read_table(spark, data_dir, "train_clicks"), pause_seconds)
 
 
 def _earliest_click() -> Column:

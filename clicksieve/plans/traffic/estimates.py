@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.operators.blacklists import address_totals
-from clicksieve.operators.cleaning import distinct_clicks
 from clicksieve.operators.ordered import add_running_totals, histogram_quantile
+from clicksieve.operators.totals import address_totals
 from clicksieve.sources.tables import read_table
 
 # 2**15 registers give a standard error of about 0.6%, in at most 16 kB per sketch.
@@ -62,7 +61,7 @@ def approx_click_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     They help to choose a blacklist threshold. N clicks allow at most ``sqrt(2 * N)`` different counts,
     so a histogram of them is smaller than any join back to the clicks, and its quantiles are exact.
     """
-    addresses = address_totals(distinct_clicks(read_table(spark, data_dir, "train_clicks")))
+    addresses = address_totals(read_table(spark, data_dir, "train_clicks"))
     by_label = F.array(F.sum(F.col("clicks") - F.col("installs")), F.sum("installs"))
     histogram = (
         addresses.groupBy(F.col("clicks").alias("count"))

@@ -4,18 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import hour_start
-from clicksieve.operators.blacklists import click_totals
-from clicksieve.operators.cleaning import distinct_clicks
+from clicksieve.operators.totals import traffic_totals
 from clicksieve.schemas import CATEGORIES
 from clicksieve.sources.tables import read_table
 
 
-def _traffic_figures() -> list[Column]:
-    return [
-        *click_totals(),
-        F.count_distinct("ip").alias("ips"),
-        (F.sum("is_attributed") / F.count("*")).alias("install_rate"),
-    ]
+def _traffic(spark: SparkSession, data_dir: str, by: Column) -> DataFrame:
+    totals = traffic_totals(read_table(spark, data_dir, "train_clicks"), by)
+    return totals.withColumn("install_rate", F.col("installs") / F.col("clicks"))
 
 
 def conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,25 +19,23 @@ def conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``lift`` sets the rate against that of all clicks; far below 1, ad money is being wasted.
     """
-    clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    codes = (
-        clicks.unpivot(["ip", "is_attributed"], list(CATEGORIES), "column_name", "code")
-        .groupBy("column_name", "code")
-        .agg(*_traffic_figures())
-    )
-    all_codes = Window.partitionBy("column_name")
+    each_category = F.posexplode(F.array(*CATEGORIES)).alias("category", "code")
+    all_codes = Window.partitionBy("category")
     overall_rate = F.sum("installs").over(all_codes) / F.sum("clicks").over(all_codes)
-    return codes.withColumn("lift", F.try_divide("install_rate", overall_rate))
+    return _traffic(spark, data_dir, each_category).select(
+        F.lit(list(CATEGORIES))[F.col("category")].alias("column_name"),
+        "code",
+        "clicks",
+        "installs",
+        "ips",
+        "install_rate",
+        F.try_divide("install_rate", overall_rate).alias("lift"),
+    )
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, installs and addresses hour by hour, beside the clicks of 24 hours earlier."""
-    clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    hour = hour_start(F.col("click_time")).alias("hour_start")
-    same_hour = Window.partitionBy(F.hour("hour_start"))
-    day_before = same_hour.orderBy(F.unix_date(F.col("hour_start").cast("date"))).rangeBetween(-1, -1)
-    return (
-        clicks.groupBy(hour)
-        .agg(*_traffic_figures())
-        .withColumn("clicks_day_before", F.max("clicks").over(day_before))
-    )
+    hours = _traffic(spark, data_dir, hour_start(F.col("click_time")).alias("hour_start"))
+    day_number = F.unix_date(F.col("hour_start").cast("date"))
+    day_before = Window.partitionBy(F.hour("hour_start")).orderBy(day_number).rangeBetween(-1, -1)
+    return hours.withColumn("clicks_day_before", F.max("clicks").over(day_before))

@@ -25,6 +25,9 @@ COUNT_FEATURES = ("click_count", "ip_click_count")
 NUMERIC_FEATURES = ("ip", *TIME_FEATURES, *COUNT_FEATURES)
 VECTOR_FEATURES = tuple(f"{category}_vector" for category in CATEGORIES)
 
+# The categories whose click counts can be added as further features.
+OPTIONAL_COUNTS = ("channel", "os", "app")
+
 _CLICK_ID = StructField("click_id", LongType(), nullable=False)
 _LABEL = StructField("is_attributed", IntegerType(), nullable=False)
 _CLICK_FIELDS = [

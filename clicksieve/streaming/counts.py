@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.functions.clock import hour_start, seconds_between
-from clicksieve.operators.blacklists import SUSPECT_CLICKS, address_totals, is_suspect
+from clicksieve.operators.blacklists import SUSPECT_CLICKS, is_suspect
 from clicksieve.operators.cleaning import drop_install_time
+from clicksieve.operators.totals import click_totals
 from clicksieve.sources.lines import CLICK_LINE, malformed_lines, parse_click_lines
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stored import KeyedTable
@@ -93,7 +94,8 @@ def start_live_blacklist(
     """Keep each address's totals from a raw labelled feed, and whether they make it suspect."""
     clicks = first_copies(drop_install_time(feed).dropna(subset="ip"))
     addresses = (
-        address_totals(clicks, F.max("click_time").alias("last_click"))
+        clicks.groupBy("ip")
+        .agg(*click_totals(), F.max("click_time").alias("last_click"))
         .withColumn("flagged", is_suspect(min_clicks))
         .withColumnRenamed("clicks", "ip_click_count")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clicksieve.operators.cleaning import distinct_clicks, split_complete
+from clicksieve.operators.cleaning import split_complete
 from clicksieve.operators.history import ClickHistory
 from clicksieve.operators.linear_model import LinearModel
 from clicksieve.schemas import PREDICTIONS
@@ -46,8 +46,7 @@ def stream_score_clicks(
 ) -> DataFrame:
     """Score clicks as they arrive with the stored model, taking their counts from the history."""
     output_dir = output_folder(spark, output_dir, "stream_score_clicks")
-    past_clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    history = ClickHistory(past_clicks, f"{output_dir}/history")
+    history = ClickHistory(read_table(spark, data_dir, "train_clicks"), f"{output_dir}/history")
     model = LinearModel(read_table(spark, data_dir, "model_weights"))
     feed = replay_table(spark, data_dir, "test_clicks", output_dir)
     run_to_end(start_scoring(feed, history, model, output_dir))

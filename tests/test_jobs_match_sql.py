@@ -4,8 +4,8 @@ import pytest
 
 from clicksieve.catalog import JOBS, equivalent_sql
 from clicksieve.errors import MissingClassError
-from clicksieve.operators.joins import BROADCAST_LIMIT_SETTING
 from clicksieve.session import session_settings
+from clicksieve.settings import BROADCAST_ROWS
 from tests.checks import assert_matches_sql
 
 STATED_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
@@ -44,6 +44,6 @@ def test_empty_tables_cannot_be_weighted(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
 def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward_dir, name):
-    settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {BROADCAST_ROWS.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
