@@ -32,15 +32,15 @@ def click_spans(clicks: DataFrame, pause_seconds: int, *aggregates: Column) -> D
 
 
 def number_journeys(spans: DataFrame, pause_seconds: int) -> DataFrame:
-    """Add ``journey_number``, from 1 per user, to spans that may overlap or contain each other."""
+    """Add ``journey_number``, from 1 per user, and ``opens``, true for a journey's first span.
+
+    The spans may overlap or contain each other.
+    """
     in_order = Window.partitionBy(*USER).orderBy("journey_start")
     reach = F.max("journey_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = seconds_between(reach, F.col("journey_start")) <= pause_seconds
-    return (
-        spans.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("journey_number", F.sum("opens").over(in_order))
-        .drop("opens")
-    )
+    marked = spans.withColumn("opens", ~continues.eqNullSafe(True))
+    return marked.withColumn("journey_number", F.count_if("opens").over(in_order))
 
 
 def unite_spans(numbered: DataFrame, *aggregates: Column) -> DataFrame:

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted, so readers of an earlier state are never dist
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,20 +128,17 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; optionally only those that agree with ``matching`` in its key columns."""
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. A filter on the key columns is applied before anything is shuffled."""
         changes = self._changes(self.latest())
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+        if choose_keys:
+            changes = choose_keys(changes)
         return self._newest(changes).select(self.schema.names)
 
-    def upsert(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and drop the keys in ``removed``. No key may come twice."""
+    def upsert(self, batch: str, rows: DataFrame, is_removal: Column | bool = False) -> None:
+        """Insert or replace rows, or drop their keys where ``is_removal``. No key may come twice."""
         previous = self.latest()
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
-        if removed is not None:
-            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = rows.select(*self.schema.names, F.lit(is_removal).alias("_removed"))
         changes = changes.withColumn("_commit", F.lit(previous.number + 1))
         kept = previous.parts
         if len(kept) >= self.compact_after:

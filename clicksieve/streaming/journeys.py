@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicksieve.operators.journeys import PAUSE_SECONDS, click_spans, number_journeys, unite_spans
+from clicksieve.operators.joins import keep_matching
+from clicksieve.operators.journeys import PAUSE_SECONDS, click_spans, number_journeys
 from clicksieve.schemas import USER
 from clicksieve.session import cached
 from clicksieve.sources.stored import KeyedTable
@@ -31,18 +32,22 @@ def journeys_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def _merge_clicks(table: KeyedTable, pause_seconds: int, batch: str, clicks: DataFrame) -> None:
     """Upsert the journeys that new clicks fall into, and remove those that they swallowed."""
-    with cached(click_spans(clicks, pause_seconds)) as arrived:
-        stored = table.read(matching=arrived.select(*USER))
-        spans = stored.withColumn("is_new", F.lit(False)).unionByName(
-            arrived.withColumn("is_new", F.lit(True))
-        )
-        numbered = number_journeys(spans, pause_seconds)
-        changed = unite_spans(numbered, F.bool_or("is_new").alias("changed")).where("changed")
-        united_start = F.min("journey_start").over(Window.partitionBy(*USER, "journey_number"))
-        superseded = numbered.withColumn("united_start", united_start).where(
-            ~F.col("is_new") & (F.col("journey_start") > F.col("united_start"))
-        )
-        table.upsert(batch, changed, removed=superseded)
+    journey, is_new = Window.partitionBy(*USER, "journey_number"), F.col("is_new")
+    of_whole_journey = {
+        "swallowed": F.col("journey_start") > F.min("journey_start").over(journey),
+        "journey_end": F.max("journey_end").over(journey),
+        "clicks": F.sum("clicks").over(journey),
+        "changed": F.bool_or(is_new).over(journey),
+    }
+    superseded = F.col("swallowed") & ~is_new
+    with cached(clicks):
+        users = clicks.select(*USER)
+        stored = table.read(partial(keep_matching, wanted=users, wanted_rows=users.count()))
+        arrived = click_spans(clicks, pause_seconds).withColumn("is_new", F.lit(True))
+        spans = stored.withColumn("is_new", F.lit(False)).unionByName(arrived)
+        united = number_journeys(spans, pause_seconds).withColumns(of_whole_journey)
+        changes = united.where(F.col("changed") & (F.col("opens") | superseded))
+        table.upsert(batch, changes, is_removal=superseded)
 
 
 def start_journeys(
@@ -52,7 +57,8 @@ def start_journeys(
     clicks = first_copies(feed.select("click_id", *USER, "click_time").dropna(), ["click_id"])
     table = journeys_table(feed.sparkSession, output_dir)
     merge = once_per_batch(table, partial(_merge_clicks, table, pause_seconds))
-    return start_query(table.spark, clicks.writeStream.foreachBatch(merge), output_dir, "journeys", every)
+    writer = clicks.writeStream.foreachBatch(merge)
+    return start_query(table.spark, writer, output_dir, "journeys", every)
 
 
 def stream_click_journeys(

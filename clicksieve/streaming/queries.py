@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clicksieve.session import session_settings
+from clicksieve.session import core_count, session_settings
 from clicksieve.sources import files
 from clicksieve.sources.stored import StoredTable
 
@@ -26,7 +26,7 @@ def start_query(
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(core_count(spark)),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
