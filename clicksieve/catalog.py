@@ -33,6 +33,7 @@ from clicksieve.plans.features.training_rows import (
     train_validation_split,
     write_ten_percent_sample,
 )
+from clicksieve.plans.fraud.backtest import backtest_ip_blacklist
 from clicksieve.plans.fraud.behaviour import (
     click_gaps,
     ip_activity_profile,
@@ -55,7 +56,11 @@ from clicksieve.plans.models.experiments import (
     tune_logistic_penalty,
 )
 from clicksieve.plans.models.explanation import forest_feature_importance, logistic_coefficients
-from clicksieve.plans.models.scoring import raw_clicks_to_submission, score_test_clicks
+from clicksieve.plans.models.scoring import (
+    raw_clicks_to_submission,
+    score_test_clicks,
+    score_with_saved_model,
+)
 from clicksieve.plans.models.training import (
     converged_numeric_logistic,
     train_validate_forest,
@@ -125,6 +130,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         logistic_coefficients,
         forest_feature_importance,
         score_test_clicks,
+        score_with_saved_model,
         raw_clicks_to_submission,
         train_validate_logistic,
         train_validate_forest,
@@ -155,6 +161,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         flag_devices_without_installs,
         blacklist_effect_by_channel,
         upsert_ip_blacklist,
+        backtest_ip_blacklist,
         lockstep_ip_rings,
     ),
     "traffic": (

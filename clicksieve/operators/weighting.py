@@ -33,11 +33,15 @@ class ClassBalance:
         """Whether there is something to tell apart."""
         return 0 < self.positives < self.rows
 
-    @property
-    def positive_weight(self) -> float:
-        """Negatives per positive. Raises ``MissingClassError`` if either class is absent."""
+    def require_both_classes(self) -> None:
+        """Raise ``MissingClassError`` if either class is absent."""
         if not self.has_both_classes:
             raise MissingClassError(_NO_CLASS[0 if self.positives else 1])
+
+    @property
+    def positive_weight(self) -> float:
+        """Negatives per positive; both classes must be present."""
+        self.require_both_classes()
         return (self.rows - self.positives) / self.positives
 
 

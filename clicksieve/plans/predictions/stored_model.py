@@ -11,17 +11,24 @@ from clicksieve.sources.tables import read_table
 from clicksieve.sources.workspace import output_folder
 
 
-def score_with_stored_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+def score_raw_clicks(
+    raw: DataFrame, model: LinearModel, output_dir: str, *, strict: bool = False
 ) -> DataFrame:
-    """Score the test clicks with the ``model_weights`` table and write the prediction file.
+    """Score a raw table of clicks with ids, and write its prediction file.
 
     Clicks with a null feature go to quarantine, though they still count as traffic for the others.
     """
-    output_dir = output_folder(spark, output_dir, "score_with_stored_model")
-    raw = read_table(spark, data_dir, "test_clicks")
-    model = LinearModel(read_table(spark, data_dir, "model_weights"))
     _, incomplete = split_complete(raw)
     quarantine(distinct_clicks(incomplete), output_dir, "null_feature", strict=strict)
     usable, _ = split_complete(clicks_with_features(raw))
     return publish_predictions(model.score(usable), output_dir)
+
+
+def score_with_stored_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Score the test clicks with the ``model_weights`` table and write the prediction file."""
+    output_dir = output_folder(spark, output_dir, "score_with_stored_model")
+    raw = read_table(spark, data_dir, "test_clicks")
+    model = LinearModel(read_table(spark, data_dir, "model_weights"))
+    return score_raw_clicks(raw, model, output_dir, strict=strict)

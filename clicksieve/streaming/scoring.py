@@ -64,6 +64,11 @@ def start_matching(
     return start_query(clicks.sparkSession, writer, output_dir, "matched", every)
 
 
+def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All pairs that ``start_matching`` has found so far."""
+    return read_appended(spark, f"{output_dir}/matched", MATCHED_PAIRS)
+
+
 def stream_match_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -75,4 +80,4 @@ def stream_match_predictions(
     clicks = replay_table(spark, data_dir, "test_clicks", output_dir)
     lines = replay_table(spark, data_dir, "prediction_lines", output_dir)
     run_to_end(start_matching(clicks, lines, output_dir))
-    return read_appended(spark, f"{output_dir}/matched", MATCHED_PAIRS)
+    return read_matches(spark, output_dir)
