@@ -1,16 +1,19 @@
-"""Comparing Spark results with DuckDB's and with each other."""
+"""Comparing Spark results with DuckDB's, with brute force and with each other."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clicksieve.catalog import Job, equivalent_sql
-from clicksieve.schemas import INPUT_TABLES
+from clicksieve.schemas import CATEGORIES, INPUT_TABLES, NUMERIC_FEATURES
 
 
 def _connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -29,6 +32,30 @@ def sql_frame(data_dir: str | Path, statement: str) -> pd.DataFrame:
         return connection.sql(statement).df()
 
 
+def usable_clicks(data_dir: str | Path, table: str) -> pd.DataFrame:
+    """A raw table's distinct clicks without nulls, with their numeric features from DuckDB."""
+    return sql_frame(
+        data_dir,
+        f"""
+        SELECT *, click_time::DATE - min(click_time::DATE) OVER () AS time_index,
+               second(click_time) AS second_of_minute, minute(click_time) AS minute_of_hour,
+               hour(click_time) AS hour_of_day, day(click_time) AS day_of_month,
+               ln(count(*) OVER (PARTITION BY ip, device, app)) AS click_count,
+               count(*) OVER (PARTITION BY ip) AS ip_click_count
+        FROM (SELECT DISTINCT COLUMNS(lambda name: name != 'attributed_time') FROM {table})
+        QUALIFY ip + app + device + os + channel IS NOT NULL
+        """,
+    )
+
+
+def chances_by_terms(clicks: pd.DataFrame, weights: pd.Series) -> np.ndarray:
+    """Install probabilities of ``usable_clicks`` from a model's weights by term."""
+    log_odds = weights["intercept"] + sum(weights[f] * clicks[f] for f in NUMERIC_FEATURES)
+    for category in CATEGORIES:
+        log_odds += [weights.get(f"{category}={code}", 0.0) for code in clicks[category]]
+    return 1 / (1 + np.exp(-log_odds.to_numpy(float)))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, (float, list))]
     return repr(exact), [value for value in row if isinstance(value, float)]
@@ -62,3 +89,44 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> Non
     with _connect(data_dir) as connection:
         expected = connection.sql(equivalent_sql(job)).to_arrow_table()
     assert_same_table(result.toArrow(), expected)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """All rows as tuples, in ascending order with nulls last."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(v is None, v) for v in row])
+
+
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    """All rows as a pandas table."""
+    return result.toArrow().to_pandas()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def text_parts(folder: str) -> list[list[str]]:
+    """The lines of each part of a written CSV folder."""
+    return [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+
+
+def area_by_pairs(labels: Any, scores: Any) -> float:
+    """The ROC area by its definition: every install against every other click."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    order = np.sign(scores[labels == 1, None] - scores[None, labels == 0])
+    return float((order + 1).mean() / 2)
+
+
+def best_coefficients(features: Any, labels: Any, weights: Any = 1.0) -> np.ndarray:
+    """The intercept and slopes of the most likely logistic model, by plain Newton steps."""
+    inputs = np.column_stack([np.ones(len(labels)), np.asarray(features, dtype=float)])
+    coefficients = np.zeros(inputs.shape[1])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-inputs @ coefficients))
+        gradient = inputs.T @ (weights * (np.asarray(labels) - chance))
+        curvature = (inputs.T * (weights * chance * (1 - chance))) @ inputs
+        coefficients += np.linalg.solve(curvature, gradient)
+    return coefficients

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import write_awkward_tables, write_tables
+from tests.tables import write_awkward_tables, write_learnable_tables, write_tables
 
 pytest.register_assert_rewrite("tests.checks")
 
@@ -20,11 +20,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -39,6 +42,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_learnable_tables(tmp_path_factory.mktemp("learnable"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -1,5 +1,6 @@
 """Small input tables that the tests build. All rows, broken lines included, are made up for them."""
 
+import math
 import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -12,12 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clicksieve.schemas import CATEGORIES, INPUT_TABLES, NUMERIC_FEATURES, RAW_TRAIN
+from clicksieve.schemas import (
+    CATEGORIES,
+    INPUT_TABLES,
+    IP_AND_CATEGORIES,
+    NUMERIC_FEATURES,
+    RAW_TRAIN,
+)
 
 Record = dict[str, Any]
 
 # The clocks of the tests' session zone skip from 02:00 to 03:00 on the day after this.
 START = datetime(2024, 3, 9, 22, 0, 0)
+DAY_SECONDS = 86_400
 
 
 def at(seconds: int) -> datetime:
@@ -169,3 +177,45 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         device_blacklist=[entry | {"device": device} for device in (9, 9, None, 77, 4040)],
         model_weights=[*weights, {"term": "ip", "weight": -1e-6}],
     )
+
+
+def _learnable_click(chance: random.Random, first_day: int, days: int) -> Record:
+    """Low app and channel codes lead to installs; nothing else about a click matters."""
+    app, channel = chance.randrange(8), chance.randrange(5)
+    log_odds = 1.5 - 0.8 * app - 0.7 * channel
+    row = click(
+        DAY_SECONDS * first_day + 7200 + chance.randrange(DAY_SECONDS * days),
+        ip=7 if chance.random() < 1 / 3 else chance.randrange(300),
+        app=app,
+        channel=channel,
+        device=chance.choice([1, 1, 1, 2, 30]),
+        os=chance.randrange(4),
+        is_attributed=int(chance.random() < 1 / (1 + math.exp(-log_odds))),
+    )
+    return row | ({chance.choice(IP_AND_CATEGORIES): None} if chance.random() < 0.04 else {})
+
+
+def write_learnable_tables(folder: Path, seed: int = 11) -> str:
+    """Click tables with a signal to learn, and with nulls, repeats, a gateway and unseen codes.
+
+    The train clicks cross a month's end. Test clicks 0 and 1 are equal apart from their ids.
+    """
+    chance = random.Random(seed)
+
+    def train(size: int) -> list[Record]:
+        rows = [_learnable_click(chance, -11, 3) for _ in range(size)]
+        return rows + chance.sample(rows, size // 20)
+
+    def test(size: int, unseen_app: int) -> list[Record]:
+        twin = click(4 * DAY_SECONDS, app=unseen_app)
+        rows = [twin, twin, *(_learnable_click(chance, 3, 1) for _ in range(size))]
+        rows = [row | {"click_id": click_id} for click_id, row in enumerate(rows)]
+        return [*rows, *rows[:20], twin | {"click_id": 10**18 - 1, "app": unseen_app + 1}]
+
+    return write_tables(
+        folder,
+        train_clicks=train(4000),
+        test_clicks=test(500, unseen_app=50),
+        train_sample=train(1200),
+        test_sample=test(200, unseen_app=60),
+    )

@@ -1,12 +1,14 @@
 """Every job that SQL can state gives what DuckDB gives for that SQL."""
 
+import re
+
 import pytest
 
 from clicksieve.catalog import JOBS, equivalent_sql
 from clicksieve.errors import MissingClassError
 from clicksieve.session import session_settings
-from clicksieve.settings import BROADCAST_ROWS
-from tests.checks import assert_matches_sql
+from clicksieve.settings import BROADCAST_ROWS, HOT_KEY_ROWS, MOST_HOT_KEYS
+from tests.checks import assert_matches_sql, plan_of
 
 STATED_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
 JOBS_THAT_NEED_INSTALLS = ["class_weighted_rows", "feature_scaling_stats"]
@@ -16,14 +18,38 @@ JOBS_WITH_LOOKUPS = [
     "lockstep_ip_rings",
     "paths_to_first_install",
     "single_column_click_counts",
+    "stream_click_journeys",
     "stream_screen_clicks",
     "validate_raw_clicks",
 ]
+JOBS_THAT_SPREAD_HOT_KEYS = [
+    "approx_click_count_quantiles",
+    "backtest_ip_blacklist",
+    "click_gaps",
+    "click_journeys",
+    "combined_click_features",
+    "conversion_by_category",
+    "feature_scaling_stats",
+    "flag_devices_without_installs",
+    "flag_ips_without_installs",
+    "hourly_traffic",
+    "incremental_click_counts",
+    "ip_activity_profile",
+    "lockstep_ip_rings",
+    "pooled_click_counts",
+    "prepare_feature_tables",
+    "single_column_click_counts",
+    "top_ips_per_channel",
+    "trailing_click_counts",
+    "upsert_ip_blacklist",
+]
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), JOBS[name], small_dir)
+    result = JOBS[name](spark, small_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, JOBS[name], small_dir)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -47,3 +73,9 @@ def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward_dir, name):
     settings = {BROADCAST_ROWS.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_SPREAD_HOT_KEYS)
+def test_when_some_keys_are_too_large_for_one_task(spark, awkward_dir, name):
+    with session_settings(spark, {HOT_KEY_ROWS.key: "2", MOST_HOT_KEYS.key: "16"}):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
