@@ -45,6 +45,7 @@ _FEATURE_FIELDS = [
 
 RAW_TRAIN = StructType([*_CLICK_FIELDS, StructField("attributed_time", TimestampNTZType()), _LABEL])
 RAW_TEST = StructType([_CLICK_ID, *_CLICK_FIELDS])
+CLEAN_TRAIN = StructType([*_CLICK_FIELDS, _LABEL])
 PROCESSED_TRAIN = StructType([*_FEATURE_FIELDS, _LABEL])
 PROCESSED_TEST = StructType([*_FEATURE_FIELDS, _CLICK_ID])
 PREDICTIONS = StructType([_CLICK_ID, StructField("probability", DoubleType(), nullable=False)])

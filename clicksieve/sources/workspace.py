@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.errors import ConfigurationError
+from clicksieve.session import is_single_machine
 from clicksieve.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ConfigurationError(
             f"set {CHECKPOINT_SETTING} to a folder that all executors can read and write"
         )

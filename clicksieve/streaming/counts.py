@@ -1,5 +1,7 @@
 """Running counts. Spark keeps them as state, and each batch upserts only those that it changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +15,8 @@ from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stored import KeyedTable
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
-from clicksieve.streaming.feeds import replay_table
-from clicksieve.streaming.queries import once_per_batch, run_to_end, start_query
+from clicksieve.streaming.feeds import replay
+from clicksieve.streaming.queries import once_per_batch, start_query
 
 LATE_AFTER_SECONDS = 7200
 
@@ -26,7 +28,8 @@ BURST_STEP = "5 minutes"
 def _start_upserts(
     counts: DataFrame, table: KeyedTable, output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
-    writer = counts.writeStream.outputMode("update").foreachBatch(once_per_batch(table, table.upsert))
+    upsert = once_per_batch(table, table.upsert)
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return start_query(table.spark, writer, output_dir, name, every)
 
 
@@ -71,11 +74,10 @@ def stream_hourly_channel_counts(
 ) -> DataFrame:
     """Keep hourly click and install counts per channel from the collectors' raw lines.
 
-    A line that arrives more than two hours after its click counts as late; a broken one is set aside.
+    A line that arrives more than two hours after its click is late; a broken one is set aside.
     """
     output_dir = output_folder(spark, output_dir, "stream_hourly_channel_counts")
-    lines = replay_table(spark, data_dir, "click_lines", output_dir)
-    run_to_end(start_hourly_counts(lines, output_dir), start_line_quarantine(lines, output_dir))
+    replay(spark, data_dir, ["click_lines"], output_dir, start_hourly_counts, start_line_quarantine)
     return hourly_counts_table(spark, output_dir).read()
 
 
@@ -112,8 +114,8 @@ def stream_ip_blacklist(
 ) -> DataFrame:
     """Keep running click counts per address, and a blacklist flag that an install withdraws."""
     output_dir = output_folder(spark, output_dir, "stream_ip_blacklist")
-    feed = replay_table(spark, data_dir, "train_clicks", output_dir)
-    run_to_end(start_live_blacklist(feed, output_dir, min_clicks=min_clicks))
+    start = partial(start_live_blacklist, min_clicks=min_clicks)
+    replay(spark, data_dir, ["train_clicks"], output_dir, start)
     return live_blacklist_table(spark, output_dir).read()
 
 
@@ -151,6 +153,6 @@ def stream_click_bursts(
     Periods start every five minutes, so every click falls into two of them.
     """
     output_dir = output_folder(spark, output_dir, "stream_click_bursts")
-    feed = replay_table(spark, data_dir, "test_clicks", output_dir)
-    run_to_end(start_burst_alerts(feed, output_dir, min_clicks=min_clicks))
+    start = partial(start_burst_alerts, min_clicks=min_clicks)
+    replay(spark, data_dir, ["test_clicks"], output_dir, start)
     return burst_alerts_table(spark, output_dir).read()

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.operators.cleaning import drop_install_time
+from clicksieve.schemas import CLEAN_TRAIN
 from clicksieve.sources.workspace import output_folder
-from clicksieve.streaming.feeds import replay_table
-from clicksieve.streaming.queries import read_appended, run_to_end, start_query
+from clicksieve.streaming.feeds import replay
+from clicksieve.streaming.queries import read_appended, start_query
 
 
 def first_copies(feed: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -37,8 +38,7 @@ def start_dedup(feed: DataFrame, output_dir: str, every: str | None = None) -> S
 def stream_dedup_clicks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove repeats from the labelled clicks as they arrive, and append the clean ones to a table."""
+    """Remove repeats from the labelled clicks as they arrive, and append the rest to a table."""
     output_dir = output_folder(spark, output_dir, "stream_dedup_clicks")
-    feed = replay_table(spark, data_dir, "train_clicks", output_dir)
-    run_to_end(start_dedup(feed, output_dir))
-    return read_appended(spark, f"{output_dir}/clean_clicks", drop_install_time(feed).schema)
+    replay(spark, data_dir, ["train_clicks"], output_dir, start_dedup)
+    return read_appended(spark, f"{output_dir}/clean_clicks", CLEAN_TRAIN)

@@ -2,31 +2,38 @@
 
 import math
 import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clicksieve.schemas import INPUT_TABLES
+from clicksieve.session import session_defaults
+from clicksieve.settings import MEMORY_STATE_ROWS
 from clicksieve.sources import files
 from clicksieve.sources.tables import read_table, table_path
+from clicksieve.streaming.queries import STATE_IN_MEMORY, run_to_end
 
 REPLAY_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MOST_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = MOST_FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first, against a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def _cut_into_files(table: DataFrame, folder: str, parts: int) -> int:
-    """Copy a table into at least that many files, in its own order, and return their number."""
+def _cut_into_files(table: DataFrame, folder: str, rows_per_file: int) -> int:
+    """Copy a table into smaller files, in its own order, and return their number."""
     spark = table.sparkSession
     if not files.is_complete(spark, folder):
-        rows_per_file = math.ceil(table.count() / parts)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
     names = files.list_names(spark, folder)
     # The stream orders files by age, which parallel writers leave to chance.
@@ -36,18 +43,33 @@ def _cut_into_files(table: DataFrame, folder: str, parts: int) -> int:
     return len(names)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """An input table as a stream of at least that many batches, for backfills and rehearsals.
+def _table_as_feed(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str
+) -> tuple[DataFrame, int]:
+    """An input table as a stream of several batches, and its number of rows.
 
     A table of enough files is streamed where it lies. One of fewer is first cut into more, once: a
     resumed job finds the same files again.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    file_count = len(table.inputFiles())
-    if file_count < batches:
+    rows, file_count = table.count(), len(table.inputFiles())
+    if file_count < REPLAY_BATCHES:
         folder = f"{output_dir}/feeds/{name}"
-        file_count = _cut_into_files(table, folder, batches)
-    files_per_batch = min(max(file_count // batches, 1), MOST_FILES_PER_BATCH)
-    return read_feed(spark, folder, INPUT_TABLES[name], files_per_batch).select(table.columns)
+        file_count = _cut_into_files(table, folder, math.ceil(rows / REPLAY_BATCHES))
+    files_per_batch = min(max(file_count // REPLAY_BATCHES, 1), MOST_FILES_PER_BATCH)
+    return read_feed(spark, folder, INPUT_TABLES[name], files_per_batch).select(table.columns), rows
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    output_dir: str,
+    *starts: Callable[..., StreamingQuery],
+) -> None:
+    """Run stored input tables through ``start_*`` functions to the end, to backfill or rehearse."""
+    feeds, sizes = zip(*(_table_as_feed(spark, data_dir, name, output_dir) for name in tables))
+    is_small = sum(sizes) <= MEMORY_STATE_ROWS.of(spark)
+    with session_defaults(spark, STATE_IN_MEMORY if is_small else {}):
+        queries = [start(*feeds, output_dir=output_dir) for start in starts]
+    run_to_end(*queries)

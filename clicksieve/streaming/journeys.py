@@ -17,8 +17,8 @@ from clicksieve.session import cached
 from clicksieve.sources.stored import KeyedTable
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
-from clicksieve.streaming.feeds import replay_table
-from clicksieve.streaming.queries import once_per_batch, run_to_end, start_query
+from clicksieve.streaming.feeds import replay
+from clicksieve.streaming.queries import once_per_batch, start_query
 
 
 def journeys_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -68,8 +68,8 @@ def stream_click_journeys(
     *,
     pause_seconds: int = PAUSE_SECONDS,
 ) -> DataFrame:
-    """Keep users' journeys up to date from the live feed, uniting those that a late click connects."""
+    """Keep users' journeys up to date from the feed, uniting those that a late click connects."""
     output_dir = output_folder(spark, output_dir, "stream_click_journeys")
-    feed = replay_table(spark, data_dir, "test_clicks", output_dir)
-    run_to_end(start_journeys(feed, output_dir, pause_seconds=pause_seconds))
+    start = partial(start_journeys, pause_seconds=pause_seconds)
+    replay(spark, data_dir, ["test_clicks"], output_dir, start)
     return journeys_table(spark, output_dir).read()

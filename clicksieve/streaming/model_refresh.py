@@ -19,14 +19,8 @@ from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stored import SnapshotTable
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
-from clicksieve.streaming.feeds import replay_table
-from clicksieve.streaming.queries import (
-    append_batch,
-    once_per_batch,
-    read_appended,
-    run_to_end,
-    start_query,
-)
+from clicksieve.streaming.feeds import replay
+from clicksieve.streaming.queries import append_batch, once_per_batch, read_appended, start_query
 
 
 def live_model_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -37,7 +31,7 @@ def live_model_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
 def start_model_refresh(
     feed: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each new labelled click's forecast to ``forecasts``, then update and save the model."""
+    """Append each new click's forecast to ``forecasts``, then update and save the model."""
     saved = live_model_table(feed.sparkSession, output_dir)
 
     # Saving the model comes last: a batch that stops earlier is scored again by the same model.
@@ -80,6 +74,5 @@ def stream_model_refresh(
     nothing yet and says 0.5 to every click.
     """
     output_dir = output_folder(spark, output_dir, "stream_model_refresh")
-    feed = replay_table(spark, data_dir, "train_clicks", output_dir)
-    run_to_end(start_model_refresh(feed, output_dir))
+    replay(spark, data_dir, ["train_clicks"], output_dir, start_model_refresh)
     return forecast_quality(spark, output_dir)

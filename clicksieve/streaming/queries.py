@@ -6,12 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clicksieve.session import core_count, session_settings
+from clicksieve.session import core_count, is_single_machine, session_defaults
 from clicksieve.sources import files
 from clicksieve.sources.stored import StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = f"{_STATE_STORE}.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+STATE_IN_MEMORY = {_PROVIDER: _IN_MEMORY}
+
+
+def _state_on_disk(spark: SparkSession) -> dict[str, str]:
+    settings = {
+        _PROVIDER: _ON_DISK,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+    }
+    if is_single_machine(spark):
+        # The stores live in the caller's JVM, which can hang at exit if one of them is still open.
+        return settings | {f"{_STATE_STORE}.unloadOnCommit": "true"}
+    return settings | {f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def start_query(
@@ -19,19 +35,15 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that keeps its progress and state beside its output.
 
-    With ``every``, such as ``"1 minute"``, it runs on; without, it ends once it has caught up. Unless
-    the session says otherwise, state goes to RocksDB, in one partition per core.
+    With ``every``, such as ``"1 minute"``, it runs on; without, it ends once it has caught up.
+    Unless the session says otherwise, state goes to RocksDB, in one partition per core.
     """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
-    }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    defaults = {"spark.sql.shuffle.partitions": str(core_count(spark))}
+    if spark.conf.get(_PROVIDER, _ON_DISK) == _ON_DISK:
+        defaults |= _state_on_disk(spark)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so they can be put back at once.
-    with session_settings(spark, unset):
+    with session_defaults(spark, defaults):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
 
 

@@ -1,5 +1,7 @@
 """Scoring arriving clicks, and pairing them with scores that come from outside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +15,8 @@ from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.tables import read_table
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
-from clicksieve.streaming.feeds import replay_table
-from clicksieve.streaming.queries import append_batch, read_appended, run_to_end, start_query
+from clicksieve.streaming.feeds import replay
+from clicksieve.streaming.queries import append_batch, read_appended, start_query
 
 MATCHED_PAIRS = (
     "click_id bigint, probability double, ip bigint, channel int, click_time timestamp_ntz"
@@ -28,7 +30,7 @@ def start_scoring(
     output_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each new click's probability to ``live_scores``; quarantine those with a null feature."""
+    """Append each new click's probability to ``live_scores``; quarantine incomplete clicks."""
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -48,8 +50,8 @@ def stream_score_clicks(
     output_dir = output_folder(spark, output_dir, "stream_score_clicks")
     history = ClickHistory(read_table(spark, data_dir, "train_clicks"), f"{output_dir}/history")
     model = LinearModel(read_table(spark, data_dir, "model_weights"))
-    feed = replay_table(spark, data_dir, "test_clicks", output_dir)
-    run_to_end(start_scoring(feed, history, model, output_dir))
+    start = partial(start_scoring, history=history, model=model)
+    replay(spark, data_dir, ["test_clicks"], output_dir, start)
     return read_appended(spark, f"{output_dir}/live_scores", PREDICTIONS)
 
 
@@ -77,7 +79,5 @@ def stream_match_predictions(
     Either side may come first, by any number of batches.
     """
     output_dir = output_folder(spark, output_dir, "stream_match_predictions")
-    clicks = replay_table(spark, data_dir, "test_clicks", output_dir)
-    lines = replay_table(spark, data_dir, "prediction_lines", output_dir)
-    run_to_end(start_matching(clicks, lines, output_dir))
+    replay(spark, data_dir, ["test_clicks", "prediction_lines"], output_dir, start_matching)
     return read_matches(spark, output_dir)

@@ -1,5 +1,7 @@
 """Routing arriving clicks by the blacklists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,8 @@ from clicksieve.plans.fraud.blacklists import read_blacklists
 from clicksieve.session import cached
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
-from clicksieve.streaming.feeds import replay_table
-from clicksieve.streaming.queries import append_batch, read_appended, run_to_end, start_query
+from clicksieve.streaming.feeds import replay
+from clicksieve.streaming.queries import append_batch, read_appended, start_query
 
 
 def start_screening(
@@ -46,6 +48,6 @@ def stream_screen_clicks(
 ) -> DataFrame:
     """Check arriving clicks against the address list, then the device list, and route them."""
     output_dir = output_folder(spark, output_dir, "stream_screen_clicks")
-    feed = replay_table(spark, data_dir, "test_clicks", output_dir)
-    run_to_end(start_screening(feed, read_blacklists(spark, data_dir), output_dir))
+    start = partial(start_screening, lists=read_blacklists(spark, data_dir))
+    replay(spark, data_dir, ["test_clicks"], output_dir, start)
     return read_verdicts(spark, output_dir)

@@ -9,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.catalog import JOBS
 from clicksieve.operators.linear_model import LinearModel
-from clicksieve.schemas import INPUT_TABLES
+from clicksieve.schemas import INPUT_TABLES, RAW_TRAIN
+from clicksieve.session import session_settings
+from clicksieve.settings import MEMORY_STATE_ROWS
 from clicksieve.sources import files
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.tables import read_table
 from clicksieve.streaming import counts, journeys, model_refresh, scoring, screening
 from clicksieve.streaming.dedup import start_dedup
-from clicksieve.streaming.feeds import read_feed, replay_table
+from clicksieve.streaming.feeds import read_feed, replay
 from clicksieve.streaming.queries import run_to_end, start_query
 from tests.checks import area_by_pairs, as_pandas, assert_matches_sql, rows_of, sql_frame
 from tests.failures import stopping_at
@@ -34,10 +36,10 @@ class Inbox:
         number = len(list(self._folder.iterdir()))
         write_rows(self._folder / f"{number}.parquet", rows, self._schema)
 
-    def process(self, rows: list[Record], start: Callable[..., StreamingQuery], output: str) -> None:
+    def process(self, rows: list[Record], start: Callable, output_dir: str) -> None:
         """Deliver the rows and start the job anew, so that every batch is also a restart."""
         self.drop(rows)
-        run_to_end(start(self.feed, output))
+        run_to_end(start(self.feed, output_dir))
 
 
 def test_a_replay_delivers_the_whole_table_in_order(spark, awkward_dir, output_dir):
@@ -46,12 +48,31 @@ def test_a_replay_delivers_the_whole_table_in_order(spark, awkward_dir, output_d
     def keep(batch: DataFrame, _: int) -> None:
         batches.append(batch.collect())
 
-    feed = replay_table(spark, awkward_dir, "test_clicks", output_dir)
-    run_to_end(start_query(spark, feed.writeStream.foreachBatch(keep), output_dir, "replay", None))
+    def start(feed: DataFrame, output_dir: str) -> StreamingQuery:
+        return start_query(spark, feed.writeStream.foreachBatch(keep), output_dir, "kept", None)
+
+    replay(spark, awkward_dir, ["test_clicks"], output_dir, start)
     assert len(batches) == 3
     assert sum(batches, []) == read_table(spark, awkward_dir, "test_clicks").collect()
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, output_dir):
+    for part in range(7):
+        rows = [click(part), click(part + 1)]
+        write_rows(tmp_path / "train_clicks.parquet" / f"{part}.parquet", rows, RAW_TRAIN)
+    clean = JOBS["stream_dedup_clicks"](spark, str(tmp_path), output_dir)
+    assert rows_of(clean.select("click_time")) == [(at(second),) for second in range(8)]
+    assert not Path(output_dir, "feeds").exists()
+
+
+@pytest.mark.parametrize("name", ["stream_ip_blacklist", "stream_match_predictions"])
+def test_a_large_replay_keeps_its_state_on_disk(spark, awkward_dir, output_dir, name):
+    with session_settings(spark, {MEMORY_STATE_ROWS.key: "100"}):
+        assert_matches_sql(JOBS[name](spark, awkward_dir, output_dir), JOBS[name], awkward_dir)
+    (first_batch,) = Path(output_dir).glob("checkpoints/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+
+
 @pytest.mark.parametrize(
     ("name", "owner", "function", "call", "after"),
     [
@@ -80,7 +101,8 @@ def test_a_repeat_is_removed_and_a_late_click_kept_after_a_restart(spark, tmp_pa
 
 
 def test_a_late_install_withdraws_the_flag(spark, tmp_path, output_dir):
-    inbox, table = Inbox(spark, tmp_path, "train_clicks"), counts.live_blacklist_table(spark, output_dir)
+    inbox = Inbox(spark, tmp_path, "train_clicks")
+    table = counts.live_blacklist_table(spark, output_dir)
     inbox.process([click(n) for n in range(50)], counts.start_live_blacklist, output_dir)
     assert rows_of(table.read()) == [(1, 50, 0, at(49), True)]
     inbox.process([click(0), click(-1, is_attributed=1)], counts.start_live_blacklist, output_dir)
@@ -88,7 +110,8 @@ def test_a_late_install_withdraws_the_flag(spark, tmp_path, output_dir):
 
 
 def test_an_alert_is_stored_at_once_and_corrected_later(spark, tmp_path, output_dir):
-    inbox, table = Inbox(spark, tmp_path, "test_clicks"), counts.burst_alerts_table(spark, output_dir)
+    inbox = Inbox(spark, tmp_path, "test_clicks")
+    table = counts.burst_alerts_table(spark, output_dir)
     burst = [click(30 * n, click_id=n) for n in range(20)]
     inbox.process([*burst, click(DAY_SECONDS, click_id=20)], counts.start_burst_alerts, output_dir)
     assert rows_of(table.read()) == [(1, at(0), 20)]
@@ -98,7 +121,8 @@ def test_an_alert_is_stored_at_once_and_corrected_later(spark, tmp_path, output_
 
 
 def test_late_clicks_unite_and_lengthen_journeys(spark, tmp_path, output_dir):
-    inbox, table = Inbox(spark, tmp_path, "test_clicks"), journeys.journeys_table(spark, output_dir)
+    inbox = Inbox(spark, tmp_path, "test_clicks")
+    table = journeys.journeys_table(spark, output_dir)
 
     def after_clicks_at(*seconds: int) -> list[tuple]:
         inbox.process([click(s, click_id=s) for s in seconds], journeys.start_journeys, output_dir)
