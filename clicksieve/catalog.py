@@ -20,6 +20,7 @@ from clicksieve.plans.features.encoded import (
     category_label_index,
     encode_test_with_train_labels,
 )
+from clicksieve.plans.features.inspection import profile_feature_tables
 from clicksieve.plans.features.numeric import (
     combined_click_features,
     pooled_click_counts,
@@ -117,6 +118,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         single_column_click_counts,
         pooled_click_counts,
         prepare_feature_tables,
+        profile_feature_tables,
         class_weighted_rows,
         train_validation_split,
         feature_scaling_stats,
@@ -196,6 +198,6 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """The job's result as DuckDB SQL over views of the input tables; None if SQL cannot state it."""
+    """The job's result as DuckDB SQL over views of the input tables; None if there is none."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -25,7 +25,7 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="folder of the input tables")
-    parser.add_argument("--result", help="write the returned rows here as Parquet, not to the screen")
+    parser.add_argument("--result", help="write the returned rows to this Parquet folder")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.name == "output_dir":
             parser.add_argument("--output-dir", help="folder for the job's tables and reports")

@@ -64,7 +64,7 @@ def calibration_bands(scores: DataFrame, keys: Sequence[str], bands: int = BANDS
 
 
 def fit_corrections(scores: DataFrame, key: str) -> DataFrame:
-    """Per group: the line through the scores' log-odds that best predicts the label (Platt scaling).
+    """Per group: the line in the scores' log-odds that best predicts the label (Platt scaling).
 
     The line and the loss that it leaves are null if the classes do not overlap, for then no best
     line exists.

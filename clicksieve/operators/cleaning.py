@@ -10,7 +10,7 @@ from clicksieve.schemas import IP_AND_CATEGORIES
 
 
 def drop_install_time(raw: DataFrame) -> DataFrame:
-    """Drop ``attributed_time``, which gives the label away and is unknown when a click is scored."""
+    """Drop ``attributed_time``, which gives the label away and is unknown at scoring time."""
     return raw.drop("attributed_time")
 
 

@@ -30,7 +30,7 @@ PASSES_PER_BATCH = 8
 _NEW_TERM_PRECISION = 1.0
 _LONGEST_STEP = 1.0
 
-# A click has this many terms. All of them move at once, so each takes that share of its Newton step.
+# A click has this many terms. All move at once, so each takes that share of its Newton step.
 _TERMS_PER_CLICK = 1 + len(CATEGORIES)
 
 

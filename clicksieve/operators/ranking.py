@@ -1,7 +1,7 @@
 """How well scores rank installs above other clicks: ROC curve, ROC area and average precision.
 
-All operators read rows with a ``score`` and a 0/1 ``label``, and judge each group of ``keys`` on its
-own. Rows are first collapsed to counts per score, so heavily tied scores cost nothing. The scores
+All operators read rows with a ``score`` and a 0/1 ``label``, and judge each group of ``keys``
+apart. Rows are first collapsed to counts per score, so heavily tied scores cost nothing. The scores
 are then cut at their quantiles into ranges of about equal size, and each range is sorted apart.
 """
 

@@ -16,7 +16,7 @@ SAMPLE_SHARE = 0.10
 
 
 def add_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``train`` with the given chance, else ``validation``. Equal rows go together."""
+    """Add ``split``: ``train`` with the given chance, else ``validation``; equal rows agree."""
     in_train = stable_draw(rows.columns, seed) < train_share
     return rows.withColumn("split", F.when(in_train, "train").otherwise("validation"))
 

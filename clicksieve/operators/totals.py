@@ -24,7 +24,7 @@ def address_totals(
 
 
 def traffic_totals(raw: DataFrame, by: Column | str) -> DataFrame:
-    """``clicks``, ``installs`` and the distinct non-null ``ips`` per value of a column or generator.
+    """``clicks``, ``installs`` and distinct non-null ``ips`` per value of a column or generator.
 
     Each address is summed up in its own partition, so counting them takes no shuffle of addresses.
     """

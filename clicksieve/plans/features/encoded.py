@@ -26,7 +26,7 @@ def encode_test_with_train_labels(
 ) -> DataFrame:
     """Encode the test clicks with dictionaries learned from the train clicks alone.
 
-    That is what a deployed model faces. ``status`` singles out clicks with a null or an unseen code;
+    That is what a deployed model faces. ``status`` singles out clicks with a null or unseen code;
     in strict mode they go to quarantine and stop the job.
     """
     output_dir = output_folder(spark, output_dir, "encode_test_with_train_labels")
@@ -51,7 +51,7 @@ def assemble_feature_vectors(
 ) -> DataFrame:
     """Each test click's whole feature vector, as its size, non-zero positions and their values.
 
-    Clicks with a null feature have no vector; in strict mode they go to quarantine and stop the job.
+    Clicks with a null feature have no vector; strict mode quarantines them and stops.
     """
     output_dir = output_folder(spark, output_dir, "assemble_feature_vectors")
     train = distinct_clicks(read_table(spark, data_dir, "train_clicks"))

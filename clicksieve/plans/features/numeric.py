@@ -29,7 +29,7 @@ COMBINED_LAYOUT = (
 def combined_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test clicks stacked, with their raw codes and each table's own numeric features.
 
-    Train clicks get ``click_id`` 0 and test clicks ``is_attributed`` 0; ``source`` tells them apart.
+    Train clicks get ``click_id`` 0 and test clicks ``is_attributed`` 0; ``source`` says which.
     """
     train = clicks_with_features(read_table(spark, data_dir, "train_clicks"))
     test = clicks_with_features(read_table(spark, data_dir, "test_clicks"))

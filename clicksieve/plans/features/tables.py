@@ -67,7 +67,8 @@ class FeatureTables:
 
     def first_date(self, source: str) -> datetime.date | None:
         """The date on which the source's ``time_index`` is 0; None if it has no clicks."""
-        first = read_report(self.spark, self.folder, click_table(source, self.suffix))["first_click"]
+        report = read_report(self.spark, self.folder, click_table(source, self.suffix))
+        first = report["first_click"]
         return datetime.datetime.fromisoformat(first).date() if first else None
 
 

@@ -28,7 +28,7 @@ def class_weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validation_split(
     spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Each train click with its side of a training/validation split that is the same on every run."""
+    """Each train click marked for training or validation, the same way on every run."""
     clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
     return add_split(clicks, train_share, seed)
 

@@ -27,7 +27,7 @@ def trailing_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_addresses(clicks: DataFrame) -> DataFrame:
-    """Count each address's clicks per app, channel, handset and hour, and read all else off those."""
+    """Count each address's clicks per app, channel, handset and hour, and sum those counts up."""
     facets = {
         "app": F.col("app"),
         "channel": F.col("channel"),

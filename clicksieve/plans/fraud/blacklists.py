@@ -43,8 +43,8 @@ def flag_devices_without_installs(
 ) -> DataFrame:
     """Write the handset types that click a lot and never install, set against those listed.
 
-    ``status`` is ``new`` if only the clicks accuse a device, ``confirmed`` if the list does too, and
-    ``unconfirmed`` if only the list does.
+    ``status`` is ``new`` if only the clicks accuse a device, ``confirmed`` if the list does too,
+    and ``unconfirmed`` if only the list does.
     """
     output_dir = output_folder(spark, output_dir, "flag_devices_without_installs")
     raw = read_table(spark, data_dir, "train_clicks")
@@ -107,8 +107,8 @@ def upsert_ip_blacklist(
 ) -> DataFrame:
     """Bring the stored address list up to date with the train clicks: add, update and remove.
 
-    The first run stores ``ip_blacklist`` as the starting list. Readers see either the old list or the
-    new one, never a mix.
+    The first run stores ``ip_blacklist`` as the starting list. Readers see either the old list or
+    the new one, never a mix.
     """
     output_dir = output_folder(spark, output_dir, "upsert_ip_blacklist")
     stored = SnapshotTable(spark, f"{output_dir}/ip_blacklist", STORED_IP_LIST)

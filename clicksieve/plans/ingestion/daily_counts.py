@@ -51,9 +51,9 @@ def incremental_click_counts(
 ) -> DataFrame:
     """Bring the stored click counts up to date, one committed day after another.
 
-    Only the days that the table lacks are counted, all in one pass, so a stopped run goes on where it
-    was. A day is taken as complete once applied: the last one is offered again at the end, as a
-    retrying scheduler would, and changes nothing.
+    Only the days that the table lacks are counted, all in one pass, so a stopped run goes on
+    where it was. A day is taken as complete once applied: the last one is offered again at the end,
+    as a retrying scheduler would, and changes nothing.
     """
     output_dir = output_folder(spark, output_dir, "incremental_click_counts")
     stored = SnapshotTable(spark, f"{output_dir}/click_counts", STORED_COUNTS)

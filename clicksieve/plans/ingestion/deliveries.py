@@ -82,12 +82,13 @@ def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def store_starting_clicks(stored: SnapshotTable, raw: DataFrame) -> None:
     """Fill a table that was never written with one row per click of the labelled log."""
     if not stored.latest().number:
-        clicks = raw.groupBy(*CLICK_KEY).agg(*_combined_label(), F.lit("unchanged").alias("outcome"))
+        outcome = F.lit("unchanged").alias("outcome")
+        clicks = raw.groupBy(*CLICK_KEY).agg(*_combined_label(), outcome)
         stored.replace_partitions("starting table", clicks, _click_date())
 
 
 def merge_delivery(stored: SnapshotTable, lines: DataFrame, output_dir: str) -> None:
-    """Merge a delivery of click lines. Only the click dates that it touches are read and rewritten."""
+    """Merge a delivery of click lines. Only the dates that it touches are read and rewritten."""
     delivery = content_digest(lines)
     if delivery in stored.applied_batches():
         return

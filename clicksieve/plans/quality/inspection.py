@@ -10,7 +10,7 @@ from clicksieve.operators.profiling import describe_table, nulls_by_column, tabl
 from clicksieve.schemas import INPUT_TABLES, IP_AND_CATEGORIES
 from clicksieve.session import run_together
 from clicksieve.sources.reports import write_report
-from clicksieve.sources.tables import check_schema, read_table, table_path
+from clicksieve.sources.tables import read_table, table_path, with_declared_types
 from clicksieve.sources.workspace import output_folder
 
 RAW_CLICK_TABLES = ("train_clicks", "test_clicks", "train_sample", "test_sample")
@@ -18,9 +18,9 @@ RAW_CLICK_TABLES = ("train_clicks", "test_clicks", "train_sample", "test_sample"
 
 def _inspect(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame:
     as_stored = spark.read.parquet(table_path(data_dir, name))
-    check_schema(as_stored, INPUT_TABLES[name], name)
+    table = with_declared_types(as_stored, INPUT_TABLES[name], name)
     write_report(spark, output_dir, f"{name}_layout", describe_table(as_stored))
-    return table_shape(as_stored).select(F.lit(name).alias("table_name"), "*")
+    return table_shape(table).select(F.lit(name).alias("table_name"), "*")
 
 
 def profile_raw_tables(

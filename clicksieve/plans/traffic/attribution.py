@@ -23,7 +23,7 @@ def click_journeys(
 
 
 def _earliest_click() -> Column:
-    """An aggregate: the first click's time and channel; on a tie the smallest channel, null last."""
+    """An aggregate: the first click's time and channel; ties to the smallest, null last."""
     return F.min(F.struct("click_time", F.col("channel").isNull(), "channel"))
 
 

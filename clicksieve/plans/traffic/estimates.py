@@ -1,4 +1,4 @@
-"""Quick figures on addresses that avoid shuffling the click log by address."""
+"""Quick figures on addresses, from sketches and histograms."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ _COUNTS_PER_RANGE = 4096
 def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per channel and day, and over all days (null ``click_date``).
 
-    The log is sketched once per channel and day with HyperLogLog; a total merges the daily sketches.
+    The log is sketched once per channel and day with HyperLogLog; totals merge those sketches.
     """
     rows = read_table(spark, data_dir, "train_clicks").dropna(subset="channel")
     daily = rows.groupBy("channel", F.col("click_time").cast("date").alias("click_date")).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("ip", SKETCH_BITS).alias("ips")
     )
-    return daily.groupingSets([("channel", "click_date"), ("channel",)], "channel", "click_date").agg(
+    per_day_and_in_total = [("channel", "click_date"), ("channel",)]
+    return daily.groupingSets(per_day_and_in_total, "channel", "click_date").agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("ips")).alias("estimated_ips"),
     )
@@ -36,8 +37,8 @@ def approx_heavy_clickers(
 ) -> DataFrame:
     """The addresses that each make up at least a thousandth of the raw log.
 
-    A frequent-items sketch names at most ``2 * one_in`` candidates and cannot miss a heavy address. A
-    second scan counts just those, which makes the reported figures exact.
+    A frequent-items sketch names at most ``2 * one_in`` candidates and cannot miss a heavy address.
+    A second scan counts just those, which makes the reported figures exact.
     """
     rows = read_table(spark, data_dir, "train_clicks").select("ip").dropna()
     frequent = rows.stat.freqItems(["ip"], support=0.5 / one_in)
@@ -58,8 +59,8 @@ def approx_heavy_clickers(
 def approx_click_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the address's click count among installs and among other clicks.
 
-    They help to choose a blacklist threshold. N clicks allow at most ``sqrt(2 * N)`` different counts,
-    so a histogram of them is smaller than any join back to the clicks, and its quantiles are exact.
+    They help to choose a blacklist threshold. N clicks allow at most ``sqrt(2 * N)`` different
+    counts, so their histogram is small, needs no join back to the clicks, and gives exact figures.
     """
     addresses = address_totals(read_table(spark, data_dir, "train_clicks"))
     by_label = F.array(F.sum(F.col("clicks") - F.col("installs")), F.sum("installs"))

@@ -6,6 +6,7 @@ Nothing is overwritten or deleted, so readers of an earlier state are never dist
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -43,15 +44,15 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._loaded = {0: Commit()}
 
     def latest(self) -> Commit:
         """The current state; number 0 for a table that was never written."""
-        names = self._commit_names()
-        return self._load(names[-1]) if names else Commit()
+        return self._load(self._commit_count())
 
     def applied_batches(self) -> list[str]:
         """Names of the batches that the table holds, oldest first."""
-        return [self._load(name).batch for name in self._commit_names()]
+        return [self._load(number + 1).batch for number in range(self._commit_count())]
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier states and of stopped runs, for a retention policy to expire."""
@@ -59,11 +60,24 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [self._data_path(name) for name in names if name not in used]
 
-    def _commit_names(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/commits")
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
 
-    def _load(self, name: str) -> Commit:
-        return Commit(**files.read_json(self.spark, f"{self.path}/commits/{name}"))
+    def _commit_count(self) -> int:
+        """Found by bisection, since a long-running stream leaves too many commits to list."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
+    def _load(self, number: int) -> Commit:
+        if number not in self._loaded:
+            self._loaded[number] = Commit(**files.read_json(self.spark, self._commit_path(number)))
+        return self._loaded[number]
 
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
@@ -78,8 +92,7 @@ class StoredTable:
 
     def _commit(self, previous: Commit, batch: str, parts: dict[str, str]) -> None:
         commit = Commit(previous.number + 1, batch, parts)
-        path = f"{self.path}/commits/{commit.number:010d}.json"
-        if not files.publish_json(self.spark, path, asdict(commit)):
+        if not files.publish_json(self.spark, self._commit_path(commit.number), asdict(commit)):
             raise ConcurrentWriteError(f"{self.path} changed while batch {batch} was being written")
 
 
@@ -136,7 +149,7 @@ class KeyedTable(StoredTable):
         return self._newest(changes).select(self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, is_removal: Column | bool = False) -> None:
-        """Insert or replace rows, or drop their keys where ``is_removal``. No key may come twice."""
+        """Insert or replace rows, or drop their keys where ``is_removal``. No key may repeat."""
         previous = self.latest()
         changes = rows.select(*self.schema.names, F.lit(is_removal).alias("_removed"))
         changes = changes.withColumn("_commit", F.lit(previous.number + 1))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from clicksieve.errors import SchemaError
 from clicksieve.functions.clock import utc_clock
@@ -45,22 +45,22 @@ def check_schema(table: DataFrame, schema: StructType, name: str) -> None:
         raise SchemaError(f"{name} does not match its declared schema: {'; '.join(problems)}")
 
 
-def _as_declared(field: StructField, stored: DataType) -> Column | str:
-    if stored == field.dataType:
-        return field.name
-    if stored.simpleString() == "timestamp":
-        return utc_clock(F.col(field.name)).alias(field.name)
+def _converted(field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampNTZType):
+        return utc_clock(F.col(field.name))
     return F.col(field.name).cast(field.dataType)
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table, in their declared order and types.
+def with_declared_types(table: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """Check a table, widen its narrower numbers and put its zoned timestamps on the UTC clock."""
+    check_schema(table, schema, name)
+    differing = [field for field in schema if table.schema[field.name].dataType != field.dataType]
+    return table.withColumns({field.name: _converted(field) for field in differing})
+
 
-    Narrower numbers are widened, and zoned timestamps are read on the UTC clock.
-    """
-    table = spark.read.parquet(path)
-    check_schema(table, schema, path)
-    return table.select([_as_declared(f, table.schema[f.name].dataType) for f in schema])
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of a Parquet table, in their declared order and types."""
+    return with_declared_types(spark.read.parquet(path), schema, path).select(schema.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -78,7 +78,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         element_types = [getattr(field.type, "value_type", field.type) for field in (ours, theirs)]
-        assert element_types[0] == element_types[1], f"{ours.name}: {ours.type} is not {theirs.type}"
+        assert element_types[0] == element_types[1], f"{ours} is not {theirs}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert ours == theirs or _close(ours, theirs), f"{ours} is not {theirs}"

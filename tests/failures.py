@@ -12,7 +12,7 @@ _MESSAGE = "stopped by the test"
 
 @contextmanager
 def stopping_at(owner: Any, function: str, call: int = 1, after: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before, or just after, that call of one of ``owner``'s functions."""
+    """Expect the block to fail just before, or just after, that call of ``owner``'s function."""
     original, calls = getattr(owner, function), itertools.count(1)
 
     def failing(*arguments: Any, **options: Any) -> Any:

@@ -1,4 +1,4 @@
-"""Small input tables that the tests build. All rows, broken lines included, are made up for them."""
+"""Small input tables that the tests build. All rows, broken lines included, are made up."""
 
 import math
 import random
@@ -110,12 +110,14 @@ def _awkward_test(chance: random.Random, size: int) -> list[Record]:
 
 
 def _awkward_click_lines(chance: random.Random, train: list[Record]) -> list[Record]:
-    confirmed = [r | {"is_attributed": 1, "attributed_time": at(5)} for r in chance.sample(train, 30)]
+    install = {"is_attributed": 1, "attributed_time": at(5)}
+    confirmed = [row | install for row in chance.sample(train, 30)]
     rows = _awkward_train(chance, 80) + chance.sample(train, 60) + confirmed
     good = "1,2,3,4,5,2024-03-10 02:30:00,,0"
     edges = [",,,,,1900-01-01 00:00:00,2999-12-31 23:59:59,1", "007,0,0,0,0,2000-02-29 00:00:00,,0"]
     broken = [None, "", ",".join(RAW_TRAIN.names), good + " ", good + ",0", good * 500, good[:-1]]
-    broken += [good.replace(a, b) for a, b in [("03-10", "02-30"), (" 02", " 24"), ("2024", "1899")]]
+    impossible_times = [("03-10", "02-30"), (" 02", " 24"), ("2024", "1899")]
+    broken += [good.replace(*change) for change in impossible_times]
     lines = numbered_lines([*map(click_line, rows), good, *edges, *broken])
     for line, row in zip(lines, rows):
         delay = chance.choice([-5, 3, 7200, 7201, 200_000])
@@ -124,7 +126,8 @@ def _awkward_click_lines(chance: random.Random, train: list[Record]) -> list[Rec
 
 
 def _awkward_prediction_lines(chance: random.Random) -> list[Record]:
-    texts = [f"{chance.randrange(420)},{chance.choice([0, 1e-10, 0.5, 1]):.10f}" for _ in range(450)]
+    scores = [0, 1e-10, 0.5, 1]
+    texts = [f"{chance.randrange(420)},{chance.choice(scores):.10f}" for _ in range(450)]
     texts += ["007,0.2500000000", f"{10**18 - 1},0.9999999999"]
     broken = [None, "", "click_id,is_attributed", "1,nan", "1,1.0000000001", "1, 0.5000000000"]
     return numbered_lines([*texts, *broken, "1,0.5", f"{10**18},0.5000000000", "-1,0.5000000000"])

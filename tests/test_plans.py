@@ -45,7 +45,8 @@ def test_the_rare_installs_are_picked_out_in_the_scan(spark, small_dir):
 
 
 def test_each_task_passes_on_only_its_own_top_addresses(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS["top_ips_per_channel"](spark, small_dir)))
+    plan = plan_of(JOBS["top_ips_per_channel"](spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["roc_auc", "roc_curve_points", "average_precision"])

@@ -50,7 +50,9 @@ def using_every_column(result: DataFrame) -> DataFrame:
     return result.where(F.xxhash64(*result.columns) + F.spark_partition_id() * 0 != 0)
 
 
-@pytest.mark.parametrize("step", [clicks_with_counts, clicks_with_gaps, clicks_with_trailing_counts])
+@pytest.mark.parametrize(
+    "step", [clicks_with_counts, clicks_with_gaps, clicks_with_trailing_counts]
+)
 def test_a_gateway_is_spread_over_the_tasks(gateway_log, step):
     assert_whole_and_balanced(using_every_column(step(gateway_log)))
 

@@ -64,8 +64,8 @@ def test_click_lines_take_exactly_the_real_dates(spark):
 
 def test_prediction_lines_keep_huge_ids_and_refuse_other_spellings(spark):
     # The damaged lines are made up for this test.
-    damaged = ["1,0.5000000000\n", "１,0.5000000000", '"1",0.5000000000', "+1,0.5000000000", "1,5e-1"]
-    texts = ["999999999999999999,0.0000000001", "007,1.0000000000", None, *damaged]
+    damaged = ["1,0.5000000000\n", "１,0.5000000000", '"1",0.5000000000', "+1,0.5000000000"]
+    texts = ["999999999999999999,0.0000000001", "007,1.0000000000", "1,5e-1", None, *damaged]
     parsed = parse_prediction_lines(frame(spark, [(t,) for t in texts], "line_text string"))
     assert rows_of(parsed.drop("line_text")) == [(7, 1.0), (10**18 - 1, 1e-10)]
 
