@@ -4,6 +4,8 @@
 number of files and cores. Here a row's fate is a hash of the row itself, and needs no shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,17 @@ TRAIN_SHARE = 0.66
 SAMPLE_SHARE = 0.10
 
 
-def add_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``train`` with the given chance, else ``validation``; equal rows agree."""
-    in_train = stable_draw(rows.columns, seed) < train_share
+def add_split(
+    rows: DataFrame,
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    ignoring: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``split``: ``train`` with the given chance, else ``validation``.
+
+    Rows that differ only in the ``ignoring`` columns go to the same side.
+    """
+    in_train = stable_draw([c for c in rows.columns if c not in ignoring], seed) < train_share
     return rows.withColumn("split", F.when(in_train, "train").otherwise("validation"))
 
 

@@ -54,7 +54,10 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, even a few cached rows keep all the partitions of the shuffle beneath them.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_defaults(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:
