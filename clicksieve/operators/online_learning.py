@@ -3,12 +3,16 @@
 Each weight carries a precision: how much evidence stands behind it. A batch pulls the weights
 towards its own labels while their precisions hold them back, and then adds its evidence. Earlier
 batches are never read again (Chapelle et al., "Simple and Scalable Response Prediction for Display
-Advertising", 2014).
+Advertising", 2014). Evidence is kept per weight and not per pair, so codes that mostly come
+together follow recent batches more closely than a fit to all batches would.
+
+A batch is first summed up per combination of codes. Each step is one aggregate over those sums, of
+which only two numbers per term leave the executors.
 """
 
 import math
 
-import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,88 +21,75 @@ from clicksieve.errors import ModelSizeError
 from clicksieve.functions.constants import constant
 from clicksieve.functions.probability import sigmoid
 from clicksieve.functions.rows import row_sum
-from clicksieve.operators.joins import attach_lookup
 from clicksieve.operators.linear_model import INTERCEPT, code_term
 from clicksieve.operators.totals import click_totals
 from clicksieve.schemas import CATEGORIES
 from clicksieve.session import cached
 
 MODEL_SCHEMA = "term string, weight double, precision double"
-MOST_TERMS = 100_000
-PASSES_PER_BATCH = 8
+MOST_TERMS = 20_000
+STEPS_PER_BATCH = 4
 
-_NEW_TERM_PRECISION = 1.0
+_NO_EVIDENCE = {"weight": 0.0, "prior": 0.0, "precision": 1.0, "gradient": 0.0, "curvature": 0.0}
 _LONGEST_STEP = 1.0
 
-# A click has this many terms. All move at once, so each takes that share of its Newton step.
-_TERMS_PER_CLICK = 1 + len(CATEGORIES)
-
-
-def _known_and_new_terms(model: DataFrame, cells: DataFrame) -> pa.Table:
-    """The model's terms and those that the batch adds, with the intercept first."""
-    in_batch = cells.select(F.explode(F.array(F.lit(INTERCEPT), *CATEGORIES)).alias("term"))
-    terms = (
-        model.join(in_batch.distinct(), "term", "full")
-        .orderBy(F.col("term") != INTERCEPT, "term")
-        .limit(MOST_TERMS + 1)
-        .toArrow()
-    )
-    if len(terms) > MOST_TERMS:
-        raise ModelSizeError(f"the clicks hold more than {MOST_TERMS} different category codes")
-    return terms
+# A click's four codes move at once. At under half a Newton step each, they cannot swing up.
+_CODE_STEP_SHARE = 0.4
 
 
-def _with_positions(cells: DataFrame, terms: pa.Table) -> DataFrame:
-    positions = pa.table({"term": terms["term"], "position": np.arange(len(terms), dtype="int32")})
-    lookup = cells.sparkSession.createDataFrame(positions)
-    for category in CATEGORIES:
-        of_category = lookup.toDF(category, f"{category}_position")
-        cells = attach_lookup(cells, of_category, [category], lookup_rows=len(terms))
-    active = F.array(F.lit(0), *(f"{category}_position" for category in CATEGORIES))
-    return cells.select(active.alias("positions"), "clicks", "installs")
+def _by_term(terms: DataFrame) -> pd.DataFrame:
+    return terms.toArrow().to_pandas().set_index("term")
 
 
-def _gradient_and_curvature(cells: DataFrame, weights: np.ndarray) -> np.ndarray:
-    weight_at = constant(weights.tolist(), "array<double>")
-    log_odds = row_sum(weight_at[F.col("positions")[i]] for i in range(_TERMS_PER_CLICK))
+def _add_batch_sums(terms: pd.DataFrame, cells: DataFrame) -> pd.DataFrame:
+    """Add the batch's ``gradient`` and ``curvature`` at the present weights, and its new terms."""
+    # A constant map is searched from its start, so the most common terms go first.
+    weights = terms.sort_values("precision", ascending=False).weight.to_dict()
+    weight_of = constant(weights, "map<string, double>")
+    names = [INTERCEPT, *CATEGORIES]
+    chance = sigmoid(row_sum(F.zeroifnull(weight_of[F.col(name)]) for name in names))
     expected = F.col("clicks") * F.col("chance")
     sums = (
-        cells.withColumn("chance", sigmoid(log_odds))
-        .withColumn("position", F.explode("positions"))
-        .groupBy("position")
+        cells.withColumn("chance", chance)
+        .withColumn("term", F.explode(F.array(names)))
+        .groupBy("term")
         .agg(
             F.sum(F.col("installs") - expected).alias("gradient"),
             F.sum(expected * (1 - F.col("chance"))).alias("curvature"),
         )
-        .toArrow()
     )
-    per_term = np.zeros((2, len(weights)))
-    per_term[:, sums["position"].to_numpy()] = [sums["gradient"], sums["curvature"]]
-    return per_term
+    kept = terms[["weight", "prior", "precision"]]
+    return kept.join(_by_term(sums), how="outer").fillna(_NO_EVIDENCE)
 
 
-def update_model(model: DataFrame, clicks: DataFrame, passes: int = PASSES_PER_BATCH) -> DataFrame:
+def _step(terms: pd.DataFrame) -> pd.Series:
+    """The intercept takes up what all clicks share, and each code a part of what is left to it."""
+    pull = terms.gradient - terms.precision * (terms.weight - terms.prior)
+    stiffness = terms.curvature + terms.precision
+    shared = pull[INTERCEPT] / stiffness[INTERCEPT]
+    step = _CODE_STEP_SHARE * (pull - shared * terms.curvature) / stiffness
+    return step.mask(terms.index == INTERCEPT, shared).clip(-_LONGEST_STEP, _LONGEST_STEP)
+
+
+def update_model(model: DataFrame, clicks: DataFrame, steps: int = STEPS_PER_BATCH) -> DataFrame:
     """The model after learning from labelled clicks without null codes. It may start out empty."""
-    click_count, install_count = clicks.agg(*click_totals()).first()
-    if not click_count:
-        return model
-    cells = (
-        clicks.groupBy(*CATEGORIES)
-        .agg(*click_totals())
-        .withColumns({name: code_term(F.lit(name), F.col(name)) for name in CATEGORIES})
-    )
-    terms = _known_and_new_terms(model, cells)
-    prior = terms["weight"].fill_null(0.0).to_numpy().copy()
-    precision = terms["precision"].fill_null(_NEW_TERM_PRECISION).to_numpy()
-    if not terms["weight"][0].is_valid:
-        prior[0] = math.log((install_count + 1) / (click_count - install_count + 1))
-
-    weights = prior.copy()
-    with cached(_with_positions(cells, terms)) as positioned:
-        for _ in range(passes):
-            gradient, curvature = _gradient_and_curvature(positioned, weights)
-            pull = gradient - precision * (weights - prior)
-            step = pull / (_TERMS_PER_CLICK * curvature + precision)
-            weights += step.clip(-_LONGEST_STEP, _LONGEST_STEP)
-    updated = {"term": terms["term"], "weight": weights, "precision": precision + curvature}
-    return clicks.sparkSession.createDataFrame(pa.table(updated), MODEL_SCHEMA)
+    as_terms = {name: code_term(F.lit(name), F.col(name)) for name in CATEGORIES}
+    totals = clicks.groupBy(*CATEGORIES).agg(*click_totals())
+    with cached(totals.withColumns(as_terms | {INTERCEPT: F.lit(INTERCEPT)})) as cells:
+        codes = row_sum(map(F.approx_count_distinct, CATEGORIES))
+        summary = cells.agg(codes, F.sum("clicks"), F.sum("installs"))
+        code_count, click_count, installs = summary.first()
+        if not click_count:
+            return model
+        terms = _by_term(model)
+        if max(code_count, len(terms)) > MOST_TERMS:
+            raise ModelSizeError(f"the clicks hold more than {MOST_TERMS} different category codes")
+        if INTERCEPT not in terms.index:
+            log_odds = math.log((installs + 1) / (click_count - installs + 1))
+            terms.loc[INTERCEPT] = {"weight": log_odds, "precision": _NO_EVIDENCE["precision"]}
+        terms["prior"] = terms.weight
+        for _ in range(steps):
+            terms = _add_batch_sums(terms, cells)
+            terms["weight"] += _step(terms)
+    updated = [terms.index, terms.weight, terms.precision + terms.curvature]
+    return clicks.sparkSession.createDataFrame(pa.table(updated, model.columns), MODEL_SCHEMA)
