@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.operators.cleaning import split_complete
@@ -55,14 +56,27 @@ def stream_score_clicks(
     return read_appended(spark, f"{output_dir}/live_scores", PREDICTIONS)
 
 
+def _join_by_id(scores: DataFrame, clicks: DataFrame, spread: int) -> DataFrame:
+    if spread == 1:
+        return scores.join(clicks, "click_id")
+    salted = scores.withColumn("salt", F.pmod(F.hash("probability"), spread))
+    copies = clicks.withColumn("salt", F.explode(F.lit(list(range(spread)))))
+    return salted.join(copies, ["click_id", "salt"]).drop("salt")
+
+
 def start_matching(
-    clicks: DataFrame, lines: DataFrame, output_dir: str, every: str | None = None
+    clicks: DataFrame, lines: DataFrame, output_dir: str, every: str | None = None, spread: int = 1
 ) -> StreamingQuery:
-    """Append each distinct pair of a click and a score to ``matched`` once both have arrived."""
+    """Append each distinct pair of a click and a score to ``matched`` once both have arrived.
+
+    Repeats are removed before the join, so an id is hot only if it gets a flood of different
+    scores. Against such a scorer, ``spread`` deals each id's scores to that many tasks, at the
+    price of keeping every click that often. It must stay the same when the query is resumed.
+    """
     known = first_copies(clicks.select("click_id", "ip", "channel", "click_time"), ["click_id"])
     scores = first_copies(parse_prediction_lines(lines).select(PREDICTIONS.names))
-    writer = scores.join(known, "click_id").writeStream.format("parquet")
-    writer = writer.option("path", f"{output_dir}/matched")
+    pairs = _join_by_id(scores, known, spread)
+    writer = pairs.writeStream.format("parquet").option("path", f"{output_dir}/matched")
     return start_query(clicks.sparkSession, writer, output_dir, "matched", every)
 
 
@@ -72,12 +86,13 @@ def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_match_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, spread: int = 1
 ) -> DataFrame:
     """Pair arriving clicks with the scores that an outside scorer sends back, by click id.
 
     Either side may come first, by any number of batches.
     """
     output_dir = output_folder(spark, output_dir, "stream_match_predictions")
-    replay(spark, data_dir, ["test_clicks", "prediction_lines"], output_dir, start_matching)
+    start = partial(start_matching, spread=spread)
+    replay(spark, data_dir, ["test_clicks", "prediction_lines"], output_dir, start)
     return read_matches(spark, output_dir)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.catalog import JOBS
@@ -17,11 +18,20 @@ from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.tables import read_table
 from clicksieve.streaming import counts, journeys, model_refresh, scoring, screening
 from clicksieve.streaming.dedup import start_dedup
-from clicksieve.streaming.feeds import read_feed, replay
+from clicksieve.streaming.feeds import REPLAY_BATCHES, read_feed, replay
 from clicksieve.streaming.queries import run_to_end, start_query
 from tests.checks import area_by_pairs, as_pandas, assert_matches_sql, rows_of, sql_frame
 from tests.failures import stopping_at
-from tests.tables import DAY_SECONDS, Record, at, click, click_line, numbered_lines, write_rows
+from tests.tables import (
+    DAY_SECONDS,
+    Record,
+    at,
+    click,
+    click_line,
+    numbered_lines,
+    write_rows,
+    write_tables,
+)
 
 
 class Inbox:
@@ -151,6 +161,15 @@ def test_either_side_of_a_pair_may_come_first(spark, tmp_path, output_dir):
     assert after([2, 3], later_lines) == [(1, 0.1), (2, 0.2), (3, 0.3), (3, 0.4)]
 
 
+def test_a_flood_of_scores_for_one_id_can_be_spread(spark, tmp_path, output_dir):
+    lines = numbered_lines([f"1,0.{n:010}" for n in range(900)])
+    data_dir = write_tables(tmp_path, test_clicks=[click(click_id=1)], prediction_lines=lines)
+    pairs = scoring.stream_match_predictions(spark, data_dir, output_dir, spread=16)
+    assert_matches_sql(pairs, scoring.stream_match_predictions, data_dir)
+    per_task_and_batch = pairs.groupBy(F.input_file_name()).count()
+    assert max(rows for _, rows in per_task_and_batch.collect()) < 900 / REPLAY_BATCHES / 2
+
+
 def test_broken_lines_of_a_feed_are_set_aside(spark, tmp_path, output_dir):
     inbox = Inbox(spark, tmp_path, "click_lines")
     texts = [click_line(click()), "a made-up broken line", None]
