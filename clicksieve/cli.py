@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from clicksieve.catalog import JOBS, Job
 from clicksieve.errors import ClicksieveError
-from clicksieve.sources.tables import write_table
+from clicksieve.sources import files
 
 
 def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
@@ -25,7 +25,7 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="folder of the input tables")
-    parser.add_argument("--result", help="write the returned rows to this Parquet folder")
+    parser.add_argument("--result", help="write the returned rows to this new Parquet folder")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.name == "output_dir":
             parser.add_argument("--output-dir", help="folder for the job's tables and reports")
@@ -51,13 +51,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clicksieve").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"clicksieve {name}").getOrCreate()
+    if result_path and files.exists(spark, result_path):
+        print(f"{name} was not started: {result_path} already exists", file=sys.stderr)
+        return 1
     try:
         result = JOBS[name](spark, **options)
     except ClicksieveError as error:
         print(f"{name} stopped: {error}", file=sys.stderr)
         return 1
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(truncate=False)
     return 0

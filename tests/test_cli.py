@@ -36,6 +36,13 @@ def test_settings_reach_the_job_and_its_rows_are_written(spark, tmp_path, output
         assert rows_of(spark.read.parquet(f"{output_dir}/{table}").select("ip")) == [(1,)]
 
 
+def test_the_result_never_replaces_an_existing_folder(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, train_clicks=[click()])
+    assert main(["dedup_clicks", data_dir, "--result", data_dir]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert Path(data_dir, "train_clicks.parquet").exists()
+
+
 def test_a_job_that_stops_on_purpose_says_why(spark, empty_dir, capsys):
     assert main(["class_weighted_rows", empty_dir]) == 1
     assert "no labelled click is positive" in capsys.readouterr().err
