@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.cleaning import distinct_clicks
 from clicksieve.operators.joins import hot_keys
+from clicksieve.session import core_count, shuffle_width
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +23,14 @@ def _is_among(addresses: list[int | None]) -> Column:
     return F.coalesce(F.expr(f"ip IN ({listed})"), F.col("ip").isNull() & (None in addresses))
 
 
+def _by_address(ordinary: DataFrame) -> DataFrame:
+    width = shuffle_width(ordinary.sparkSession)
+    if width > core_count(ordinary.sparkSession):
+        return ordinary.repartition("ip")
+    # Left open, this width makes Spark merge the gateways' tasks into one that runs last and alone.
+    return ordinary.repartition(width, "ip")
+
+
 def per_address(
     raw: DataFrame, step: Step, gateway_step: Step | None = None, clean: Step = distinct_clicks
 ) -> DataFrame:
@@ -37,5 +46,5 @@ def per_address(
     if not gateways:
         return step(clean(raw.repartition("ip")))
     is_gateway = _is_among(gateways)
-    ordinary = step(clean(raw.where(~is_gateway).repartition("ip")))
+    ordinary = step(clean(_by_address(raw.where(~is_gateway))))
     return ordinary.unionByName((gateway_step or step)(clean(raw.where(is_gateway))))
