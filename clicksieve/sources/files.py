@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -62,14 +68,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON file, replacing an earlier one. Dates and times become text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, replacing an earlier one, and return its full address."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
+    return qualified(spark, path)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file, replacing an earlier one. Dates and times become text."""
+    write_bytes(spark, path, json.dumps(value, indent=2, default=str).encode())
 
 
 def publish_json(spark: SparkSession, path: str, value: Any) -> bool:

@@ -97,7 +97,7 @@ class StoredTable:
 
 
 class SnapshotTable(StoredTable):
-    """A table for occasional large batches, which replace it whole or partition by partition.
+    """A table for occasional large batches, which add to it or replace it whole or in parts.
 
     Reading is a plain Parquet scan.
     """
@@ -113,6 +113,12 @@ class SnapshotTable(StoredTable):
         previous = self.latest()
         self._commit(previous, batch, {"all": self._write(rows.select(self.schema.names))})
 
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add the rows to those that the table holds."""
+        previous = self.latest()
+        folder = self._write(rows.select(self.schema.names))
+        self._commit(previous, batch, previous.parts | {folder: folder})
+
     def replace_partitions(self, batch: str, rows: DataFrame, partition: Column) -> None:
         """Replace the partitions that the rows fall into; the others keep their files."""
         previous = self.latest()
