@@ -16,6 +16,19 @@ from clicksieve.operators.joins import attach_groups, summarise_groups
 from clicksieve.sources.workspace import cut_lineage
 
 
+def smallest_reached(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The smallest node of each node's component, in a graph small enough for one task.
+
+    Nodes are numbered from 0, and ``ends`` holds the links' two ends in its two rows.
+    """
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _shortcut_within_batches(links: DataFrame) -> DataFrame:
     """Point each node at the smallest one that it reaches within its own Arrow batch.
 
@@ -26,12 +39,7 @@ def _shortcut_within_batches(links: DataFrame) -> DataFrame:
         for batch in batches:
             both_ends = np.concatenate([column.to_numpy() for column in batch.columns])
             nodes, ends = np.unique(both_ends, return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = smallest_reached(len(nodes), ends.reshape(2, -1))
             moved = nodes != nodes[root]
             yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
 

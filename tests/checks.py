@@ -13,16 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clicksieve.catalog import Job, equivalent_sql
-from clicksieve.schemas import CATEGORIES, INPUT_TABLES, NUMERIC_FEATURES
+from clicksieve.schemas import CATEGORIES, NUMERIC_FEATURES
 
 
 def _connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
