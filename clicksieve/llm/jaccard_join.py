@@ -8,6 +8,9 @@
 4. An anchor's texts are verified on their full n-gram sets, in tiles of bounded size. A pair counts
    only in the first band in which it meets. A tile returns link counts and a spanning forest, so
    the rows grow with the texts and never with the pairs.
+5. A crowd of near copies would fill quadratically many tiles. So its texts are first compared with
+   the crowd's centre. Those close enough to it are provably linked to each other: they form a
+   *clique*, whose links are counted by its size and need no tiles.
 """
 
 from dataclasses import dataclass
@@ -16,7 +19,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import (
@@ -39,6 +42,9 @@ from clicksieve.sources.workspace import cut_lineage
 # What a text weighs in a block besides its bytes. This bounds a tile's pairs as well as its size.
 _TEXT_WEIGHT = 2048
 
+# A crowd's centre holds the n-grams that most of this many typical texts have.
+_CENTRE_TEXTS = 5
+
 # How many n-grams a tile compares in one matrix product.
 _GRAMS_AT_ONCE = 4096
 
@@ -134,6 +140,8 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     meets = bands[left, None] == bands[right]
     is_link = meets.any(axis=2) & is_anchored[left[:, None], meets.argmax(axis=2)]
     is_link &= (blocks[left, None] != blocks[right]) | (ids[left, None] < ids[right])
+    clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_link &= (clique[left, None] != clique[right]) | (clique[right] < 0)
     if is_link.any():
         texts = tile["text"].combine_chunks()
         is_link &= jaccard(texts, left, right, similarity.ngram_words) >= similarity.threshold
@@ -146,6 +154,22 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
+def _close_to_centre(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """The texts that are sure to be linked to every other text that passes for this centre.
+
+    If two texts lack m and m' of the centre's c n-grams and add a and a', their similarity is at
+    least (c - m - m') / (c + a + a'). That exceeds t if each has m + t * a below (1 - t) * c / 2.
+    """
+    grams, owners = _ngram_sets(block["text"].combine_chunks(), similarity.ngram_words)
+    votes = block["votes"].to_numpy()
+    in_centre = 2 * np.bincount(grams, votes[owners]) > votes.sum()
+    common = np.bincount(owners, in_centre[grams])
+    lacking, added = in_centre.sum() - common, np.bincount(owners) - common
+    allowance = (1 - similarity.threshold) * in_centre.sum() / 2
+    is_close = lacking + similarity.threshold * added < allowance
+    return block.filter(is_close & ~votes).select(["doc_id", "clique", "copies"])
+
+
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -155,8 +179,8 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return documents.withColumns({"weight": weight, "bands": sketch("text")}).drop("text")
 
 
-def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per text and anchor, with the bands that lead there and the anchor's ``blocks``.
+def _seats(texts: DataFrame) -> DataFrame:
+    """One row per candidate text and anchor, with the bands that lead there.
 
     Buckets are counted before the shuffle and stored, so adaptive execution splits the hot ones.
     """
@@ -166,21 +190,81 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     shared = cut_lineage(buckets.where(F.col("texts") > 1).drop("texts"))
     seats = entries.join(shared, "bucket").groupBy("anchor", "doc_id", "weight")
-    seats = cut_lineage(seats.agg(F.collect_list("band").alias("anchored_bands")))
-    blocks = F.ceil(F.sum("weight") / similarity.block_bytes).cast("int").alias("blocks")
-    return seats.drop("weight").join(cut_lineage(seats.groupBy("anchor").agg(blocks)), "anchor")
+    return seats.agg(F.collect_list("band").alias("anchored_bands"))
+
+
+def _blocks_for(weight: Column, similarity: Similarity) -> Column:
+    return F.ceil(weight / similarity.block_bytes).cast("int")
+
+
+def _dealt_to(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
 
+def _each_below(count: Column) -> Column:
+    return F.explode(F.slice(F.sequence(F.lit(0), count), 1, count))
 
-def _verify(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal each anchor's texts into blocks, and verify every two blocks in a group of their own."""
+
+def _cliques(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``clique`` of every text that lies close to the centre of a crowd of several blocks."""
+
+    def close_to_centre(block: pa.Table) -> pa.Table:
+        return _close_to_centre(block, similarity)
+
+    blocks = _blocks_for(F.sum("weight"), similarity).alias("blocks")
+    crowds = cut_lineage(seats.groupBy("anchor").agg(blocks).where(F.col("blocks") > 1))
+    if crowds.isEmpty():
+        return candidates.select("doc_id", F.col("doc_id").alias("clique"), "copies").limit(0)
+    crowded = seats.join(crowds, "anchor").groupBy("doc_id")
+    crowded = crowded.agg(
+        F.min("anchor").alias("clique"),
+        F.min_by("blocks", "anchor").alias("blocks"),
+        F.sum(F.size("anchored_bands")).alias("crowded_bands"),
+    )
+    members = crowded.join(candidates.drop("bands"), "doc_id")
+    typical_first = Window.partitionBy("clique").orderBy(F.desc("crowded_bands"), "doc_id")
+    ranked = members.withColumn("votes", F.row_number().over(typical_first))
+    voters = ranked.where(F.col("votes") <= _CENTRE_TEXTS).withColumn("votes", F.lit(True))
+    voters = voters.withColumn("block", _each_below(F.col("blocks")))
+    judged = members.withColumns({"votes": F.lit(False), "block": _dealt_to("blocks")})
+    groups = judged.unionByName(voters).groupBy("clique", "block")
+    schema = "doc_id bigint, clique bigint, copies bigint"
+    return cut_lineage(groups.applyInArrow(close_to_centre, schema))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(
+        F.min("doc_id").alias("root"), F.sum("copies").alias("documents")
+    )
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return cliques.join(cut_lineage(totals), "clique").select("doc_id", "root", links)
+
+
+def _tile_links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each anchor's texts into blocks, and verify every two blocks in a group of their own.
+
+    The largest clique of a crowd gets the last blocks, which only meet the ``open`` ones before.
+    """
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.sort_by("doc_id"), similarity)
 
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = candidates.select("*", block.alias("block"), partner.alias("partner")).withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    parts = seats.groupBy("anchor", "clique").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    closed = F.when(F.sum("weight") > similarity.block_bytes, largest)
+    layouts = parts.groupBy("anchor").agg(
+        closed["clique"].alias("closed_clique"),
+        _blocks_for(F.zeroifnull(closed["weight"]), similarity).alias("closed"),
+        _blocks_for(F.sum("weight") - F.zeroifnull(closed["weight"]), similarity).alias("open"),
+    )
+    is_closed, opened = F.col("clique") == F.col("closed_clique"), F.col("open")
+    block = F.when(is_closed, opened + _dealt_to("closed")).otherwise(_dealt_to("open"))
+    partner = _each_below(F.when(is_closed, opened).otherwise(opened + F.col("closed")))
+    seated = seats.join(cut_lineage(layouts), "anchor").join(candidates, "doc_id")
+    tiles = seated.select("*", block.alias("block"), partner.alias("partner")).select(
+        *("anchor", "anchored_bands", "clique", "block", *candidates.columns),
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
     )
     return tiles.groupBy("anchor", "low", "high").applyInArrow(
         verify, "doc_id bigint, root bigint, links bigint"
@@ -201,7 +285,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     """
     ship_library(documents.sparkSession)
     named = documents.where(F.col("doc_id").isNotNull())
-    named = named.select("doc_id", content_address(text_or_empty()).alias("address"), "text")
+    address = content_address(text_or_empty()).alias("address")
+    named = named.select(F.col("doc_id").cast("long"), address, "text")
     key = ["doc_id", "address"]
 
     sketches = cut_lineage(_sketches(named, similarity))
@@ -211,10 +296,12 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     )
     texts = cut_lineage(sketches.where(F.size("bands") > 0).dropDuplicates(key).join(firsts, key))
 
-    candidates = _candidates(texts, similarity)
-    wanted = texts.join(candidates.select("doc_id"), "doc_id", "left_semi")
-    whole = wanted.drop("weight").join(named.dropDuplicates(key), key).drop("address")
-    found = cut_lineage(_verify(candidates.join(whole, "doc_id"), similarity))
+    seats = cut_lineage(_seats(texts))
+    seated = texts.join(seats.select("doc_id"), "doc_id", "left_semi")
+    candidates = cut_lineage(seated.join(named.dropDuplicates(key), key).drop("address", "weight"))
+    cliques = _cliques(seats, candidates, similarity)
+    seats = seats.join(cliques.drop("copies"), "doc_id", "left")
+    found = cut_lineage(_tile_links(seats, candidates, similarity).union(_clique_links(cliques)))
 
     roots = component_roots(found.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     counts = found.groupBy("doc_id").agg(F.sum("links").alias("links"))

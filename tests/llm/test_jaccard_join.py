@@ -71,6 +71,15 @@ def test_a_hot_bucket_in_many_tiles_loses_no_link_and_counts_none_twice(spark):
     assert rows_of(drop_near_duplicates(rows, small_tiles)) == firsts
 
 
+def test_a_vast_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    # Tiles this small would hold 50 million copies of these texts, were it not for their clique.
+    writer, size = Writer(), 30_000
+    original = writer.sentence(120)
+    rows = documents(spark, enumerate(writer.edited(original, 1) for _ in range(size)))
+    classes = jaccard_join(rows, Similarity(block_bytes=50_000)).groupBy("class_id", "n_links")
+    assert rows_of(classes.count()) == [(0, size - 1, size)]
+
+
 def test_the_threshold_itself_links_and_odd_texts_are_defined(spark):
     writer = Writer()
     at, below, long = writer.words(14), writer.words(13), writer.sentence(80_000)
