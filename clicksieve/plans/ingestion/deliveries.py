@@ -30,6 +30,7 @@ def load_click_lines(
     output_dir = output_folder(spark, output_dir, "load_click_lines")
     lines = read_table(spark, data_dir, "click_lines")
     clicks = parse_click_lines(lines).withColumn("click_date", _click_date())
+    clicks = clicks.hint("rebalance", "click_date")
     malformed = malformed_lines(lines, CLICK_LINE)
     loaded, rejected = run_together(
         spark,

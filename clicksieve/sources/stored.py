@@ -29,11 +29,16 @@ class Commit:
     parts: dict[str, str] = field(default_factory=dict)
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that depends on the rows' values, but not on their order."""
+    # The hash skips nulls, so each column's null flag goes in beside its value.
+    values = [*columns, *(F.col(column).isNull() for column in columns)]
+    return F.sum(F.xxhash64(*values).cast("decimal(20)"))
+
+
 def content_digest(rows: DataFrame) -> str:
     """A name for a batch that depends on its rows, but not on their order or location."""
-    # The hash skips nulls, so each column's null flag goes in beside its value.
-    values = [*rows.columns, *(F.col(column).isNull() for column in rows.columns)]
-    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20)"))).first()
+    count, total = rows.agg(F.count("*"), checksum(rows.columns)).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
@@ -122,7 +127,8 @@ class SnapshotTable(StoredTable):
     def replace_partitions(self, batch: str, rows: DataFrame, partition: Column) -> None:
         """Replace the partitions that the rows fall into; the others keep their files."""
         previous = self.latest()
-        folder = self._write(rows.select(*self.schema.names, partition.alias("part")), "part")
+        parted = rows.select(*self.schema.names, partition.alias("part"))
+        folder = self._write(parted.hint("rebalance", "part"), "part")
         names = files.list_names(self.spark, self._data_path(folder))
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         self._commit(previous, batch, previous.parts | written)
@@ -131,8 +137,10 @@ class SnapshotTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table for frequent small batches, which write only the rows that they change.
 
-    Reading keeps the newest row of each key. After ``compact_after`` batches the changes are folded
-    into one folder, so the cost of a read does not grow with the table's age.
+    Reading keeps the newest row of each key. Once there are ``compact_after`` folders, the newer
+    ones are folded together, so the cost of a read does not grow with the table's age. A folder is
+    only rewritten when those after it have grown as large. Files are sorted by ``sort_by``, so that
+    filters on those columns skip most of them.
     """
 
     def __init__(
@@ -142,17 +150,19 @@ class KeyedTable(StoredTable):
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        sort_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.sort_by = list(sort_by)
 
     def read(self, choose_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. A filter on the key columns is applied before anything is shuffled."""
         changes = self._changes(self.latest())
         if choose_keys:
             changes = choose_keys(changes)
-        return self._newest(changes).select(self.schema.names)
+        return self._newest(changes).where(~F.col("_removed")).select(self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, is_removal: Column | bool = False) -> None:
         """Insert or replace rows, or drop their keys where ``is_removal``. No key may repeat."""
@@ -161,9 +171,23 @@ class KeyedTable(StoredTable):
         changes = changes.withColumn("_commit", F.lit(previous.number + 1))
         kept = previous.parts
         if len(kept) >= self.compact_after:
-            changes, kept = self._newest(self._changes(previous).unionByName(changes)), {}
+            kept = self._outweighing_parts(previous)
+            folded = Commit(parts={n: f for n, f in previous.parts.items() if n not in kept})
+            changes = self._newest(self._changes(folded).unionByName(changes))
+            # A removal must stay on record for as long as an older folder may hold its key.
+            changes = changes if kept else changes.where(~F.col("_removed"))
+        if self.sort_by:
+            changes = changes.sortWithinPartitions(self.sort_by)
         self._commit(previous, batch, kept | {str(previous.number + 1): self._write(changes)})
 
+    def _outweighing_parts(self, commit: Commit) -> dict[str, str]:
+        """The oldest parts that are each larger than all later ones together; never the last."""
+        sizes = [files.size(self.spark, self._data_path(part)) for part in commit.parts.values()]
+        count = 0
+        while count < len(sizes) - 1 and sizes[count] > sum(sizes[count + 1 :]):
+            count += 1
+        return dict(list(commit.parts.items())[:count])
+
     def _changes(self, commit: Commit) -> DataFrame:
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_commit", "integer")
         return self._scan(commit.parts.values(), schema)
@@ -171,4 +195,4 @@ class KeyedTable(StoredTable):
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [column for column in changes.columns if column not in self.keys]
         newest = [F.max_by(column, "_commit").alias(column) for column in values]
-        return changes.groupBy(*self.keys).agg(*newest).where(~F.col("_removed"))
+        return changes.groupBy(*self.keys).agg(*newest)

@@ -60,6 +60,23 @@ def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, output_d
         assert len(table.latest().parts) <= 2
 
 
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, output_dir):
+    table = KeyedTable(spark, output_dir, PAIRS, ["key"], compact_after=2)
+    table.upsert("large", frame(spark, [(key, key) for key in range(9000)], PAIRS))
+    large = table.latest().parts["1"]
+    for key in range(3):
+        table.upsert(str(key), frame(spark, [(key, -1)], PAIRS), is_removal=key == 0)
+    assert list(table.latest().parts.values())[:-1] == [large]
+    assert rows_of(table.read().where("key < 4")) == [(1, -1), (2, -1), (3, 3)]
+
+
+def test_appended_batches_add_up(spark, output_dir):
+    table = SnapshotTable(spark, output_dir, PAIRS)
+    for batch in range(2):
+        table.append(str(batch), frame(spark, [(1, batch)], PAIRS))
+    assert rows_of(table.read()) == [(1, 0), (1, 1)]
+
+
 def test_a_batch_is_known_by_its_rows_alone(spark):
     def digest(*rows: tuple) -> str:
         return content_digest(frame(spark, rows, PAIRS))
