@@ -25,6 +25,14 @@ class ModelSizeError(ClicksieveError, ValueError):
     """The data asks for more coefficients than a model can hold in memory."""
 
 
+class ConvergenceError(ClicksieveError):
+    """A fit that has a best solution did not reach it."""
+
+
+class ChangedInputError(ClicksieveError):
+    """A file that a stream has already taken in is no longer what it was."""
+
+
 class ModelMismatchError(ClicksieveError):
     """A model that was saved and loaded again does not score as the fitted one does."""
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.errors import ConvergenceError
 from clicksieve.functions.constants import constant
 from clicksieve.functions.probability import log_loss, logit
 from clicksieve.functions.rows import row_sum
@@ -19,6 +20,9 @@ BANDS = 10
 LOWEST_SCORE = 0.000001
 HIGHEST_SCORE = 0.999999
 
+# By this share, rounding alone may put the best line's loss above that of unchanged scores.
+_ROUNDING = 1e-9
+
 
 def confusion_counts(
     scores: DataFrame, keys: Sequence[str], cutoff_percents: Sequence[int] = CUTOFF_PERCENTS
@@ -67,7 +71,7 @@ def fit_corrections(scores: DataFrame, key: str) -> DataFrame:
     """Per group: the line in the scores' log-odds that best predicts the label (Platt scaling).
 
     The line and the loss that it leaves are null if the classes do not overlap, for then no best
-    line exists.
+    line exists. Where they do and it is not reached, a ``ConvergenceError`` is raised.
     """
     held = F.least(F.greatest("score", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
     stated, positives, negatives = F.col("stated"), F.col("positives"), F.col("negatives")
@@ -85,12 +89,15 @@ def fit_corrections(scores: DataFrame, key: str) -> DataFrame:
                 (some_above & some_below).alias("overlap"),
             )
         )
-        overlapping = [group[key] for group in groups.where("overlap").take(MOST_GROUPS + 1)]
-        optima = maximise_likelihood(counts.where(F.col(key).isin(overlapping)), key, ["stated"])
+        loss_before = F.col("loss") / F.col("clicks")
+        losses = dict(groups.where("overlap").select(key, loss_before).take(MOST_GROUPS + 1))
+        optima = maximise_likelihood(counts.where(F.col(key).isin(list(losses))), key, ["stated"])
+    for name, best in optima.items():
+        if not best.is_reached or best.mean_loss > losses[name] * (1 + _ROUNDING):
+            raise ConvergenceError(f"the correction of {name} did not reach its optimum")
 
     lines = {name: [*best.slopes, best.intercept, best.mean_loss] for name, best in optima.items()}
     line = constant(lines, "map<string, array<double>>")[F.col(key)]
-    loss_before = F.col("loss") / F.col("clicks")
     return groups.select(
         key,
         "clicks",

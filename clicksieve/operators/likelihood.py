@@ -31,11 +31,15 @@ _LOSS_NOISE = 1e-10
 
 @dataclass(frozen=True)
 class Optimum:
-    """The best coefficients on the features' own scales, and the mean loss that they leave."""
+    """The best coefficients on the features' own scales, and the mean loss that they leave.
+
+    Where ``is_reached`` is false, they are only the best that were found.
+    """
 
     intercept: float
     slopes: list[float]
     mean_loss: float
+    is_reached: bool
 
 
 class _Search:
@@ -73,7 +77,8 @@ class _Search:
         point = self.best + self.step if self.converged else self.best
         slopes = point[1:] * self.scales
         intercept = float(point[0] - slopes @ self.centres)
-        return Optimum(intercept, slopes.tolist(), self.best_loss / self.total_weight)
+        mean_loss = self.best_loss / self.total_weight
+        return Optimum(intercept, slopes.tolist(), mean_loss, self.converged)
 
 
 def _start_searches(rows: DataFrame, group: str, features: Sequence[str]) -> dict[str, _Search]:
