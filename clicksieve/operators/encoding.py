@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.codes import code_key, each_code_key, pack_code, unpack_code
+from clicksieve.functions.vectors import one_hot_slot
 from clicksieve.operators.joins import attach_lookup
 from clicksieve.schemas import CATEGORIES, NUMERIC_FEATURES, VECTOR_FEATURES
 from clicksieve.sources.tables import write_table
@@ -33,10 +34,14 @@ def rank_codes(clicks: DataFrame) -> DataFrame:
     This is the order of MLlib's ``StringIndexer``, but as a table. ``all_zero`` marks each
     category's last code, which gets no one-hot position. The ranking sees one row per code.
     """
+    return _numbered(count_codes(clicks))
+
+
+def _numbered(codes: DataFrame, *first_by: Column) -> DataFrame:
     by_frequency = Window.partitionBy("column_name").orderBy(
-        F.desc("clicks"), F.col("code").cast("string")
+        *first_by, F.desc("clicks"), F.col("code").cast("string")
     )
-    return count_codes(clicks).withColumns(
+    return codes.withColumns(
         {
             "label_index": F.row_number().over(by_frequency) - 1,
             "all_zero": F.lead("code").over(by_frequency).isNull(),
@@ -90,6 +95,12 @@ class CodeIndex:
         counts = [F.count_if(F.col("column_name") == name).alias(name) for name in CATEGORIES]
         return cls(table, table.agg(*counts).first().asDict())
 
+    def extend(self, clicks: DataFrame, path: str) -> "CodeIndex":
+        """Store these dictionaries with the clicks' new codes numbered after all known ones."""
+        new = count_codes(clicks).join(self.table, ["column_name", "code"], "left_anti")
+        codes = self.table.unionByName(new, allowMissingColumns=True)
+        return self._of(write_table(_numbered(codes, F.asc_nulls_last("label_index")), path))
+
     @property
     def size(self) -> int:
         """The number of codes in all four dictionaries."""
@@ -105,6 +116,18 @@ class CodeIndex:
         indexes = self.table.withColumnRenamed("label_index", "index")
         return attach_code_values(clicks, indexes, "index", self.size)
 
+    def add_codes(self, rows: DataFrame) -> DataFrame:
+        """Add each category's raw code to rows that have only its one-hot vector."""
+        by_index = self.table.select(
+            "column_name", F.col("label_index").alias("code"), F.col("code").alias("raw")
+        )
+        indexes = {
+            category: F.coalesce(one_hot_slot(F.col(f"{category}_vector")), F.lit(width))
+            for category, width in self.widths.items()
+        }
+        decoded = attach_code_values(rows.withColumns(indexes), by_index, "raw", self.size)
+        return decoded.drop(*CATEGORIES).withColumnsRenamed({f"{c}_raw": c for c in CATEGORIES})
+
     def add_vectors(self, clicks: DataFrame) -> DataFrame:
         """Add the one-hot ``<category>_vector``; null where ``add_indexes`` gives null.
 

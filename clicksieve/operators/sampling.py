@@ -2,38 +2,33 @@
 
 ``randomSplit`` and ``sample`` draw by partition and position, so their result changes with the
 number of files and cores. Here a row's fate is a hash of the row itself, and needs no shuffle.
+Only the sample of raw rows also hashes where a row is stored, and so changes if its files do.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.rows import stable_draw
+from clicksieve.schemas import IP_AND_CATEGORIES, TIME_FEATURES
 
 # The seed of every random choice, the share of rows to train on, and the share for trial runs.
 SEED = 1234
 TRAIN_SHARE = 0.66
 SAMPLE_SHARE = 0.10
 
+# What a click has of its own. Counts, vectors and day numbers change when other clicks are added.
+OWN_VALUES = (*IP_AND_CATEGORIES, *(name for name in TIME_FEATURES if name != "time_index"))
 
-def add_split(
-    rows: DataFrame,
-    train_share: float = TRAIN_SHARE,
-    seed: int = SEED,
-    ignoring: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``split``: ``train`` with the given chance, else ``validation``.
 
-    Rows that differ only in the ``ignoring`` columns go to the same side.
-    """
-    in_train = stable_draw([c for c in rows.columns if c not in ignoring], seed) < train_share
-    return rows.withColumn("split", F.when(in_train, "train").otherwise("validation"))
+def add_split(clicks: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split``, by ``OWN_VALUES``: ``train`` with the given chance, else ``validation``."""
+    in_train = stable_draw(OWN_VALUES, seed) < train_share
+    return clicks.withColumn("split", F.when(in_train, "train").otherwise("validation"))
 
 
-def add_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold``: a number from 0 to ``folds - 1``, each equally likely."""
-    return rows.withColumn("fold", F.floor(stable_draw(rows.columns, seed) * folds).cast("int"))
+def add_fold(clicks: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, by ``OWN_VALUES``: a number from 0 to ``folds - 1``, each equally likely."""
+    return clicks.withColumn("fold", F.floor(stable_draw(OWN_VALUES, seed) * folds).cast("int"))
 
 
 def sample_stored_rows(

@@ -1,6 +1,6 @@
 """Class weights, which make the rare installs count as much in total as all other clicks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,18 @@ class ClassBalance:
         """Count the rows by their ``label``."""
         return cls(*labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 
+    @classmethod
+    def by(cls, labelled: DataFrame, column: str) -> dict[object, "ClassBalance"]:
+        """Count the rows for each of the few values of a column, such as folds or days."""
+        groups = labelled.groupBy(column).agg(F.count("*"), F.count_if(F.col("label") == 1))
+        return {value: cls(*counts) for value, *counts in groups.collect()}
+
+    @classmethod
+    def total(cls, parts: Iterable["ClassBalance"]) -> "ClassBalance":
+        """The balance of several parts together."""
+        parts = list(parts)
+        return cls(sum(part.rows for part in parts), sum(part.positives for part in parts))
+
     @property
     def has_both_classes(self) -> bool:
         """Whether there is something to tell apart."""

@@ -22,6 +22,7 @@ from clicksieve.schemas import (
     PROCESSED_TRAIN,
 )
 from clicksieve.session import Result, run_together
+from clicksieve.sources import files
 from clicksieve.sources.reports import quarantine, quarantine_path, read_report, write_report
 from clicksieve.sources.stages import Stage, run_stages
 from clicksieve.sources.tables import check_schema, click_table, read_table, table_path, write_table
@@ -55,6 +56,11 @@ class FeatureTables:
         """The folder of the dictionaries behind the one-hot vectors."""
         return f"{self.folder}/code_index{self.suffix}"
 
+    def exist(self) -> bool:
+        """Whether both tables and their dictionaries were written to the end."""
+        folders = (*map(self.path, SOURCES), self.code_index_path)
+        return all(files.is_complete(self.spark, folder) for folder in folders)
+
     def read(self, source: str) -> DataFrame:
         """The processed ``train`` or ``test`` table, after a check of its schema."""
         table = self.spark.read.parquet(self.path(source))
@@ -141,15 +147,31 @@ def feature_stage(data_dir: str, tables: FeatureTables, **options: Any) -> Stage
         partial(build_feature_tables, data_dir, tables, **options),
         inputs=[table_path(data_dir, click_table(source, tables.suffix)) for source in SOURCES],
         outputs=[*map(tables.path, SOURCES), tables.code_index_path, *rejected],
+        options={name: value for name, value in options.items() if value and name != "strict"},
     )
 
 
 def ensure_feature_tables(
     spark: SparkSession, data_dir: str, output_dir: str, *, suffix: str = "", **options: Any
 ) -> FeatureTables:
-    """The processed tables in ``output_dir``, built first unless they are finished and current."""
+    """The processed tables in ``output_dir``, built first unless they are finished and current.
+
+    Once the raw tables have been moved away, the processed ones are taken as they are.
+    """
+    tables = FeatureTables(spark, output_dir, suffix)
+    stage = feature_stage(data_dir, tables, **options)
+    if not tables.exist() or all(files.exists(spark, path) for path in stage.inputs):
+        run_stages(spark, output_dir, [stage])
+    return tables
+
+
+def stored_feature_tables(
+    spark: SparkSession, data_dir: str, output_dir: str, suffix: str = ""
+) -> FeatureTables:
+    """The processed tables in ``output_dir``; the raw ones are only read if there are none."""
     tables = FeatureTables(spark, output_dir, suffix)
-    run_stages(spark, output_dir, [feature_stage(data_dir, tables, **options)])
+    if not tables.exist():
+        feature_stage(data_dir, tables).run(spark, output_dir)
     return tables
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.cleaning import distinct_clicks, split_complete
-from clicksieve.operators.features import clicks_with_features
+from clicksieve.operators.features import add_time_features, clicks_with_features
 from clicksieve.operators.sampling import SEED, TRAIN_SHARE, add_split, sample_stored_rows
 from clicksieve.operators.weighting import (
     add_class_weights,
@@ -28,9 +28,10 @@ def class_weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validation_split(
     spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Each train click marked for training or validation, the same way on every run."""
+    """Each train click marked for training or validation, as every model job marks it."""
     clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
-    return add_split(clicks, train_share, seed)
+    timed = add_time_features(clicks, origin=None)
+    return add_split(timed, train_share, seed).select(*clicks.columns, "split")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -14,16 +14,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """An action, with the paths that it reads and writes.
+    """An action, with the paths that it reads and writes and the options that shape its result.
 
-    The state of those paths is recorded when the action ends. A half-written output, a torn record
-    and a newer input all make the record and the storage disagree.
+    The state of those paths is recorded when the action ends. A half-written output, a torn record,
+    other options and a newer input all make the record and the storage disagree.
     """
 
     name: str
     action: Callable[[], object]
     inputs: Sequence[str]
     outputs: Sequence[str]
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def run(self, spark: SparkSession, output_dir: str) -> None:
         """Run the action and record that it finished."""
@@ -44,7 +45,8 @@ class Stage:
         return f"{output_dir}/stages/{self.name}.json"
 
     def _state(self, spark: SparkSession) -> dict[str, str | None]:
-        return {path: files.fingerprint(spark, path) for path in (*self.inputs, *self.outputs)}
+        paths = {path: files.fingerprint(spark, path) for path in (*self.inputs, *self.outputs)}
+        return paths | {"options": json.dumps(self.options, sort_keys=True)}
 
 
 def run_stages(spark: SparkSession, output_dir: str, stages: Iterable[Stage]) -> list[str]:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from clicksieve.operators import classifiers
 from tests.tables import write_awkward_tables, write_learnable_tables, write_tables
 
 pytest.register_assert_rewrite("tests.checks")
@@ -32,14 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +64,19 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def fitted_rows(monkeypatch) -> list[int]:
+    """The number of rows that each fit by MLlib was given during the test."""
+    counts, fit = [], classifiers._fit
+
+    def counting(estimator, rows):
+        counts.append(rows.count())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(classifiers, "_fit", counting)
+    return counts
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
