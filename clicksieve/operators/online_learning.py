@@ -6,90 +6,104 @@ batches are never read again (Chapelle et al., "Simple and Scalable Response Pre
 Advertising", 2014). Evidence is kept per weight and not per pair, so codes that mostly come
 together follow recent batches more closely than a fit to all batches would.
 
-A batch is first summed up per combination of codes. Each step is one aggregate over those sums, of
-which only two numbers per term leave the executors.
+A batch is first summed up per combination of codes. Each step joins the weights to those sums and
+aggregates them again, so only three numbers per term leave the executors. Steps follow L-BFGS until
+no weight is further than ``TOLERANCE`` of its standard error from where it would settle.
 """
 
 import math
+from collections import deque
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.errors import ModelSizeError
-from clicksieve.functions.constants import constant
-from clicksieve.functions.probability import sigmoid
+from clicksieve.functions.probability import log_loss, sigmoid
 from clicksieve.functions.rows import row_sum
+from clicksieve.operators.joins import attach_lookup
 from clicksieve.operators.linear_model import INTERCEPT, code_term
 from clicksieve.operators.totals import click_totals
 from clicksieve.schemas import CATEGORIES
 from clicksieve.session import cached
 
 MODEL_SCHEMA = "term string, weight double, precision double"
-MOST_TERMS = 20_000
-STEPS_PER_BATCH = 4
+TOLERANCE = 0.1
 
-_NO_EVIDENCE = {"weight": 0.0, "prior": 0.0, "precision": 1.0, "gradient": 0.0, "curvature": 0.0}
-_LONGEST_STEP = 1.0
+# The precision of a weight with no evidence behind it.
+PRIOR_PRECISION = 1.0
 
-# A click's four codes move at once. At under half a Newton step each, they cannot swing up.
-_CODE_STEP_SHARE = 0.4
+_REMEMBERED_STEPS = 20
 
 
 def _by_term(terms: DataFrame) -> pd.DataFrame:
     return terms.toArrow().to_pandas().set_index("term")
 
 
-def _add_batch_sums(terms: pd.DataFrame, cells: DataFrame) -> pd.DataFrame:
-    """Add the batch's ``gradient`` and ``curvature`` at the present weights, and its new terms."""
-    # A constant map is searched from its start, so the most common terms go first.
-    weights = terms.sort_values("precision", ascending=False).weight.to_dict()
-    weight_of = constant(weights, "map<string, double>")
-    names = [INTERCEPT, *CATEGORIES]
-    chance = sigmoid(row_sum(F.zeroifnull(weight_of[F.col(name)]) for name in names))
-    expected = F.col("clicks") * F.col("chance")
-    sums = (
-        cells.withColumn("chance", chance)
-        .withColumn("term", F.explode(F.array(names)))
-        .groupBy("term")
-        .agg(
-            F.sum(F.col("installs") - expected).alias("gradient"),
-            F.sum(expected * (1 - F.col("chance"))).alias("curvature"),
-        )
+def _evaluate(cells: DataFrame, prior: pd.DataFrame, weights: np.ndarray) -> tuple:
+    """The penalised loss at these weights, with its gradient and curvature for each term."""
+    lookup = cells.sparkSession.createDataFrame(pa.table({"term": prior.index, "weight": weights}))
+    for name in CATEGORIES:
+        own = lookup.toDF(name, f"{name}_weight")
+        cells = attach_lookup(cells, own, [name], lookup_rows=len(prior))
+    intercept = float(weights[prior.index.get_loc(INTERCEPT)])
+    log_odds = row_sum(F.col(f"{name}_weight") for name in CATEGORIES) + intercept
+    clicks, installs, chance = F.col("clicks"), F.col("installs"), sigmoid(log_odds)
+    figures = cells.select(
+        F.explode(F.array(F.lit(INTERCEPT), *CATEGORIES)).alias("term"),
+        log_loss(log_odds, installs, clicks - installs).alias("loss"),
+        (clicks * chance - installs).alias("gradient"),
+        (clicks * chance * (1 - chance)).alias("curvature"),
+    )
+    sums = _by_term(figures.groupBy("term").sum().toDF(*figures.columns)).reindex(prior.index)
+    moved = weights - prior.weight
+    return (
+        sums.loss[INTERCEPT] + (prior.precision * moved**2).sum() / 2,
+        (sums.gradient + prior.precision * moved).to_numpy(),
+        (sums.curvature + prior.precision).to_numpy(),
     )
-    kept = terms[["weight", "prior", "precision"]]
-    return kept.join(_by_term(sums), how="outer").fillna(_NO_EVIDENCE)
-
-
-def _step(terms: pd.DataFrame) -> pd.Series:
-    """The intercept takes up what all clicks share, and each code a part of what is left to it."""
-    pull = terms.gradient - terms.precision * (terms.weight - terms.prior)
-    stiffness = terms.curvature + terms.precision
-    shared = pull[INTERCEPT] / stiffness[INTERCEPT]
-    step = _CODE_STEP_SHARE * (pull - shared * terms.curvature) / stiffness
-    return step.mask(terms.index == INTERCEPT, shared).clip(-_LONGEST_STEP, _LONGEST_STEP)
 
 
-def update_model(model: DataFrame, clicks: DataFrame, steps: int = STEPS_PER_BATCH) -> DataFrame:
-    """The model after learning from labelled clicks without null codes. It may start out empty."""
+def _direction(gradient: np.ndarray, curvature: np.ndarray, history: list) -> np.ndarray:
+    """The quasi-Newton step, from past steps and the changes of the gradient that they made."""
+    if not history:
+        return -gradient / curvature / len(CATEGORIES)
+    step, change = history[-1]
+    share = step @ gradient / (step @ change)
+    rest = _direction(gradient - share * change, curvature, history[:-1])
+    return rest - step * (share + change @ rest / (step @ change))
+
+
+def _settle(cells: DataFrame, prior: pd.DataFrame) -> pa.Table:
+    weights, history = prior.weight.to_numpy(), deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient, curvature = _evaluate(cells, prior, weights)
+    step = _direction(gradient, curvature, [])
+    while (gradient**2 / curvature).max() > TOLERANCE**2 and any(weights + step != weights):
+        trial = _evaluate(cells, prior, weights + step)
+        if trial[0] >= loss:
+            step = step / 2
+            continue
+        history.append((step, trial[1] - gradient))
+        weights, (loss, gradient, curvature) = weights + step, trial
+        step = _direction(gradient, curvature, list(history))
+    return pa.table([prior.index, weights, curvature], ["term", "weight", "precision"])
+
+
+def update_model(model: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The model after learning from labelled clicks without null codes. It may start out empty.
+
+    Only the terms that the clicks have are read from the model; the others pass through.
+    """
     as_terms = {name: code_term(F.lit(name), F.col(name)) for name in CATEGORIES}
-    totals = clicks.groupBy(*CATEGORIES).agg(*click_totals())
-    with cached(totals.withColumns(as_terms | {INTERCEPT: F.lit(INTERCEPT)})) as cells:
-        codes = row_sum(map(F.approx_count_distinct, CATEGORIES))
-        summary = cells.agg(codes, F.sum("clicks"), F.sum("installs"))
-        code_count, click_count, installs = summary.first()
+    with cached(clicks.groupBy(*CATEGORIES).agg(*click_totals()).withColumns(as_terms)) as cells:
+        click_count, installs = cells.agg(F.sum("clicks"), F.sum("installs")).first()
         if not click_count:
             return model
-        terms = _by_term(model)
-        if max(code_count, len(terms)) > MOST_TERMS:
-            raise ModelSizeError(f"the clicks hold more than {MOST_TERMS} different category codes")
-        if INTERCEPT not in terms.index:
-            log_odds = math.log((installs + 1) / (click_count - installs + 1))
-            terms.loc[INTERCEPT] = {"weight": log_odds, "precision": _NO_EVIDENCE["precision"]}
-        terms["prior"] = terms.weight
-        for _ in range(steps):
-            terms = _add_batch_sums(terms, cells)
-            terms["weight"] += _step(terms)
-    updated = [terms.index, terms.weight, terms.precision + terms.curvature]
-    return clicks.sparkSession.createDataFrame(pa.table(updated, model.columns), MODEL_SCHEMA)
+        terms = cells.select(F.explode(F.array(F.lit(INTERCEPT), *CATEGORIES)).alias("term"))
+        prior = _by_term(terms.distinct().join(model, "term", "left")).sort_index()
+        if math.isnan(prior.weight[INTERCEPT]):
+            prior.loc[INTERCEPT, "weight"] = math.log((installs + 1) / (click_count - installs + 1))
+        settled = _settle(cells, prior.fillna({"weight": 0.0, "precision": PRIOR_PRECISION}))
+    updated = clicks.sparkSession.createDataFrame(settled, MODEL_SCHEMA)
+    return updated.unionByName(model.join(updated, "term", "left_anti"))

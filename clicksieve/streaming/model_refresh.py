@@ -1,6 +1,9 @@
 """A logistic model that keeps learning from the labelled feed.
 
 Each batch is scored before the model learns from it, so every score is an honest forecast.
+
+The model has no class weights, so its scores are true chances. It reads the four codes only: the
+batch model's counts and day numbers are taken over a finished log, which a feed never is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.functions.probability import log_loss
 from clicksieve.operators.cleaning import drop_install_time, split_complete
-from clicksieve.operators.linear_model import LinearModel
-from clicksieve.operators.online_learning import MODEL_SCHEMA, update_model
+from clicksieve.operators.linear_model import LinearModel, model_terms
+from clicksieve.operators.online_learning import MODEL_SCHEMA, PRIOR_PRECISION, update_model
 from clicksieve.operators.ranking import roc_area
 from clicksieve.operators.weighting import with_label
-from clicksieve.schemas import CATEGORIES
+from clicksieve.plans.models.saved import SavedModel
+from clicksieve.schemas import CATEGORIES, NUMERIC_FEATURES
 from clicksieve.session import cached
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stored import SnapshotTable
@@ -65,14 +69,22 @@ def forecast_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _starting_terms(saved: SavedModel) -> DataFrame:
+    terms = model_terms(saved.classifier, saved.codes).where(~F.col("term").isin(*NUMERIC_FEATURES))
+    return terms.withColumn("precision", F.lit(PRIOR_PRECISION))
+
+
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str = ""
 ) -> DataFrame:
     """Score each arriving batch of labelled clicks, then update and save the logistic model.
 
-    Returns how good the forecasts of each batch were. The first batch meets a model that knows
-    nothing yet and says 0.5 to every click.
+    Returns how good the forecasts of each batch were. A new stream starts from the saved logistic
+    model in ``model_dir``, or else from one that says 0.5 to every click.
     """
     output_dir = output_folder(spark, output_dir, "stream_model_refresh")
+    live = live_model_table(spark, output_dir)
+    if model_dir and not live.latest().number:
+        live.replace("starting model", _starting_terms(SavedModel.load(spark, model_dir)))
     replay(spark, data_dir, ["train_clicks"], output_dir, start_model_refresh)
     return forecast_quality(spark, output_dir)

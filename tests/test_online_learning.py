@@ -2,17 +2,16 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.errors import ModelSizeError
-from clicksieve.operators import online_learning
 from clicksieve.operators.linear_model import LinearModel
 from clicksieve.operators.online_learning import MODEL_SCHEMA, update_model
 from clicksieve.schemas import CATEGORIES
 from tests.checks import as_pandas, rows_of
 from tests.tables import frame
 
+CLICKS = "app int, device int, os int, channel int, is_attributed int"
+
 
 def batch(spark: SparkSession, installs_per_thousand: dict[int, int]) -> DataFrame:
     """All four categories carry the same code, the hardest case for moving weights at once."""
@@ -21,7 +20,7 @@ def batch(spark: SparkSession, installs_per_thousand: dict[int, int]) -> DataFra
         for code, installs in installs_per_thousand.items()
         for n in range(1000)
     ]
-    return frame(spark, rows, "app int, device int, os int, channel int, is_attributed int")
+    return frame(spark, rows, CLICKS)
 
 
 def optimal_chances(model: pd.DataFrame, clicks: pd.DataFrame) -> np.ndarray:
@@ -53,7 +52,10 @@ def test_an_empty_batch_changes_nothing(spark):
     assert rows_of(update_model(model, batch(spark, {}))) == rows_of(model)
 
 
-def test_too_many_codes_stop_the_update(spark, monkeypatch):
-    monkeypatch.setattr(online_learning, "MOST_TERMS", 5)
-    with pytest.raises(ModelSizeError):
-        update_model(frame(spark, [], MODEL_SCHEMA), batch(spark, {1: 1, 2: 1}))
+def test_a_flood_of_new_codes_is_learned_and_leaves_absent_terms_alone(spark):
+    model = frame(spark, [("os=7", 0.5, 9.0)], MODEL_SCHEMA)
+    junk = [(app, 1, 1, 1, int(app % 50 == 0)) for app in range(25_000)]
+    updated = update_model(model, frame(spark, junk, CLICKS))
+    terms = {term: values for term, *values in rows_of(updated)}
+    assert len(terms) == 25_005 and terms["os=7"] == [0.5, 9.0]
+    assert terms["app=50"][0] > 0 > terms["app=51"][0]
