@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.operators.features import COUNT_KEY, add_time_features
@@ -14,35 +14,44 @@ from clicksieve.sources.tables import write_table
 class _StoredCounts:
     """A written table of keys and one count, measured once so that it can serve many batches."""
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str], path: str):
-        self.table = write_table(counts, path)
+    def __init__(self, table: DataFrame, keys: Sequence[str], count: str):
+        self._table = table.select(*keys, count)
         self._keys = keys
-        self._rows = self.table.count()
+        self._rows = table.count()
 
-    def attach(self, rows: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-        """Look the count up for rows that derive from the batch."""
-        lookup, lookup_rows = self.table, self._rows
+    def attach(self, rows: DataFrame, batch: DataFrame, batch_rows: int, near: Column) -> DataFrame:
+        """Look the count up for rows that derive from the batch, whose keys all are ``near``."""
+        lookup, lookup_rows = self._table.where(near), self._rows
         if batch_rows < lookup_rows:
             lookup = keep_matching(lookup, batch.select(*self._keys), batch_rows)
         return attach_lookup(rows, lookup, self._keys, lookup_rows=min(lookup_rows, batch_rows))
 
 
 class ClickHistory:
-    """A raw labelled log, counted once and stored under ``folder``."""
+    """The counts of a raw labelled log, as ``store`` has left them under ``folder``."""
 
-    def __init__(self, raw: DataFrame, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        groups, addresses = (spark.read.parquet(f"{folder}/{t}") for t in ("groups", "addresses"))
+        self._groups = _StoredCounts(groups, COUNT_KEY, "in_group")
+        self._addresses = _StoredCounts(addresses, ["ip"], "from_ip")
+        self._first_date = spark.read.parquet(f"{folder}/first_date").first()[0]
+
+    @staticmethod
+    def store(raw: DataFrame, folder: str) -> None:
+        """Count the log. The tables are sorted by ``ip``, so a batch skips addresses far off."""
         groups = address_totals(raw, by=["device", "app"])
         groups = groups.select(*COUNT_KEY, F.col("clicks").alias("in_group"))
-        self._groups = _StoredCounts(groups, COUNT_KEY, f"{folder}/groups")
-        addresses = self._groups.table.groupBy("ip").agg(F.sum("in_group").alias("from_ip"))
-        self._addresses = _StoredCounts(addresses, ["ip"], f"{folder}/addresses")
-        self._first_date = raw.agg(F.min("click_time").cast("date")).first()[0]
+        groups = write_table(groups.sortWithinPartitions("ip"), f"{folder}/groups")
+        addresses = groups.groupBy("ip").agg(F.sum("in_group").alias("from_ip"))
+        write_table(addresses.sortWithinPartitions("ip"), f"{folder}/addresses")
+        write_table(raw.agg(F.min("click_time").cast("date").alias("day")), f"{folder}/first_date")
 
     def add_features(self, clicks: DataFrame) -> DataFrame:
         """Add the numeric features that each click would have as the only one after the history."""
-        counted, click_count = clicks, clicks.count()
+        click_count, lowest, highest = clicks.agg(F.count("*"), F.min("ip"), F.max("ip")).first()
+        counted, near = clicks, F.col("ip").between(lowest, highest)
         for counts in (self._groups, self._addresses):
-            counted = counts.attach(counted, clicks, click_count)
+            counted = counts.attach(counted, clicks, click_count, near)
         featured = counted.select(
             *clicks.columns,
             F.log(F.zeroifnull("in_group") + 1).alias("click_count"),

@@ -25,6 +25,3 @@ HOT_KEY_ROWS = Limit("spark.clicksieve.hotKeyRows", 100_000)
 
 # Only this many of the largest keys are spread. Any other holds under one such part of the rows.
 MOST_HOT_KEYS = Limit("spark.clicksieve.mostHotKeys", 100_000)
-
-# The most rows that a replayed stream may have to keep its state in memory instead of on disk.
-MEMORY_STATE_ROWS = Limit("spark.clicksieve.memoryStateRows", 2_000_000)

@@ -5,5 +5,5 @@ Each has two entry points. ``start_*`` takes any streaming DataFrame and returns
 Starting a job again on the same output folder resumes it, with no row lost or counted twice.
 
 No job sets a watermark, because no click may be dropped for being late. State therefore grows with
-the feed, and is kept in RocksDB on disk unless a replay is known to be small.
+the feed, and is kept in RocksDB on disk unless the session names another store.
 """

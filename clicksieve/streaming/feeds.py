@@ -5,15 +5,16 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clicksieve.errors import ChangedInputError, ConcurrentWriteError
 from clicksieve.schemas import INPUT_TABLES
-from clicksieve.session import session_defaults
-from clicksieve.settings import MEMORY_STATE_ROWS
 from clicksieve.sources import files
-from clicksieve.sources.tables import read_table, table_path
-from clicksieve.streaming.queries import STATE_IN_MEMORY, run_to_end
+from clicksieve.sources.files import publish_json
+from clicksieve.sources.tables import table_path, with_declared_types
+from clicksieve.streaming.queries import run_to_end
 
 REPLAY_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
@@ -30,34 +31,55 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def _cut_into_files(table: DataFrame, folder: str, rows_per_file: int) -> int:
-    """Copy a table into smaller files, in its own order, and return their number."""
-    spark = table.sparkSession
-    if not files.is_complete(spark, folder):
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-    names = files.list_names(spark, folder)
+def _source_files(spark: SparkSession, table: str) -> dict[str, list[int]]:
+    """The size and write time of each of a table's files, by what follows the table's path."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
+    stamps = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
+    root = files.qualified(spark, table)
+    return {path.removeprefix(root): [size, written] for path, size, written in stamps}
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> None:
+    """Copy rows, in their own order, into enough files for several batches."""
+    spark, rows_per_file = rows.sparkSession, math.ceil(rows.count() / REPLAY_BATCHES)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
     # The stream orders files by age, which parallel writers leave to chance.
-    oldest = int(time.time()) - len(names)
-    for position, name in enumerate(names):
-        files.set_write_time(spark, f"{folder}/{name}", (oldest + position) * 1000)
-    return len(names)
+    for stamp, name in enumerate(files.list_names(spark, folder), int(time.time() * 1000)):
+        files.set_write_time(spark, f"{folder}/{name}", stamp)
 
 
-def _table_as_feed(
-    spark: SparkSession, data_dir: str, name: str, output_dir: str
-) -> tuple[DataFrame, int]:
-    """An input table as a stream of several batches, and its number of rows.
+def _take_in(spark: SparkSession, data_dir: str, name: str, feed: str) -> int:
+    """Copy the table's new files into the feed as one delivery, and return its latest number.
 
-    A table of enough files is streamed where it lies. One of fewer is first cut into more, once: a
-    resumed job finds the same files again.
+    A delivery's receipt is written last, so one that was cut short is simply made again.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    rows, file_count = table.count(), len(table.inputFiles())
-    if file_count < REPLAY_BATCHES:
-        folder = f"{output_dir}/feeds/{name}"
-        file_count = _cut_into_files(table, folder, math.ceil(rows / REPLAY_BATCHES))
-    files_per_batch = min(max(file_count // REPLAY_BATCHES, 1), MOST_FILES_PER_BATCH)
-    return read_feed(spark, folder, INPUT_TABLES[name], files_per_batch).select(table.columns), rows
+    table, receipts = table_path(data_dir, name), files.list_names(spark, f"{feed}/receipts")
+    new = _source_files(spark, table)
+    for receipt in receipts:
+        for path, stamp in files.read_json(spark, f"{feed}/receipts/{receipt}").items():
+            if new.pop(path, stamp) != stamp:
+                raise ChangedInputError(
+                    f"{table}{path} has changed since the stream took it in;"
+                    " deliver new rows in new files, or start over in a new output folder"
+                )
+    number = len(receipts) + 1
+    if not new and not files.exists(spark, f"{feed}/deliveries/{number}"):
+        return number - 1
+    reader, schema = spark.read.option("basePath", str(data_dir)), INPUT_TABLES[name]
+    rows = (reader if new else reader.schema(schema)).parquet(*(table + path for path in new))
+    rows = with_declared_types(rows, schema, table).select(schema.names)
+    _cut_into_files(rows, f"{feed}/deliveries/{number}")
+    if not publish_json(spark, f"{feed}/receipts/{number}.json", new):
+        raise ConcurrentWriteError(f"another run is taking {table} into {feed}")
+    return number
+
+
+def _table_as_feed(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> DataFrame:
+    """An input table as a stream that has the same source folder whatever the table grows to."""
+    feed = f"{output_dir}/feeds/{name}"
+    latest = files.list_names(spark, f"{feed}/deliveries/{_take_in(spark, data_dir, name, feed)}")
+    files_per_batch = min(max(len(latest) // REPLAY_BATCHES, 1), MOST_FILES_PER_BATCH)
+    return read_feed(spark, f"{feed}/deliveries/*", INPUT_TABLES[name], files_per_batch)
 
 
 def replay(
@@ -67,9 +89,10 @@ def replay(
     output_dir: str,
     *starts: Callable[..., StreamingQuery],
 ) -> None:
-    """Run stored input tables through ``start_*`` functions to the end, to backfill or rehearse."""
-    feeds, sizes = zip(*(_table_as_feed(spark, data_dir, name, output_dir) for name in tables))
-    is_small = sum(sizes) <= MEMORY_STATE_ROWS.of(spark)
-    with session_defaults(spark, STATE_IN_MEMORY if is_small else {}):
-        queries = [start(*feeds, output_dir=output_dir) for start in starts]
-    run_to_end(*queries)
+    """Run stored input tables through ``start_*`` functions to the end, to backfill or rehearse.
+
+    Run again, it goes on with the files that the tables have gained. It stops with a
+    ``ChangedInputError`` if one that it has already taken in was rewritten.
+    """
+    feeds = [_table_as_feed(spark, data_dir, name, output_dir) for name in tables]
+    run_to_end(*(start(*feeds, output_dir=output_dir) for start in starts))

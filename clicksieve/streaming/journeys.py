@@ -2,6 +2,7 @@
 
 Spark's session windows hold a journey back until a watermark closes it, and then drop late clicks.
 Here the stored table is the state: each batch is merged with the journeys of the users in it.
+Stored journeys are sorted by the date on which they end, so a batch skips those of earlier days.
 """
 
 from functools import partial
@@ -25,9 +26,20 @@ def journeys_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``start_journeys`` keeps."""
     schema = (
         "ip bigint, device int, os int, journey_start timestamp_ntz, journey_end timestamp_ntz,"
-        " clicks bigint"
+        " clicks bigint, end_date date"
     )
-    return KeyedTable(spark, f"{output_dir}/journeys", schema, [*USER, "journey_start"])
+    keys = [*USER, "journey_start"]
+    return KeyedTable(spark, f"{output_dir}/journeys", schema, keys, sort_by=["end_date"])
+
+
+def _within_reach(table: KeyedTable, clicks: DataFrame, pause_seconds: int) -> DataFrame:
+    """The stored journeys of the clicks' users, except those that ended on too early a day."""
+    pause = F.make_dt_interval(secs=F.lit(pause_seconds))
+    count, earliest = clicks.agg(F.count("*"), (F.min("click_time") - pause).cast("date")).first()
+    # A journey's end never moves back, so this cannot hide its newest row and leave an older one.
+    is_recent = F.col("end_date") >= F.lit(earliest)
+    users = clicks.select(*USER)
+    return table.read(lambda rows: keep_matching(rows.where(is_recent), users, count))
 
 
 def _merge_clicks(table: KeyedTable, pause_seconds: int, batch: str, clicks: DataFrame) -> None:
@@ -41,12 +53,12 @@ def _merge_clicks(table: KeyedTable, pause_seconds: int, batch: str, clicks: Dat
     }
     superseded = F.col("swallowed") & ~is_new
     with cached(clicks):
-        users = clicks.select(*USER)
-        stored = table.read(partial(keep_matching, wanted=users, wanted_rows=users.count()))
+        stored = _within_reach(table, clicks, pause_seconds).drop("end_date")
         arrived = click_spans(clicks, pause_seconds).withColumn("is_new", F.lit(True))
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(arrived)
         united = number_journeys(spans, pause_seconds).withColumns(of_whole_journey)
         changes = united.where(F.col("changed") & (F.col("opens") | superseded))
+        changes = changes.withColumn("end_date", F.col("journey_end").cast("date"))
         table.upsert(batch, changes, is_removal=superseded)
 
 
@@ -72,4 +84,4 @@ def stream_click_journeys(
     output_dir = output_folder(spark, output_dir, "stream_click_journeys")
     start = partial(start_journeys, pause_seconds=pause_seconds)
     replay(spark, data_dir, ["test_clicks"], output_dir, start)
-    return journeys_table(spark, output_dir).read()
+    return journeys_table(spark, output_dir).read().drop("end_date")

@@ -13,9 +13,6 @@ from clicksieve.sources.stored import StoredTable
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _PROVIDER = f"{_STATE_STORE}.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-
-STATE_IN_MEMORY = {_PROVIDER: _IN_MEMORY}
 
 
 def _state_on_disk(spark: SparkSession) -> dict[str, str]:

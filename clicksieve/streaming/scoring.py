@@ -13,12 +13,15 @@ from clicksieve.schemas import PREDICTIONS
 from clicksieve.session import cached
 from clicksieve.sources.lines import parse_prediction_lines
 from clicksieve.sources.reports import quarantine_path
-from clicksieve.sources.tables import read_table
+from clicksieve.sources.stages import Stage, run_stages
+from clicksieve.sources.tables import read_table, table_path
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
 from clicksieve.streaming.feeds import replay
 from clicksieve.streaming.queries import append_batch, read_appended, start_query
 
+SCORE_SPREAD = 8
+
 MATCHED_PAIRS = (
     "click_id bigint, probability double, ip bigint, channel int, click_time timestamp_ntz"
 )
@@ -44,12 +47,25 @@ def start_scoring(
     return start_query(feed.sparkSession, writer, output_dir, "live_scores", every)
 
 
+def _counted_history(spark: SparkSession, data_dir: str, output_dir: str) -> ClickHistory:
+    """The counts of the train clicks, which a restart finds again while that table is unchanged."""
+    folder = f"{output_dir}/history"
+    counting = Stage(
+        "history",
+        lambda: ClickHistory.store(read_table(spark, data_dir, "train_clicks"), folder),
+        inputs=[table_path(data_dir, "train_clicks")],
+        outputs=[folder],
+    )
+    run_stages(spark, output_dir, [counting])
+    return ClickHistory(spark, folder)
+
+
 def stream_score_clicks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score clicks as they arrive with the stored model, taking their counts from the history."""
     output_dir = output_folder(spark, output_dir, "stream_score_clicks")
-    history = ClickHistory(read_table(spark, data_dir, "train_clicks"), f"{output_dir}/history")
+    history = _counted_history(spark, data_dir, output_dir)
     model = LinearModel(read_table(spark, data_dir, "model_weights"))
     start = partial(start_scoring, history=history, model=model)
     replay(spark, data_dir, ["test_clicks"], output_dir, start)
@@ -57,15 +73,17 @@ def stream_score_clicks(
 
 
 def _join_by_id(scores: DataFrame, clicks: DataFrame, spread: int) -> DataFrame:
-    if spread == 1:
-        return scores.join(clicks, "click_id")
     salted = scores.withColumn("salt", F.pmod(F.hash("probability"), spread))
     copies = clicks.withColumn("salt", F.explode(F.lit(list(range(spread)))))
     return salted.join(copies, ["click_id", "salt"]).drop("salt")
 
 
 def start_matching(
-    clicks: DataFrame, lines: DataFrame, output_dir: str, every: str | None = None, spread: int = 1
+    clicks: DataFrame,
+    lines: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    spread: int = SCORE_SPREAD,
 ) -> StreamingQuery:
     """Append each distinct pair of a click and a score to ``matched`` once both have arrived.
 
@@ -86,7 +104,7 @@ def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_match_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, spread: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, spread: int = SCORE_SPREAD
 ) -> DataFrame:
     """Pair arriving clicks with the scores that an outside scorer sends back, by click id.
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.catalog import JOBS
+from clicksieve.errors import ChangedInputError
 from clicksieve.operators.linear_model import LinearModel
-from clicksieve.schemas import INPUT_TABLES, RAW_TRAIN
-from clicksieve.session import session_settings
-from clicksieve.settings import MEMORY_STATE_ROWS
+from clicksieve.plans.models.explanation import logistic_coefficients
+from clicksieve.schemas import CLICK_LINES, INPUT_TABLES, RAW_TRAIN
 from clicksieve.sources import files
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.tables import read_table
-from clicksieve.streaming import counts, journeys, model_refresh, scoring, screening
+from clicksieve.streaming import counts, feeds, journeys, model_refresh, scoring, screening
 from clicksieve.streaming.dedup import start_dedup
 from clicksieve.streaming.feeds import REPLAY_BATCHES, read_feed, replay
 from clicksieve.streaming.queries import run_to_end, start_query
@@ -66,19 +66,33 @@ def test_a_replay_delivers_the_whole_table_in_order(spark, awkward_dir, output_d
     assert sum(batches, []) == read_table(spark, awkward_dir, "test_clicks").collect()
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, output_dir):
+def test_a_table_of_many_files_is_streamed_whole(spark, tmp_path, output_dir):
     for part in range(7):
         rows = [click(part), click(part + 1)]
         write_rows(tmp_path / "train_clicks.parquet" / f"{part}.parquet", rows, RAW_TRAIN)
     clean = JOBS["stream_dedup_clicks"](spark, str(tmp_path), output_dir)
     assert rows_of(clean.select("click_time")) == [(at(second),) for second in range(8)]
-    assert not Path(output_dir, "feeds").exists()
+
+
+def test_a_resumed_replay_takes_in_new_files_and_refuses_changed_ones(spark, tmp_path, output_dir):
+    def clicks_after_writing(*names: str, lines: int = 30) -> int:
+        for name in names:
+            path = tmp_path / "click_lines.parquet" / f"{name}.parquet"
+            write_rows(path, numbered_lines([click_line(click())] * lines), CLICK_LINES)
+        return counts.stream_hourly_channel_counts(spark, str(tmp_path), output_dir).first().clicks
+
+    assert clicks_after_writing("one") == 30
+    with stopping_at(feeds, "publish_json"):
+        clicks_after_writing("two")
+    assert clicks_after_writing() == 60
+    assert clicks_after_writing("three", "and four") == 120
+    with pytest.raises(ChangedInputError, match="one.parquet has changed"):
+        clicks_after_writing("one", lines=60)
 
 
 @pytest.mark.parametrize("name", ["stream_ip_blacklist", "stream_match_predictions"])
-def test_a_large_replay_keeps_its_state_on_disk(spark, awkward_dir, output_dir, name):
-    with session_settings(spark, {MEMORY_STATE_ROWS.key: "100"}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir, output_dir), JOBS[name], awkward_dir)
+def test_even_a_small_replay_keeps_its_state_on_disk(spark, awkward_dir, output_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir, output_dir), JOBS[name], awkward_dir)
     (first_batch,) = Path(output_dir).glob("checkpoints/*/offsets/0")
     assert "RocksDBStateStoreProvider" in first_batch.read_text()
 
@@ -161,15 +175,31 @@ def test_either_side_of_a_pair_may_come_first(spark, tmp_path, output_dir):
     assert after([2, 3], later_lines) == [(1, 0.1), (2, 0.2), (3, 0.3), (3, 0.4)]
 
 
-def test_a_flood_of_scores_for_one_id_can_be_spread(spark, tmp_path, output_dir):
+def test_a_flood_of_scores_for_one_id_is_spread(spark, tmp_path, output_dir):
     lines = numbered_lines([f"1,0.{n:010}" for n in range(900)])
     data_dir = write_tables(tmp_path, test_clicks=[click(click_id=1)], prediction_lines=lines)
-    pairs = scoring.stream_match_predictions(spark, data_dir, output_dir, spread=16)
+    pairs = scoring.stream_match_predictions(spark, data_dir, output_dir)
     assert_matches_sql(pairs, scoring.stream_match_predictions, data_dir)
     per_task_and_batch = pairs.groupBy(F.input_file_name()).count()
     assert max(rows for _, rows in per_task_and_batch.collect()) < 900 / REPLAY_BATCHES / 2
 
 
+def test_a_restarted_scorer_does_not_count_its_history_again(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, train_clicks=[click()], test_clicks=[click(click_id=1)])
+    stored = []
+    for _ in range(2):
+        assert scoring.stream_score_clicks(spark, data_dir, output_dir).count() == 1
+        stored.append(sorted(Path(output_dir, "history").rglob("*.parquet")))
+    assert stored[0] and stored[0] == stored[1]
+
+
+def test_the_live_model_can_start_from_a_saved_one(spark, learnable_dir, output_dir):
+    logistic_coefficients(spark, learnable_dir, output_dir, suffix="_sample")
+    saved = f"{output_dir}/logistic_model_sample"
+    quality = model_refresh.stream_model_refresh(spark, learnable_dir, output_dir, model_dir=saved)
+    assert quality.where("batch = 0").first().auc > 0.8
+
+
 def test_broken_lines_of_a_feed_are_set_aside(spark, tmp_path, output_dir):
     inbox = Inbox(spark, tmp_path, "click_lines")
     texts = [click_line(click()), "a made-up broken line", None]
