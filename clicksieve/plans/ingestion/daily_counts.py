@@ -1,31 +1,47 @@
 """Click counts per ip, device and app that grow a day at a time."""
 
 import datetime
+import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.operators.features import COUNT_KEY
+from clicksieve.operators.joins import keep_matching
 from clicksieve.operators.totals import address_totals
-from clicksieve.sources.stored import SnapshotTable
+from clicksieve.schemas import LABELLED_CLICK
+from clicksieve.sources.reports import read_report, write_report
+from clicksieve.sources.stored import KeyedTable, checksum
 from clicksieve.sources.tables import read_table, write_table
 from clicksieve.sources.workspace import output_folder, scratch_folder
 
+log = logging.getLogger(__name__)
+
 STORED_COUNTS = (
     "ip bigint, device int, app int, clicks bigint, click_count double, active_days bigint,"
     " last_date date"
 )
 
 
-def apply_day(stored: SnapshotTable, daily_counts: DataFrame, day: datetime.date) -> None:
-    """Add one day of ``count_by_day`` to the stored counts, unless that day is in them already."""
+def click_counts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``incremental_click_counts`` keeps."""
+    return KeyedTable(spark, f"{output_dir}/click_counts", STORED_COUNTS, COUNT_KEY)
+
+
+def apply_day(stored: KeyedTable, daily_counts: DataFrame, day: datetime.date) -> None:
+    """Add one day of ``count_by_day`` to the stored counts, unless that day is in them already.
+
+    Only the keys that clicked on that day are looked up and written.
+    """
     if day.isoformat() in stored.applied_batches():
         return
     of_day = daily_counts.where(F.col("click_date") == day).select(
         *COUNT_KEY, "clicks", F.lit(1).alias("active_days"), F.col("click_date").alias("last_date")
     )
+    touched = partial(keep_matching, wanted=of_day.select(*COUNT_KEY), wanted_rows=of_day.count())
     updated = (
-        stored.read()
+        stored.read(touched)
         .select(of_day.columns)
         .union(of_day)
         .groupBy(*COUNT_KEY)
@@ -36,13 +52,38 @@ def apply_day(stored: SnapshotTable, daily_counts: DataFrame, day: datetime.date
             F.max("last_date").alias("last_date"),
         )
     )
-    stored.replace(day.isoformat(), updated)
+    stored.upsert(day.isoformat(), updated)
+
+
+def _click_date() -> Column:
+    return F.col("click_time").cast("date").alias("click_date")
+
+
+def _rows_by_day(raw: DataFrame) -> dict[str, dict]:
+    """Each day's number of raw rows and their checksum, from one scan that moves no row."""
+    days = raw.groupBy(_click_date()).agg(F.count("*"), checksum(LABELLED_CLICK)).collect()
+    return {day.isoformat(): {"rows": rows, "checksum": str(total)} for day, rows, total in days}
+
+
+def _report_days(raw: DataFrame, applied: list[str], output_dir: str) -> None:
+    """Note what each day is applied with, and which applied days now come with other rows."""
+    spark, offered = raw.sparkSession, _rows_by_day(raw)
+    counted = {day: read_report(spark, output_dir, f"days/{day}") for day in applied}
+    for day in offered.keys() - counted.keys():
+        write_report(spark, output_dir, f"days/{day}", offered[day])
+    late = {
+        day: {"rows_applied": facts["rows"], "rows_skipped": offered[day]["rows"]}
+        for day, facts in counted.items()
+        if offered.get(day, facts) != facts
+    }
+    write_report(spark, output_dir, "late_days", late)
+    if late:
+        log.warning("rows of days that are already applied were not counted: %s", late)
 
 
 def count_by_day(raw: DataFrame) -> DataFrame:
     """Distinct clicks per ``click_date`` and non-null ip, device and app."""
-    click_date = F.col("click_time").cast("date").alias("click_date")
-    totals = address_totals(raw.dropna(subset=list(COUNT_KEY)), by=["device", "app", click_date])
+    totals = address_totals(raw.dropna(subset=list(COUNT_KEY)), by=["device", "app", _click_date()])
     return totals.drop("installs")
 
 
@@ -53,13 +94,14 @@ def incremental_click_counts(
 
     Only the days that the table lacks are counted, all in one pass, so a stopped run goes on
     where it was. A day is taken as complete once applied: the last one is offered again at the end,
-    as a retrying scheduler would, and changes nothing.
+    as a retrying scheduler would, and changes nothing. Applied days that come again with other rows
+    are skipped, and listed in the report ``late_days``.
     """
     output_dir = output_folder(spark, output_dir, "incremental_click_counts")
-    stored = SnapshotTable(spark, f"{output_dir}/click_counts", STORED_COUNTS)
-    applied = [datetime.date.fromisoformat(day) for day in stored.applied_batches()]
-    raw = read_table(spark, data_dir, "train_clicks")
-    pending = raw.where(~F.col("click_time").cast("date").isin(applied))
+    stored = click_counts_table(spark, output_dir)
+    raw, applied = read_table(spark, data_dir, "train_clicks"), stored.applied_batches()
+    _report_days(raw, applied, output_dir)
+    pending = raw.where(~_click_date().isin([datetime.date.fromisoformat(day) for day in applied]))
     with scratch_folder(spark) as scratch:
         daily_counts = write_table(count_by_day(pending), f"{scratch}/days", ["click_date"])
         days = sorted(day for (day,) in daily_counts.select("click_date").distinct().collect())
