@@ -9,6 +9,7 @@ from clicksieve.plans.evaluation.holdout import (
     approx_roc_auc,
     auc_by_channel,
     average_precision,
+    compare_models_paired,
     confusion_by_threshold,
     recalibrate_scores,
     roc_auc,
@@ -27,6 +28,8 @@ from clicksieve.plans.features.numeric import (
     shared_origin_time_features,
     single_column_click_counts,
 )
+from clicksieve.plans.features.rates import past_install_rate_features
+from clicksieve.plans.features.refresh import refresh_feature_table
 from clicksieve.plans.features.tables import prepare_feature_tables
 from clicksieve.plans.features.training_rows import (
     class_weighted_rows,
@@ -47,9 +50,11 @@ from clicksieve.plans.fraud.blacklists import (
     flag_ips_without_installs,
     upsert_ip_blacklist,
 )
+from clicksieve.plans.fraud.channels import flag_channels_short_of_installs
 from clicksieve.plans.fraud.rings import lockstep_ip_rings
 from clicksieve.plans.ingestion.daily_counts import incremental_click_counts
 from clicksieve.plans.ingestion.deliveries import load_click_lines, merge_delivered_clicks
+from clicksieve.plans.models.behaviour import boosted_behaviour_model
 from clicksieve.plans.models.experiments import (
     compare_models_on_samples,
     count_feature_ablation,
@@ -62,6 +67,7 @@ from clicksieve.plans.models.scoring import (
     score_test_clicks,
     score_with_saved_model,
 )
+from clicksieve.plans.models.submissions import forest_submission, tuned_logistic_submission
 from clicksieve.plans.models.training import (
     converged_numeric_logistic,
     train_validate_forest,
@@ -119,6 +125,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         pooled_click_counts,
         prepare_feature_tables,
         profile_feature_tables,
+        refresh_feature_table,
+        past_install_rate_features,
         class_weighted_rows,
         train_validation_split,
         feature_scaling_stats,
@@ -134,6 +142,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         score_test_clicks,
         score_with_saved_model,
         raw_clicks_to_submission,
+        forest_submission,
+        tuned_logistic_submission,
+        boosted_behaviour_model,
         train_validate_logistic,
         train_validate_forest,
         converged_numeric_logistic,
@@ -153,6 +164,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         confusion_by_threshold,
         score_calibration,
         recalibrate_scores,
+        compare_models_paired,
     ),
     "fraud": (
         click_gaps,
@@ -161,6 +173,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         top_ips_per_channel,
         flag_ips_without_installs,
         flag_devices_without_installs,
+        flag_channels_short_of_installs,
         blacklist_effect_by_channel,
         upsert_ip_blacklist,
         backtest_ip_blacklist,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.constants import constant
-from clicksieve.operators.joins import join_null_safe
+from clicksieve.operators.joins import GROUP_ROWS, attach_groups, join_null_safe
 from clicksieve.operators.ordered import add_edge_rank, add_running_totals, sum_before
 from clicksieve.session import shuffle_width
 from clicksieve.sources.workspace import cut_lineage
@@ -143,6 +143,24 @@ def roc_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def add_pairs_won(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``won``: the rows of the other class against which a row is ranked the right way round.
+
+    A tie counts half. Scores that many rows share are joined back as hot keys.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    by_score = _threshold_counts(scores, keys).select(
+        *keys,
+        "score",
+        (positives + negatives).alias(GROUP_ROWS),
+        (F.col("negatives_before") + negatives / 2).alias("negatives_below"),
+        (F.col("true_positives") - positives / 2).alias("positives_above"),
+    )
+    won = F.when(F.col("label") == 1, F.col("negatives_below")).otherwise(F.col("positives_above"))
+    joined = attach_groups(scores, cut_lineage(by_score), [*keys, "score"])
+    return joined.select(*scores.columns, won.alias("won"))
+
+
 def precision_summary(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: average precision, the best F1 and the highest threshold that reaches it.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.operators.calibration import calibration_bands, confusion_counts, fit_corrections
+from clicksieve.operators.comparison import compare_paired
 from clicksieve.operators.ranking import estimate_roc_area, precision_summary, roc_area, roc_points
 from clicksieve.operators.weighting import with_label
 from clicksieve.sources.tables import read_table
@@ -30,6 +31,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_roc_area(_valid_scores(spark, data_dir), ["model_name"])
 
 
+def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model ranks better than another on the clicks that both scored, beyond chance."""
+    return compare_paired(_valid_scores(spark, data_dir), "holdout_id", "model_name")
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's whole ROC curve, with one point for every distinct score."""
     return roc_points(_valid_scores(spark, data_dir), ["model_name"])

@@ -16,6 +16,7 @@ JOBS_WITH_LOOKUPS = [
     "blacklist_effect_by_channel",
     "encode_test_with_train_labels",
     "lockstep_ip_rings",
+    "past_install_rate_features",
     "paths_to_first_install",
     "single_column_click_counts",
     "stream_click_journeys",
@@ -28,6 +29,7 @@ JOBS_THAT_SPREAD_HOT_KEYS = [
     "click_gaps",
     "click_journeys",
     "combined_click_features",
+    "compare_models_paired",
     "conversion_by_category",
     "feature_scaling_stats",
     "flag_devices_without_installs",
@@ -36,8 +38,10 @@ JOBS_THAT_SPREAD_HOT_KEYS = [
     "incremental_click_counts",
     "ip_activity_profile",
     "lockstep_ip_rings",
+    "past_install_rate_features",
     "pooled_click_counts",
     "prepare_feature_tables",
+    "refresh_feature_table",
     "single_column_click_counts",
     "top_ips_per_channel",
     "trailing_click_counts",
