@@ -5,8 +5,8 @@ most of its links' weight, and capacity quotas decide how many of the requests a
 and Backstrom, "Balanced label propagation for partitioning massive graphs", 2013). Documents
 without links take no part in the passes, and fill the room that is left at the end.
 
-Only ids and sizes are shuffled, and the caller sees nothing but totals per pair of shards. Every
-pass ends in a checkpoint, against which adaptive execution can split the links of a hub.
+Only ids and sizes are shuffled, and the caller sees nothing but totals per pair of shards. A hub's
+links are salted into cells, so that no task gets them all. Every pass ends in a checkpoint.
 """
 
 from collections import defaultdict
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.constants import constant
 from clicksieve.llm.expressions import content_address
 from clicksieve.operators.ordered import add_edge_rank, add_running_totals
+from clicksieve.session import shuffle_width
 from clicksieve.sources.workspace import cut_lineage
 
 # What a stored document takes besides its text.
@@ -30,6 +31,7 @@ MOST_SHARDS = 1024
 # Requests are granted in lots. All pairs of shards together have no more than this many.
 MOST_LOTS = MOST_SHARDS**2
 
+_CELL_LINKS = 32
 _GAIN_CLASSES = 8
 _LOTS_PER_CLASS = 16
 _RANGE_BITS = 12
@@ -69,6 +71,27 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("doc_id", "neighbour"), back)), "weight")
 
 
+def _salted_graph(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The linked nodes with their numbers of ``cells``, and the edges with a cell at each end.
+
+    These two joins have stored sides, which lets adaptive execution split a hub's partition.
+    """
+    edges = cut_lineage(_both_ways(links))
+    cells = F.least(F.ceil(F.count("*") / _CELL_LINKS), F.lit(shuffle_width(nodes.sparkSession)))
+    linked = cut_lineage(nodes.join(edges.groupBy("doc_id").agg(cells.alias("cells")), "doc_id"))
+    cell = F.pmod(F.xxhash64("doc_id", "neighbour"), F.col("cells"))
+    for end in ("doc_id", "neighbour"):
+        edges = edges.join(linked.select(F.col("doc_id").alias(end), "cells"), end)
+        edges = edges.withColumn(f"{end}_cell", cell).drop("cells")
+    return linked, cut_lineage(edges)
+
+
+def _join_at(end: str, edges: DataFrame, nodes: DataFrame, *values: Column | str) -> DataFrame:
+    """Give each edge values of the node at one of its ends, which is copied to all its cells."""
+    cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias(f"{end}_cell")
+    return edges.join(nodes.select(F.col("doc_id").alias(end), cell, *values), [end, f"{end}_cell"])
+
+
 def _in_shuffled_order(nodes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add running totals of a value, in a random order that is the same on every run."""
     draw = F.xxhash64("doc_id")
@@ -87,12 +110,11 @@ def _deal(nodes: DataFrame, shares: Sequence[float]) -> DataFrame:
 
 def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """The documents that have more link weight in another shard: ``target`` and ``gain``."""
-    neighbours = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
-    pulls = edges.join(neighbours, "neighbour").groupBy("doc_id", "target")
-    pulls = pulls.agg(F.sum("weight").alias("pull")).join(placed, "doc_id")
+    pulls = _join_at("neighbour", edges, placed, F.col("shard").alias("target"))
+    pulls = pulls.groupBy("doc_id", "target").agg(F.sum("weight").alias("pull"))
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("pull")).otherwise(0))
     best = F.max_by("target", F.struct("pull", F.xxhash64("doc_id", "target")))
-    choices = pulls.groupBy("doc_id", "shard", "size").agg(
+    choices = pulls.join(placed, "doc_id").groupBy("doc_id", "shard", "size", "cells").agg(
         best.alias("target"), (F.max("pull") - at_home).alias("gain")
     )
     return choices.where(F.col("gain") > 0)
@@ -103,11 +125,12 @@ def _compatible(requests: DataFrame, edges: DataFrame, priority: Column) -> Data
 
     Any choice among the remaining moves gains at least what they promise, so the cut only shrinks.
     """
-    ranked = requests.select("doc_id", "shard", "target", priority.alias("priority"))
-    other = ranked.toDF("neighbour", "other_shard", "other_target", "other_priority")
-    clashes = (F.col("target") == F.col("other_shard")) | (F.col("shard") == F.col("other_target"))
-    pairs = edges.join(ranked, "doc_id").join(other, "neighbour")
-    held = pairs.where(clashes & (F.col("priority") < F.col("other_priority")))
+    move = F.struct("shard", "target", priority.alias("priority"))
+    pairs = _join_at("doc_id", edges, requests, move.alias("own"))
+    pairs = _join_at("neighbour", pairs, requests, move.alias("other"))
+    own, other = F.col("own"), F.col("other")
+    clashes = (own["target"] == other["shard"]) | (own["shard"] == other["target"])
+    held = pairs.where(clashes & (own["priority"] < other["priority"]))
     return requests.join(held.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
@@ -214,15 +237,15 @@ def assign_shards(
         raise ValueError(f"shards must lie between 1 and {MOST_SHARDS}, not {shards}")
     size = F.coalesce(F.sum("size"), F.lit(0)).alias("size")
     nodes = cut_lineage(documents.groupBy("doc_id").agg(size, F.count("*").alias("rows")))
-    edges = cut_lineage(_both_ways(links))
     even = (nodes.agg(F.sum("size")).first()[0] or 0) / shards
 
-    linked = cut_lineage(nodes.join(edges.select("doc_id").distinct(), "doc_id"))
+    linked, edges = _salted_graph(nodes, links)
     placed = cut_lineage(_deal(linked, [1] * shards))
     placed, loads = _propagate(placed, edges, shards, even, slack, most_passes)
     room = [max(even - load, 0) for load in loads]
     unlinked = cut_lineage(nodes.join(linked, "doc_id", "left_anti"))
-    placed = cut_lineage(placed.unionByName(_deal(unlinked, room if any(room) else [1] * shards)))
+    filled = _deal(unlinked, room if any(room) else [1] * shards)
+    placed = cut_lineage(placed.drop("cells").unionByName(filled))
 
     # The join key is a struct, whose nulls match. It borrows the name of a column to be replaced.
     key = F.struct("doc_id")
