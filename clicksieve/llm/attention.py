@@ -2,18 +2,20 @@
 
 One layer with one head: each position attends to itself and to those before it, with a learned
 bias per distance. The key and value projections of a single head fold into the query and hidden
-weights, so they are not stored apart. The next symbol is predicted in two steps, its class and then
-its place in the class, which takes ``2 * SIDE`` logits instead of ``SIDE ** 2``.
+weights, so they are not stored apart. The symbols are the leaves of a tree of three levels. Only
+the choices on the way to the true next symbol are computed, which takes 32 logits instead of 1024.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-SIDE = 32
-SYMBOLS = SIDE * SIDE
+# The output weights of each level of the tree, and the choices at each of that level's nodes.
+LEVELS = {"trunk": 8, "branch": 8, "twig": 16}
+SYMBOLS = math.prod(LEVELS.values())
 
 Weights = dict[str, np.ndarray]
 
@@ -23,7 +25,11 @@ _LOGIT_LIMIT = 40
 # Adam's two decay rates and its guard against division by zero.
 _MOMENTUM, _SQUARE_MOMENTUM, _GUARD = 0.9, 0.99, 1e-6
 
-_SIDE_ONES = np.ones(SIDE, np.float32)
+# Which logits belong to which level, and which three of them lie on each symbol's path.
+_CHOICES = tuple(LEVELS.values())
+_LEVEL_STARTS = np.cumsum(_CHOICES) - _CHOICES
+_IN_LEVEL = np.repeat(np.eye(len(LEVELS), dtype=np.float32), _CHOICES, axis=1)
+_PATHS = np.indices(_CHOICES).reshape(len(LEVELS), -1) + _LEVEL_STARTS[:, None]
 
 
 @dataclass(frozen=True)
@@ -45,20 +51,19 @@ class Windows(NamedTuple):
 def initial_weights(shape: Shape, symbol_shares: np.ndarray, seed: int) -> Weights:
     """Random weights that, before any training, predict each symbol by its share of the corpus."""
     random = np.random.default_rng(seed)
-    shares = np.maximum(symbol_shares, 1e-12).reshape(SIDE, SIDE)
-    by_class = shares.sum(axis=1)
     weights = {
         "embedding": random.normal(0, 0.5, (SYMBOLS, shape.width)),
         "query": random.normal(0, 0.1 / shape.width, (shape.width, shape.width)),
         "distance": -np.abs(np.arange(shape.context) - 1.0).clip(max=4),
         "own": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),
         "attended": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),
-        "class": np.zeros((shape.hidden, SIDE)),
-        "place": np.zeros((SIDE, shape.hidden, SIDE)),
     }
-    # The last hidden unit is always 1, so its weights are the biases.
-    weights["class"][-1] = np.log(by_class)
-    weights["place"][:, -1] = np.log(shares / by_class[:, None])
+    shares = np.maximum(symbol_shares, 1e-12)
+    for depth, name in enumerate(LEVELS, 1):
+        below = shares.reshape(*_CHOICES[:depth], -1).sum(axis=-1)
+        weights[name] = np.zeros((*below.shape[:-1], shape.hidden, LEVELS[name]))
+        # The last hidden unit is always 1, so its weights are the biases.
+        weights[name][..., -1, :] = np.log(below / below.sum(axis=-1, keepdims=True))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -78,6 +83,14 @@ def _sums_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _weights_by_twig(weights: Weights) -> np.ndarray:
+    """For each twig, the output weights of the three nodes on the way to it, side by side."""
+    output = np.empty((*weights["twig"].shape[:-1], sum(_CHOICES)), np.float32)
+    trunk, branch, twig = np.split(output, _LEVEL_STARTS[1:], axis=-1)
+    trunk[:], branch[:], twig[:] = weights["trunk"], weights["branch"][:, None], weights["twig"]
+    return output.reshape(-1, *output.shape[2:])
+
+
 class Pass:
     """One forward pass over a batch, which keeps what the backward pass needs.
 
@@ -88,85 +101,85 @@ class Pass:
     def __init__(self, weights: Weights, batch: Windows):
         self._weights = weights
         self._inputs = batch.symbols[:, :-1].astype(np.intp)
+        # Positions that only give context, in all of the windows, need no output of their own.
+        self._first = int(batch.counted.any(axis=0).argmax())
         self._attend()
-        self._predict(batch)
+        self._predict(batch.symbols[:, self._first + 1 :], batch.counted[:, self._first :])
 
     def _attend(self) -> None:
         weights, steps = self._weights, np.arange(self._inputs.shape[1])
-        self._distances = np.abs(steps[:, None] - steps)
-        causal_bias = np.exp(weights["distance"]).take(self._distances) * (steps[:, None] >= steps)
-        self._own = weights["embedding"].take(self._inputs, axis=0)
-        self._queries = (_rows(self._own) @ weights["query"]).reshape(self._own.shape)
-        self._attention = _exponentiate(self._queries @ self._own.transpose(0, 2, 1))
-        self._attention *= causal_bias
+        distances = steps[self._first :, None] - steps
+        self._distances = np.abs(distances)
+        self._context = weights["embedding"].take(self._inputs, axis=0)
+        self._own = self._context[:, self._first :]
+        self._queries = self._own @ weights["query"]
+        self._attention = _exponentiate(self._queries @ self._context.transpose(0, 2, 1))
+        self._attention *= np.exp(weights["distance"]).take(self._distances) * (distances >= 0)
         totals = _rows(self._attention) @ np.ones(len(steps), np.float32)
-        self._scale = (1 / totals)[:, None]
-        self._attended = _rows(self._attention @ self._own) * self._scale
-
-    def _predict(self, batch: Windows) -> None:
-        weights = self._weights
-        self._hidden = _rows(self._own) @ weights["own"]
+        self._scale = (1 / totals).reshape(len(self._own), -1, 1)
+        self._attended = self._attention @ self._context
+        self._attended *= self._scale
+        self._hidden = self._own @ weights["own"]
         self._hidden += self._attended @ weights["attended"]
         np.tanh(self._hidden, out=self._hidden)
-        self._hidden[:, -1] = 1
-
-        # Sorted by the class of their successor, the positions of a class share one product.
-        counted = batch.counted.ravel().nonzero()[0]
-        successors = batch.symbols[:, 1:].take(counted)
-        order = (successors // SIDE).astype(np.uint8).argsort(stable=True)
-        self.positions, successors = counted.take(order), successors.take(order)
-        classes = successors // SIDE
-        offsets = classes.searchsorted(np.arange(SIDE + 1, dtype=classes.dtype)).tolist()
-        self._groups = [slice(*ends) for ends in zip(offsets, offsets[1:])]
-        self._sorted = self._hidden.take(self.positions, axis=0)
-        self._output = np.empty((SIDE, len(weights["class"]), 2 * SIDE), np.float32)
-        self._output[:, :, :SIDE], self._output[:, :, SIDE:] = weights["class"], weights["place"]
-        logits = np.empty((len(counted), 2 * SIDE), np.float32)
+        self._hidden[..., -1] = 1
+
+    def _predict(self, successors: np.ndarray, is_counted: np.ndarray) -> None:
+        # Sorted by the twig of their successor, the positions of a twig share one product.
+        counted = is_counted.ravel().nonzero()[0]
+        twigs = (successors.take(counted) // LEVELS["twig"]).astype(np.uint8)
+        self._order = counted.take(twigs.argsort(stable=True))
+        self.positions = self._order + (self._order // is_counted.shape[1] + 1) * self._first
+        self._sorted = _rows(self._hidden).take(self._order, axis=0)
+        ends = np.bincount(twigs, minlength=SYMBOLS // LEVELS["twig"]).cumsum().tolist()
+        self._groups = list(map(slice, [0, *ends], ends))
+        self._output = _weights_by_twig(self._weights)
+        logits = np.empty((len(counted), sum(_CHOICES)), np.float32)
         for group, output in zip(self._groups, self._output):
-            np.matmul(self._sorted[group], output, out=logits[group])
+            self._sorted[group].dot(output, logits[group])
 
-        self._odds = _exponentiate(logits).reshape(-1, SIDE)
-        self._totals = self._odds @ _SIDE_ONES
-        self._right = np.arange(0, logits.size, SIDE)
-        self._right[0::2] += classes
-        self._right[1::2] += successors - classes * SIDE
-        steps = np.log(self._odds.take(self._right) / self._totals)
-        self.log_chances = steps[0::2] + steps[1::2]
+        self._odds = _exponentiate(logits)
+        self._totals = _IN_LEVEL @ self._odds.T
+        self._right = _PATHS.take(successors.take(self._order), axis=1)
+        self._right += np.arange(0, logits.size, logits.shape[1])
+        self.log_chances = np.log(self._odds.take(self._right) / self._totals).sum(axis=0)
 
     def gradients(self) -> Weights:
         """The gradients of the batch's summed negative log-probabilities. Call this only once."""
-        weights, own = self._weights, self._own
+        weights = self._weights
         d_logits = self._odds
-        d_logits *= (1 / self._totals)[:, None]
+        d_logits *= (1 / self._totals).T @ _IN_LEVEL
         d_logits.ravel()[self._right] -= 1
-        d_logits = d_logits.reshape(-1, 2 * SIDE)
         d_output, d_sorted = np.empty_like(self._output), np.empty_like(self._sorted)
         backwards = self._output.transpose(0, 2, 1).copy()
         for group, backward, gradient in zip(self._groups, backwards, d_output):
-            np.matmul(self._sorted[group].T, d_logits[group], out=gradient)
-            np.matmul(d_logits[group], backward, out=d_sorted[group])
+            self._sorted[group].T.dot(d_logits[group], gradient)
+            d_logits[group].dot(backward, d_sorted[group])
+        d_output = d_output.reshape(*_CHOICES[:2], *d_output.shape[1:])
+        d_trunk, d_branch, d_twig = np.split(d_output, _LEVEL_STARTS[1:], axis=-1)
         d_hidden = np.zeros_like(self._hidden)
-        d_hidden[self.positions] = d_sorted
+        _rows(d_hidden)[self._order] = d_sorted
         d_hidden *= 1 - np.square(self._hidden)
 
-        d_mixed = d_hidden @ weights["attended"].T * self._scale
-        d_scores = d_mixed.reshape(own.shape) @ own.transpose(0, 2, 1)
-        _rows(d_scores)[:] -= np.einsum("ij,ij->i", d_mixed, self._attended)[:, None]
+        d_mixed = d_hidden @ weights["attended"].T.copy()
+        d_mixed *= self._scale
+        d_scores = d_mixed @ self._context.transpose(0, 2, 1)
+        d_scores -= (d_mixed * self._attended) @ np.ones_like(self._context[0].T, order="C")
         d_scores *= self._attention
-        d_queries = _rows(d_scores @ own)
-        d_own = d_hidden @ weights["own"].T
-        d_own += d_queries @ weights["query"].T
-        d_own += _rows(self._attention.transpose(0, 2, 1) @ d_mixed.reshape(own.shape))
-        d_own += _rows(d_scores.transpose(0, 2, 1) @ self._queries)
-
+        d_queries = d_scores @ self._context
+        d_context = self._attention.transpose(0, 2, 1) @ d_mixed
+        d_context += d_scores.transpose(0, 2, 1) @ self._queries
+        d_context[:, self._first :] += d_hidden @ weights["own"].T.copy()
+        d_context[:, self._first :] += d_queries @ weights["query"].T.copy()
         return {
-            "embedding": _sums_by_symbol(self._inputs.ravel(), d_own),
-            "query": _rows(own).T @ d_queries,
+            "embedding": _sums_by_symbol(self._inputs.ravel(), _rows(d_context)),
+            "query": _rows(self._own).T @ _rows(d_queries),
             "distance": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel()),
-            "own": _rows(own).T @ d_hidden,
-            "attended": self._attended.T @ d_hidden,
-            "class": d_output[:, :, :SIDE].sum(axis=0),
-            "place": d_output[:, :, SIDE:],
+            "own": _rows(self._own).T @ _rows(d_hidden),
+            "attended": _rows(self._attended).T @ _rows(d_hidden),
+            "trunk": d_trunk.sum(axis=(0, 1)),
+            "branch": d_branch.sum(axis=1),
+            "twig": d_twig,
         }
 
 

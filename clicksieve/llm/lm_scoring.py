@@ -32,7 +32,7 @@ from clicksieve.sources.workspace import cut_lineage, scratch_folder
 _OWN_SYMBOLS = SYMBOLS * 3 // 4
 _UNSEEN_COUNT = 0.1
 _ID_SLICE_BYTES = 2 * MEBIBYTE
-_SCORED_WINDOWS = 192
+_SCORED_WINDOWS = 256
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,9 @@ class LanguageModel:
         """Each text's log10 probability, that of its end included."""
         windows, texts = self.windows(ids, overlap)
         by_window = np.zeros(len(texts))
-        for start in range(0, len(texts), _SCORED_WINDOWS):
-            part = slice(start, start + _SCORED_WINDOWS)
+        # The texts' first windows are batched apart, since only they count their first positions.
+        order = np.argsort(windows.counted[:, 0], stable=True)
+        for part in np.array_split(order, math.ceil(len(order) / _SCORED_WINDOWS)):
             batch = Windows(windows.symbols[part], windows.counted[part])
             forward = attention.Pass(self.weights, batch)
             by_position = np.zeros(batch.counted.shape)
