@@ -83,13 +83,18 @@ class Subwords:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, with none added; a null text has none."""
         content = Ragged.from_binary(texts.fill_null(""))
+        words, first_words = self._distinct_words(content)
+        known = self._encode_words(Ragged.from_binary(words.dictionary))
+        ids = known.take(words.indices.to_numpy())
+        return Ragged(ids.values, ids.offsets[first_words])
+
+    def _distinct_words(self, content: Ragged) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, each with the space before it, and where each text's begin."""
         is_cut = self._safe_cuts(content.values)
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        known = self._encode_words(Ragged.from_binary(words.dictionary))
-        ids = known.take(words.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
+        return words, np.searchsorted(cuts, content.offsets)
 
     def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
         """Where a space is followed by something visible: no token reaches across from the left."""
