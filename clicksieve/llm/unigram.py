@@ -6,14 +6,16 @@ of bounded size; the few other tokens get their counts by a join.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import MEBIBYTE, Ragged, map_slices, sliced, split_words
+from clicksieve.llm.batches import MEBIBYTE, Ragged, hash_strings, map_slices, sliced, split_words
 from clicksieve.llm.workers import share, ship_library
 from clicksieve.sources.tables import write_table
 from clicksieve.sources.workspace import cut_lineage, scratch_folder
@@ -24,7 +26,8 @@ MOST_BROADCAST_WORDS = 1_000_000
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _LONGEST_BROADCAST_WORD = 32
-_SLICE_BYTES = 16 * MEBIBYTE
+_COUNT_SLICE_BYTES = 16 * MEBIBYTE
+_LOOKUP_SLICE_BYTES = 4 * MEBIBYTE
 _RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -36,7 +39,7 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its ``count``, counted per batch before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _SLICE_BYTES):
+        for batch in sliced(batches, "text", _COUNT_SLICE_BYTES):
             words, counts = pc.value_counts(_words(batch["text"]).values).flatten()
             yield pa.record_batch({"token": words, "count": counts})
             yield pa.record_batch({"token": pa.array([_END], words.type), "count": [len(batch)]})
@@ -56,24 +59,43 @@ def _least_frequent_count(levels: list, most_words: int) -> int:
     return 1
 
 
-def _look_up(documents: DataFrame, frequent: pa.Table) -> Column:
-    """Per text: its words, the sum over its frequent ones' log counts, and the other words."""
-    shared = share(documents.sparkSession, frequent.combine_chunks())
+class _FrequentWords:
+    """Counts that are found by a word's hash, and then confirmed by its bytes."""
+
+    def __init__(self, counts: pa.Table):
+        self._words = counts["token"].combine_chunks()
+        self._logs = np.append(np.log10(counts["count"].to_numpy() + SMOOTHING), 0)
+
+    @cached_property
+    def _hashes(self) -> pd.Index:
+        return pd.Index(hash_strings(self._words))
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        if not self._hashes.is_unique:
+            return pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        places = self._hashes.get_indexer(hash_strings(words))
+        found = self._words.take(pa.array(places, mask=places < 0))
+        return np.where(pc.equal(found, words).fill_null(False), places, -1)
 
-    def look_up_slice(texts: pa.Array) -> pa.Array:
-        words, known = _words(texts), shared.value
-        places = pc.index_in(words.values, known["token"]).fill_null(-1).to_numpy()
-        logs = np.append(np.log10(known["count"].to_numpy() + SMOOTHING), 0)
+    def look_up(self, texts: pa.Array) -> pa.Array:
+        """Per text: its words, the sum over its frequent ones' log counts, and the other words."""
+        words = _words(texts)
+        distinct = words.values.dictionary_encode()
+        places, numbers = self._places(distinct.dictionary), distinct.indices.to_numpy()
         fields = {
             "words": words.lengths,
-            "logs": words.holding(logs[places]).reduce(),
-            "others": words.where(places < 0).to_lists(),
+            "logs": words.holding(self._logs[places].take(numbers)).reduce(),
+            "others": words.where((places < 0).take(numbers)).to_lists(),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+
+def _look_up(documents: DataFrame, frequent: pa.Table) -> Column:
+    shared = share(documents.sparkSession, _FrequentWords(frequent))
+
     @F.arrow_udf("words bigint, logs double, others array<string>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return map_slices(look_up_slice, texts, _SLICE_BYTES)
+        return map_slices(shared.value.look_up, texts, _LOOKUP_SLICE_BYTES)
 
     return look_up("text")
 
