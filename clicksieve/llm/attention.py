@@ -113,7 +113,7 @@ class Pass:
         self._context = weights["embedding"].take(self._inputs, axis=0)
         self._own = self._context[:, self._first :]
         self._queries = self._own @ weights["query"]
-        self._attention = _exponentiate(self._queries @ self._context.transpose(0, 2, 1))
+        self._attention = _exponentiate(self._queries @ self._context.mT)
         self._attention *= np.exp(weights["distance"]).take(self._distances) * (distances >= 0)
         totals = _rows(self._attention) @ np.ones(len(steps), np.float32)
         self._scale = (1 / totals).reshape(len(self._own), -1, 1)
@@ -151,7 +151,7 @@ class Pass:
         d_logits *= (1 / self._totals).T @ _IN_LEVEL
         d_logits.ravel()[self._right] -= 1
         d_output, d_sorted = np.empty_like(self._output), np.empty_like(self._sorted)
-        backwards = self._output.transpose(0, 2, 1).copy()
+        backwards = self._output.mT.copy()
         for group, backward, gradient in zip(self._groups, backwards, d_output):
             self._sorted[group].T.dot(d_logits[group], gradient)
             d_logits[group].dot(backward, d_sorted[group])
@@ -163,20 +163,20 @@ class Pass:
 
         d_mixed = d_hidden @ weights["attended"].T.copy()
         d_mixed *= self._scale
-        d_scores = d_mixed @ self._context.transpose(0, 2, 1)
+        d_scores = d_mixed @ self._context.mT
         d_scores -= (d_mixed * self._attended) @ np.ones_like(self._context[0].T, order="C")
         d_scores *= self._attention
         d_queries = d_scores @ self._context
-        d_context = self._attention.transpose(0, 2, 1) @ d_mixed
-        d_context += d_scores.transpose(0, 2, 1) @ self._queries
+        d_context = self._attention.mT @ d_mixed
+        d_context += d_scores.mT @ self._queries
         d_context[:, self._first :] += d_hidden @ weights["own"].T.copy()
         d_context[:, self._first :] += d_queries @ weights["query"].T.copy()
         return {
             "embedding": _sums_by_symbol(self._inputs.ravel(), _rows(d_context)),
-            "query": _rows(self._own).T @ _rows(d_queries),
+            "query": (self._own.mT @ d_queries).sum(axis=0),
             "distance": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel()),
-            "own": _rows(self._own).T @ _rows(d_hidden),
-            "attended": _rows(self._attended).T @ _rows(d_hidden),
+            "own": (self._own.mT @ d_hidden).sum(axis=0),
+            "attended": (self._attended.mT @ d_hidden).sum(axis=0),
             "trunk": d_trunk.sum(axis=(0, 1)),
             "branch": d_branch.sum(axis=1),
             "twig": d_twig,
