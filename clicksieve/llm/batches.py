@@ -114,11 +114,6 @@ def _slice_offsets(values: pa.Array, slice_bytes: int) -> np.ndarray:
     return run_offsets(offsets[:-1] * count // max(offsets[-1], 1))
 
 
-def _release_memory() -> None:
-    """Workers live on from task to task, and Arrow would hold on to all that it has freed."""
-    pa.default_memory_pool().release_unused()
-
-
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -126,7 +121,8 @@ def sliced(
     for batch in batches:
         offsets = _slice_offsets(batch[column], slice_bytes)
         yield from (batch[start:end] for start, end in zip(offsets, offsets[1:]))
-    _release_memory()
+    # Workers live on from task to task, and Arrow would hold on to all that it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -134,9 +130,7 @@ def map_slices(
 ) -> pa.Array:
     """Apply a function to strings or binaries slice by slice, and put its results together."""
     offsets = _slice_offsets(values, slice_bytes)
-    results = [function(values[start:end]) for start, end in zip(offsets, offsets[1:])]
-    _release_memory()
-    return pa.concat_arrays(results)
+    return pa.concat_arrays([function(values[low:high]) for low, high in zip(offsets, offsets[1:])])
 
 
 def split_words(texts: pa.Array, trim: str = "") -> Ragged:

@@ -23,7 +23,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 STORED_ID = "<u2"
 
 # Larger slices repeat more of their words, and need about twelve times their size in memory.
-SLICE_BYTES = 12 * MEBIBYTE
+SLICE_BYTES = 6 * MEBIBYTE
 
 # The pattern by which byte-level tokenizers split a text before they merge its bytes.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
