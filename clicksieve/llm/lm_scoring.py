@@ -25,6 +25,7 @@ from clicksieve.llm import attention
 from clicksieve.llm.attention import SYMBOLS, Shape, Weights, Windows
 from clicksieve.llm.batches import MEBIBYTE, Ragged, map_slices, ranges, sliced
 from clicksieve.llm.subwords import SLICE_BYTES, STORED_ID, Subwords
+from clicksieve.llm.unigram import BASELINE, FOUND, MOST_BROADCAST_WORDS, UnigramModel
 from clicksieve.llm.workers import share
 from clicksieve.sources.tables import write_table
 from clicksieve.sources.workspace import cut_lineage, scratch_folder
@@ -153,18 +154,21 @@ def _learn(
     return replace(model, weights=attention.unflatten(mean, model.weights))
 
 
-def subword_ids(documents: DataFrame, subwords: Subwords) -> Column:
-    """The ids of ``text`` with A to Z in lower case, as a binary value; a null text has none."""
-    shared = share(documents.sparkSession, subwords)
+def _analysed(documents: DataFrame, subwords: Subwords, baseline: UnigramModel) -> Column:
+    """The ``ids`` of ``text`` and the word counts ``found`` for it, from splitting it once."""
+    shared = share(documents.sparkSession, (subwords, baseline.frequent))
 
-    def encode_slice(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(pc.ascii_lower(texts)).to_binary()
+    def analyse_slice(texts: pa.Array) -> pa.Array:
+        own_subwords, frequent = shared.value
+        split = own_subwords.split(pc.ascii_lower(texts))
+        ids = own_subwords.encode_split(split).to_binary().cast(pa.binary())
+        return pa.StructArray.from_arrays([ids, frequent.look_up(split)], ["ids", "found"])
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return map_slices(encode_slice, texts, SLICE_BYTES).cast(pa.binary())
+    @F.arrow_udf(f"ids binary, found {FOUND}")
+    def analyse(texts: pa.Array) -> pa.Array:
+        return map_slices(analyse_slice, texts, SLICE_BYTES)
 
-    return encode("text")
+    return F.inline(F.array(analyse("text")))
 
 
 def instalment_of(draw: Column, sizes: Sequence[int]) -> Column:
@@ -201,30 +205,41 @@ def model_score(texts: DataFrame, model: LanguageModel, overlap: int = Training.
     return score("ids")
 
 
-def score_with_attention(
+def score_documents(
     documents: DataFrame,
     is_training: Column,
     tokenizer_path: str | None = None,
     training: Training = Training(),
+    most_broadcast_words: int = MOST_BROADCAST_WORDS,
 ) -> DataFrame:
-    """Train on the rows where ``is_training`` holds, and give every row its ``score`` for ``text``.
+    """Train on the rows where ``is_training`` holds, and score every row's ``text`` in its place.
+
+    ``score`` is the log10 probability of the whole text, with A to Z in lower case, and of its end.
+    ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` come from the ``UnigramModel``;
+    ``most_broadcast_words`` does not change them. As with any descent, the network's weights vary
+    a little with the input's partitioning.
 
-    The score is the log10 probability of the whole text and its end; the text itself is dropped.
     A null text counts as empty, and scores as an immediate end. A null ``is_training`` counts as
-    false. Repeated rows are each learned from and get equal scores. Other columns pass through,
-    except one named ``score``. As with any descent, the weights vary a little with the input's
-    partitioning.
+    false. Repeated rows are each learned from and get equal scores. No rows give no rows. Other
+    columns pass through, unless they have the new names.
     """
     subwords = Subwords(tokenizer_path)
     instalment = instalment_of(F.xxhash64("text"), [size for size, _ in training.instalments])
-    rows = documents.withColumn("score", F.lit(0.0)).select(
-        F.struct("*").dropFields("text").alias("row"),
-        subword_ids(documents, subwords).alias("ids"),
-        F.when(is_training, instalment).otherwise(-1).alias("instalment"),
-    )
     with scratch_folder(documents.sparkSession) as folder:
-        texts = write_table(rows, f"{folder}/ids", ["instalment"])
-        learned = texts.where(F.col("instalment") >= 0)
-        model = train_language_model(learned, len(subwords), training)
-        row = F.col("row").withField("score", model_score(texts, model, training.overlap))
-        return cut_lineage(texts.select(row.alias("row")).select("row.*"))
+        learned = documents.where(is_training)
+        baseline = UnigramModel(learned, f"{folder}/counts", most_broadcast_words)
+        texts = documents.select(
+            F.struct("*").withField("text", F.lit("")).alias("row"),
+            F.when(is_training, instalment).otherwise(-1).alias("instalment"),
+            _analysed(documents, subwords, baseline),
+        )
+        texts = texts.withColumn("number", F.monotonically_increasing_id())
+        texts = write_table(texts, f"{folder}/texts", ["instalment"])
+        model = train_language_model(texts.where(F.col("instalment") >= 0), len(subwords), training)
+
+        score = model_score(texts, model, training.overlap).alias("score")
+        found = texts.select("number", "found.*")
+        scored, row = baseline.add_scores(texts.select("number", "row", score), found), F.col("row")
+        for name in (*BASELINE, "score"):
+            row = row.withField(name, F.col(name))
+        return cut_lineage(scored.select(row.alias("row")).select("row.*").drop("text"))

@@ -9,14 +9,12 @@ from clicksieve.llm.expressions import text_or_empty
 from clicksieve.llm.jaccard_join import jaccard_join
 from clicksieve.llm.language_id import identify_languages, train_language_identifier
 from clicksieve.llm.line_dedup import remove_repeated_chunks
-from clicksieve.llm.lm_scoring import score_with_attention
+from clicksieve.llm.lm_scoring import score_documents
 from clicksieve.llm.packing import pack_sequences, sequence_pieces
 from clicksieve.llm.quality import assess_quality
 from clicksieve.llm.secret_scan import BASE_RULES, RULES, Rule, scan_secrets
 from clicksieve.llm.sharding import assign_shards, copy_links, stored_size
 from clicksieve.llm.tables import read_benchmark, read_documents, read_pages
-from clicksieve.llm.unigram import score_with_unigrams
-from clicksieve.operators.joins import join_null_safe
 from clicksieve.sources.workspace import cut_lineage, output_folder, scratch_folder
 
 
@@ -97,13 +95,8 @@ def language_model_scores(
 
     Both learn from nine tenths of the documents; the others are ``held_out``.
     """
-    # The text's hash keeps apart rows that share an id, or have none.
-    keys = {"held_out": _is_in_fold(0, 10), "text_hash": F.xxhash64("text")}
-    documents = _texts(spark, sf_dir).withColumns(keys)
-    baseline = score_with_unigrams(documents, ~F.col("held_out"))
-    scores = score_with_attention(documents, ~F.col("held_out"), tokenizer_path)
-    scores = scores.dropDuplicates(["doc_id", *keys])
-    return join_null_safe(baseline, scores, ["doc_id", *keys]).drop("text_hash")
+    documents = _texts(spark, sf_dir).withColumn("held_out", _is_in_fold(0, 10))
+    return score_documents(documents, ~F.col("held_out"), tokenizer_path)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 import os
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,13 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     )
 
 
+class SplitTexts(NamedTuple):
+    """Texts in stretches, mostly a space and a word: the distinct ones, and each text's numbers."""
+
+    distinct: pa.Array
+    numbers: Ragged
+
+
 class Subwords:
     """A vocabulary that is read once, by the caller, and can be broadcast to the tasks.
 
@@ -82,19 +90,22 @@ class Subwords:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, with none added; a null text has none."""
-        content = Ragged.from_binary(texts.fill_null(""))
-        words, first_words = self._distinct_words(content)
-        known = self._encode_words(Ragged.from_binary(words.dictionary))
-        ids = known.take(words.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[first_words])
+        return self.encode_split(self.split(texts))
 
-    def _distinct_words(self, content: Ragged) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of all texts, each with the space before it, and where each text's begin."""
+    def split(self, texts: pa.Array) -> SplitTexts:
+        """Cut the texts before spaces that no token reaches across."""
+        content = Ragged.from_binary(texts.fill_null(""))
         is_cut = self._safe_cuts(content.values)
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        return words, np.searchsorted(cuts, content.offsets)
+        numbers = words.indices.to_numpy().astype(np.intp)
+        return SplitTexts(words.dictionary, Ragged(numbers, np.searchsorted(cuts, content.offsets)))
+
+    def encode_split(self, texts: SplitTexts) -> Ragged:
+        """The ids of texts that are already split."""
+        ids = self._encode_words(Ragged.from_binary(texts.distinct)).take(texts.numbers.values)
+        return Ragged(ids.values, ids.offsets[texts.numbers.offsets])
 
     def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
         """Where a space is followed by something visible: no token reaches across from the left."""
@@ -102,7 +113,7 @@ class Subwords:
         is_visible[[*_SPACE_LEADS, *(token.encode()[0] for token in self._special)]] = False
         spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces] = is_visible[content[spaces + 1]]
+        is_cut[spaces] = is_visible.take(content[1:].take(spaces))
         return is_cut
 
     def _encode_words(self, words: Ragged) -> Ragged:
@@ -113,7 +124,7 @@ class Subwords:
         texts = Ragged(words.values, words.offsets[runs]).to_binary().cast(pa.large_string())
         encoded = [np.zeros(0, STORED_ID), *map(self._encode_run, texts.to_pylist(), longest)]
         ids = np.concatenate(encoded).astype(STORED_ID)
-        return Ragged(ids, np.searchsorted(offsets_of(self._sizes[ids]), words.offsets))
+        return Ragged(ids, np.searchsorted(offsets_of(self._sizes.take(ids)), words.offsets))
 
     def _encode_run(self, text: str, longest_word: int) -> np.ndarray:
         if longest_word > _LONGEST_FAST_WORD:

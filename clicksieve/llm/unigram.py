@@ -5,6 +5,7 @@ tokens and stay in a table. The frequent words, which are the hot keys, are look
 of bounded size; the few other tokens get their counts by a join.
 """
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -12,35 +13,33 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import MEBIBYTE, Ragged, hash_strings, map_slices, sliced, split_words
-from clicksieve.llm.workers import share, ship_library
+from clicksieve.llm.batches import MEBIBYTE, Ragged, hash_strings, sliced, split_words
+from clicksieve.llm.subwords import SplitTexts
+from clicksieve.llm.workers import ship_library
 from clicksieve.sources.tables import write_table
-from clicksieve.sources.workspace import cut_lineage, scratch_folder
 
 SMOOTHING = 0.1
 MOST_BROADCAST_WORDS = 1_000_000
 
+BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
+FOUND = "struct<words: bigint, logs: double, others: array<string>>"
+
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _LONGEST_BROADCAST_WORD = 32
-_COUNT_SLICE_BYTES = 16 * MEBIBYTE
-_LOOKUP_SLICE_BYTES = 4 * MEBIBYTE
-_RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score")
-
-
-def _words(texts: pa.Array) -> Ragged:
-    return split_words(pc.ascii_lower(texts))
+_SLICE_BYTES = 16 * MEBIBYTE
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its ``count``, counted per batch before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _COUNT_SLICE_BYTES):
-            words, counts = pc.value_counts(_words(batch["text"]).values).flatten()
+        for batch in sliced(batches, "text", _SLICE_BYTES):
+            lowered = pc.ascii_lower(batch["text"])
+            words, counts = pc.value_counts(split_words(lowered).values).flatten()
             yield pa.record_batch({"token": words, "count": counts})
             yield pa.record_batch({"token": pa.array([_END], words.type), "count": [len(batch)]})
 
@@ -59,7 +58,7 @@ def _least_frequent_count(levels: list, most_words: int) -> int:
     return 1
 
 
-class _FrequentWords:
+class FrequentWords:
     """Counts that are found by a word's hash, and then confirmed by its bytes."""
 
     def __init__(self, counts: pa.Table):
@@ -77,74 +76,57 @@ class _FrequentWords:
         found = self._words.take(pa.array(places, mask=places < 0))
         return np.where(pc.equal(found, words).fill_null(False), places, -1)
 
-    def look_up(self, texts: pa.Array) -> pa.Array:
-        """Per text: its words, the sum over its frequent ones' log counts, and the other words."""
-        words = _words(texts)
-        distinct = words.values.dictionary_encode()
-        places, numbers = self._places(distinct.dictionary), distinct.indices.to_numpy()
-        fields = {
-            "words": words.lengths,
-            "logs": words.holding(self._logs[places].take(numbers)).reduce(),
-            "others": words.where((places < 0).take(numbers)).to_lists(),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _look_up(documents: DataFrame, frequent: pa.Table) -> Column:
-    shared = share(documents.sparkSession, _FrequentWords(frequent))
-
-    @F.arrow_udf("words bigint, logs double, others array<string>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return map_slices(shared.value.look_up, texts, _LOOKUP_SLICE_BYTES)
-
-    return look_up("text")
-
-
-def score_with_unigrams(
-    documents: DataFrame, is_training: Column, most_broadcast_words: int = MOST_BROADCAST_WORDS
-) -> DataFrame:
-    """Every row with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` for ``text``.
-
-    The score sums ``log10((c + 0.1) / (N + 0.1 * (V + 1)))`` over the tokens, where the rows for
-    which ``is_training`` holds have the token c times among N tokens, V of them distinct. A token
-    is known if c is not 0. ``most_broadcast_words`` changes no result.
-
-    The text itself is dropped. A null text has only its end, and a null ``is_training`` counts as
-    false. Repeated rows each count. Other columns pass through, unless they have the new names.
+    def look_up(self, texts: SplitTexts) -> pa.Array:
+        """Per lower-cased text: its words, its frequent ones' summed log counts, and the others."""
+        words, numbers = split_words(texts.distinct.cast(pa.string())), texts.numbers
+        places = self._places(words.values)
+        rare = words.holding(np.arange(len(places))).where(places < 0)
+        holders = numbers.where((rare.lengths > 0).take(numbers.values))
+        others = rare.take(holders.values)
+        logs = np.bincount(words.row_numbers, self._logs[places], len(words))
+        fields = [
+            numbers.holding(words.lengths.take(numbers.values)).reduce(),
+            numbers.holding(logs.take(numbers.values)).reduce(dtype=np.float64),
+            Ragged(words.values.take(others.values), others.offsets[holders.offsets]).to_lists(),
+        ]
+        return pa.StructArray.from_arrays(fields, ["words", "logs", "others"])
+
+
+class UnigramModel:
+    """The token counts of some documents, stored under ``folder``.
+
+    A text scores the sum of ``log10((c + 0.1) / (N + 0.1 * (V + 1)))`` over its tokens, where the
+    documents have the token c times among N tokens, V of them distinct.
     """
-    count, token = F.col("count"), F.col("token")
-    with scratch_folder(documents.sparkSession) as folder:
-        counts = write_table(count_tokens(documents.where(is_training)), f"{folder}/counts")
+
+    def __init__(self, documents: DataFrame, folder: str, most_broadcast_words: int):
+        count, token = F.col("count"), F.col("token")
+        counts = write_table(count_tokens(documents), folder)
         levels = counts.groupBy(F.length(F.bin(count)).alias("bits"))
         levels = levels.agg(F.count("*").alias("tokens"), F.sum(count).alias("total")).collect()
-        total, distinct = (sum(level[name] for level in levels) for name in ("total", "tokens"))
+        self._total = sum(level.total for level in levels)
+        self._distinct = sum(level.tokens for level in levels)
         is_short = F.octet_length(token) <= _LONGEST_BROADCAST_WORD
         is_frequent = (count >= _least_frequent_count(levels, most_broadcast_words)) & is_short
         frequent = counts.where(is_frequent | (token == _END)).toArrow()
-        ends = sum(frequent.filter(pc.field("token") == _END)["count"].to_pylist())
-
-        rows = documents.withColumns(dict.fromkeys(_RESULTS, F.lit(0))).select(
-            F.struct("*").dropFields("text").alias("row"),
-            _look_up(documents, frequent).alias("found"),
-        )
-        rows = rows.withColumn("number", F.monotonically_increasing_id())
-        rows = write_table(rows, f"{folder}/rows")
-        others = rows.select("number", F.explode("found.others").alias("token"))
-        others = others.join(counts.where(~is_frequent), "token").groupBy("number")
-        others = others.agg(
-            F.count("*").alias("known"), F.sum(F.log10(count + SMOOTHING)).alias("logs")
-        )
-
-        tokens = F.col("found.words") + 1
-        unknown = F.size("found.others") - F.zeroifnull("known")
-        logs = F.col("found.logs") + F.zeroifnull("logs") + unknown * F.log10(F.lit(SMOOTHING))
-        whole = F.log10(F.lit(total + SMOOTHING * (distinct + 1)))
-        row = (
-            F.col("row")
-            .withField("n_tokens", tokens)
-            .withField("n_known", tokens - unknown - int(not ends))
-            .withField("train_tokens", F.lit(total).cast("long"))
-            .withField("base_score", logs + F.log10(F.lit(ends + SMOOTHING)) - tokens * whole)
-        )
-        scored = rows.join(others, "number", "left").select(row.alias("row"))
-        return cut_lineage(scored.select("row.*"))
+        self._ends = sum(frequent.filter(pc.field("token") == _END)["count"].to_pylist())
+        self._rare = counts.where(~is_frequent)
+        self.frequent = FrequentWords(frequent)
+
+    def add_scores(self, rows: DataFrame, found: DataFrame) -> DataFrame:
+        """Add the ``BASELINE`` columns, from what ``FrequentWords.look_up`` gave for each text.
+
+        Both tables name the text in ``number``. A token counts as known if c is not 0.
+        """
+        rare = found.select("number", F.explode("others").alias("token")).join(self._rare, "token")
+        rare_logs = F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_logs")
+        rare = rare.groupBy("number").agg(F.count("*").alias("rare"), rare_logs)
+        found = found.withColumn("others", F.size("others")).join(rare, "number", "left")
+
+        tokens, unknown = F.col("words") + 1, F.col("others") - F.zeroifnull("rare")
+        logs = F.col("logs") + F.zeroifnull("rare_logs") + unknown * math.log10(SMOOTHING)
+        whole = math.log10(self._total + SMOOTHING * (self._distinct + 1))
+        score = logs + math.log10(self._ends + SMOOTHING) - tokens * whole
+        known, total = tokens - unknown - int(not self._ends), F.lit(self._total).cast("long")
+        scores = found.select("number", tokens, known, total, score).toDF("number", *BASELINE)
+        return rows.join(scores, "number")

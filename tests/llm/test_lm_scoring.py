@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.attention import SYMBOLS, Pass, Shape, Windows
 from clicksieve.llm.batches import Ragged, offsets_of
-from clicksieve.llm.lm_scoring import LanguageModel, Training, score_with_attention
+from clicksieve.llm.lm_scoring import LanguageModel, Training, score_documents
 from clicksieve.llm.queries import language_model_scores
-from clicksieve.llm.unigram import score_with_unigrams
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, words_in
 
 IDS, CONTEXT = 3000, 8
@@ -110,7 +109,7 @@ def test_training_learns_to_look_further_back_than_the_last_word(spark):
 
     rows = documents(spark, enumerate([text(0), text(1), *(text(0) for _ in range(300))]))
     small_steps = Training(batch_windows=4)
-    scores = by_id(score_with_attention(rows, F.col("doc_id") > 1, training=small_steps))
+    scores = by_id(score_documents(rows, F.col("doc_id") > 1, training=small_steps))
     # Two bits for each of 300 picks is the best possible. The last word alone would cost four.
     assert -300 * math.log10(5) < scores[0].score < -290 * math.log10(4)
     assert scores[1].score < 2 * scores[0].score
@@ -131,21 +130,25 @@ def test_the_baseline_is_the_same_by_join_and_without_training(
     odd = [*ODD_TEXTS, "The the THE É é x", f"{'w' * 99} {'w' * 99} the", "x y " * 100_000]
     texts = dict(enumerate(odd))
     rows = documents(spark, texts.items())
-    scored = score_with_unigrams(rows, F.col("doc_id") >= first_trained, most_broadcast_words)
+    is_training = F.col("doc_id") >= first_trained
+    scored = score_documents(rows, is_training, most_broadcast_words=most_broadcast_words)
     training = {key for key in texts if key >= first_trained}
     assert baseline_of(by_id(scored)) == baseline_by_hand(texts, training)
 
 
-@pytest.mark.parametrize(
-    ("scorer", "column"), [(score_with_attention, "score"), (score_with_unigrams, "base_score")]
-)
-def test_odd_rows_and_clashing_columns(spark, scorer, column):
+def test_odd_rows_and_clashing_columns(spark):
     odd = [(1, "a b"), (1, "a b"), (None, "A B"), (2, None), (3, ""), (4, "a b " * 100_000)]
-    extras = dict.fromkeys([column, "ids", "row", "instalment", "number"], F.lit("mine"))
-    scored = scorer(documents(spark, odd).withColumns(extras), F.col("doc_id") < 4)
+    scores, others = ["score", "base_score"], ["ids", "row", "instalment", "number"]
+    extras = dict.fromkeys(scores + others, F.lit("mine"))
+    scored = score_documents(documents(spark, odd).withColumns(extras), F.col("doc_id") < 4)
     assert scored.count() == len(odd)
     rows = by_id(scored)
-    assert rows[1][column] == pytest.approx(rows[None][column], rel=1e-5)
-    assert rows[4][column] < rows[2][column] == pytest.approx(rows[3][column], rel=1e-5)
-    assert {row[name] for row in rows.values() for name in extras if name != column} == {"mine"}
-    assert scorer(documents(spark, []), F.lit(True)).count() == 0
+    for column in scores:
+        assert rows[1][column] == pytest.approx(rows[None][column], rel=1e-5)
+        assert rows[4][column] < rows[2][column] == pytest.approx(rows[3][column], rel=1e-5)
+    assert {row[name] for row in rows.values() for name in others} == {"mine"}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_corpus_without_any_word_keeps_its_rows(spark, rows):
+    assert score_documents(documents(spark, rows), F.lit(True)).count() == len(rows)
