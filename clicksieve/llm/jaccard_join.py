@@ -322,7 +322,10 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class's first document, with all columns. Rows without a ``doc_id`` stay."""
+    """One row of each class's first document, with all its columns whatever their names.
+
+    Null and empty texts stay, and so do rows without a ``doc_id``. Of repeated rows, one stays.
+    """
     classes = jaccard_join(documents, similarity)
     later = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     row = F.min_by(F.struct("*"), content_address(text_or_empty()))

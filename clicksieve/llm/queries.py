@@ -1,4 +1,4 @@
-"""Each corpus operator applied to its whole table, with one checkable row per document or piece."""
+"""Each corpus operator applied to its whole table, with one row per document or piece."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

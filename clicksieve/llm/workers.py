@@ -35,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(write_bytes(spark, path, content.getvalue()))
 
 
-def share(spark: SparkSession, value: Value) -> "Broadcast[Value]":
+def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Broadcast a value of bounded size, along with the code that tasks need to use it."""
     ship_library(spark)
     return spark.sparkContext.broadcast(value)
