@@ -1,7 +1,8 @@
 """Every job by area and by name, and the SQL that states a job's result where there is any."""
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -212,5 +213,5 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in
 
 def equivalent_sql(job: Job) -> str | None:
     """The job's result as DuckDB SQL over views of the input tables; None if there is none."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
