@@ -28,6 +28,8 @@ def start_screening(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Fills the cache first. Branches of the joins would each update the state at once.
+            batch.count()
             screened = lists.mark(batch).select(*batch.columns, verdict.alias("verdict"))
             append_batch(screened.where(accepted), f"{output_dir}/accepted", batch_id)
             append_batch(screened.where(~accepted), f"{output_dir}/blocked", batch_id)
