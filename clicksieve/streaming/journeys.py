@@ -14,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from clicksieve.operators.joins import keep_matching
 from clicksieve.operators.journeys import PAUSE_SECONDS, click_spans, number_journeys
 from clicksieve.schemas import USER
-from clicksieve.session import cached
 from clicksieve.sources.stored import KeyedTable
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
 from clicksieve.streaming.feeds import replay
-from clicksieve.streaming.queries import once_per_batch, start_query
+from clicksieve.streaming.queries import once_per_batch, start_query, stored_batch
 
 
 def journeys_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -42,7 +41,7 @@ def _within_reach(table: KeyedTable, clicks: DataFrame, pause_seconds: int) -> D
     return table.read(lambda rows: keep_matching(rows.where(is_recent), users, count))
 
 
-def _merge_clicks(table: KeyedTable, pause_seconds: int, batch: str, clicks: DataFrame) -> None:
+def _merge_clicks(table: KeyedTable, pause_seconds: int, batch: str, rows: DataFrame) -> None:
     """Upsert the journeys that new clicks fall into, and remove those that they swallowed."""
     journey, is_new = Window.partitionBy(*USER, "journey_number"), F.col("is_new")
     of_whole_journey = {
@@ -52,7 +51,7 @@ def _merge_clicks(table: KeyedTable, pause_seconds: int, batch: str, clicks: Dat
         "changed": F.bool_or(is_new).over(journey),
     }
     superseded = F.col("swallowed") & ~is_new
-    with cached(clicks):
+    with stored_batch(rows) as clicks:
         stored = _within_reach(table, clicks, pause_seconds).drop("end_date")
         arrived = click_spans(clicks, pause_seconds).withColumn("is_new", F.lit(True))
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(arrived)

@@ -18,13 +18,18 @@ from clicksieve.operators.ranking import roc_area
 from clicksieve.operators.weighting import with_label
 from clicksieve.plans.models.saved import SavedModel
 from clicksieve.schemas import CATEGORIES, NUMERIC_FEATURES
-from clicksieve.session import cached
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stored import SnapshotTable
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
 from clicksieve.streaming.feeds import replay
-from clicksieve.streaming.queries import append_batch, once_per_batch, read_appended, start_query
+from clicksieve.streaming.queries import (
+    append_batch,
+    once_per_batch,
+    read_appended,
+    start_query,
+    stored_batch,
+)
 
 
 def live_model_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -39,8 +44,8 @@ def start_model_refresh(
     saved = live_model_table(feed.sparkSession, output_dir)
 
     # Saving the model comes last: a batch that stops earlier is scored again by the same model.
-    def score_then_learn(batch_id: str, batch: DataFrame) -> None:
-        with cached(batch):
+    def score_then_learn(batch_id: str, arrived: DataFrame) -> None:
+        with stored_batch(arrived) as batch:
             usable, incomplete = split_complete(batch, CATEGORIES)
             append_batch(incomplete, quarantine_path(output_dir, "null_category_stream"), batch_id)
             model = saved.read()

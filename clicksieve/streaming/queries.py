@@ -1,6 +1,7 @@
 """Starting streaming queries, and sinks that take a repeated batch only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from clicksieve.session import core_count, is_single_machine, session_defaults
 from clicksieve.sources import files
 from clicksieve.sources.stored import StoredTable
+from clicksieve.sources.tables import write_table
+from clicksieve.sources.workspace import scratch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _PROVIDER = f"{_STATE_STORE}.providerClass"
@@ -69,6 +72,17 @@ def once_per_batch(
     return handle
 
 
+@contextmanager
+def stored_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch as a written table, for a sink that reads it more than once.
+
+    A cache will not do: whatever recomputed the batch would reopen the query's state stores, which
+    RocksDB refuses while another task has them.
+    """
+    with scratch_folder(batch.sparkSession) as folder:
+        yield write_table(batch, f"{folder}/batch")
+
+
 def append_batch(rows: DataFrame, folder: str, batch_id: int | str) -> None:
     """Append a batch to a Parquet table in a folder of its own, which a repeated batch replaces."""
     rows.write.parquet(f"{folder}/batch={batch_id}", mode="overwrite")

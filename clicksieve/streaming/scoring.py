@@ -10,7 +10,6 @@ from clicksieve.operators.cleaning import split_complete
 from clicksieve.operators.history import ClickHistory
 from clicksieve.operators.linear_model import LinearModel
 from clicksieve.schemas import PREDICTIONS
-from clicksieve.session import cached
 from clicksieve.sources.lines import parse_prediction_lines
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stages import Stage, run_stages
@@ -18,7 +17,7 @@ from clicksieve.sources.tables import read_table, table_path
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
 from clicksieve.streaming.feeds import replay
-from clicksieve.streaming.queries import append_batch, read_appended, start_query
+from clicksieve.streaming.queries import append_batch, read_appended, start_query, stored_batch
 
 SCORE_SPREAD = 8
 
@@ -36,8 +35,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each new click's probability to ``live_scores``; quarantine incomplete clicks."""
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def score(arrived: DataFrame, batch_id: int) -> None:
+        with stored_batch(arrived) as batch:
             usable, incomplete = split_complete(batch)
             append_batch(incomplete, quarantine_path(output_dir, "null_feature_stream"), batch_id)
             scores = model.score(history.add_features(usable)).select(PREDICTIONS.names)

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.operators.blacklists import Blacklists
 from clicksieve.plans.fraud.blacklists import read_blacklists
-from clicksieve.session import cached
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
 from clicksieve.streaming.feeds import replay
-from clicksieve.streaming.queries import append_batch, read_appended, start_query
+from clicksieve.streaming.queries import append_batch, read_appended, start_query, stored_batch
 
 
 def start_screening(
@@ -26,10 +25,8 @@ def start_screening(
     )
     accepted = F.col("verdict") == "accepted"
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Fills the cache first. Branches of the joins would each update the state at once.
-            batch.count()
+    def route(arrived: DataFrame, batch_id: int) -> None:
+        with stored_batch(arrived) as batch:
             screened = lists.mark(batch).select(*batch.columns, verdict.alias("verdict"))
             append_batch(screened.where(accepted), f"{output_dir}/accepted", batch_id)
             append_batch(screened.where(~accepted), f"{output_dir}/blocked", batch_id)
