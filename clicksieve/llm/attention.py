@@ -19,8 +19,11 @@ SYMBOLS = math.prod(LEVELS.values())
 
 Weights = dict[str, np.ndarray]
 
-# Logits are held within this, so that a softmax needs no pass to find its largest one.
-_LOGIT_LIMIT = 40
+# Logits are computed in bits, since powers of two cost half as much as those of e.
+_BITS_PER_NAT = math.log2(math.e)
+
+# Logits are held within this, so that no softmax has to find and subtract its own largest one.
+_LOGIT_LIMIT = 40 * _BITS_PER_NAT
 
 # Adam's two decay rates and its guard against division by zero.
 _MOMENTUM, _SQUARE_MOMENTUM, _GUARD = 0.9, 0.99, 1e-6
@@ -28,8 +31,8 @@ _MOMENTUM, _SQUARE_MOMENTUM, _GUARD = 0.9, 0.99, 1e-6
 # Which logits belong to which level, and which three of them lie on each symbol's path.
 _CHOICES = tuple(LEVELS.values())
 _LEVEL_STARTS = np.cumsum(_CHOICES) - _CHOICES
-_IN_LEVEL = np.repeat(np.eye(len(LEVELS), dtype=np.float32), _CHOICES, axis=1)
-_PATHS = np.indices(_CHOICES).reshape(len(LEVELS), -1) + _LEVEL_STARTS[:, None]
+_IN_LEVEL = np.repeat(np.eye(len(LEVELS), dtype=np.float32), _CHOICES, axis=0)
+_PATHS = np.array(list(np.ndindex(_CHOICES))) + _LEVEL_STARTS
 
 
 @dataclass(frozen=True)
@@ -67,26 +70,38 @@ def initial_weights(shape: Shape, symbol_shares: np.ndarray, seed: int) -> Weigh
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _exponentiate(bits: np.ndarray) -> np.ndarray:
+    if max(bits.max(initial=0), -bits.min(initial=0)) > _LOGIT_LIMIT:
+        bits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=bits)
+    return np.exp2(bits, out=bits)
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Along a short last axis, a product is several times faster than ``sum``."""
+    return _rows(values) @ np.ones(values.shape[-1], values.dtype)
+
+
 def _sums_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    sums = np.zeros((SYMBOLS, rows.shape[1]), np.float32)
     # Read as complex numbers, two columns are scattered at once.
-    for total, column in zip(sums.view(np.complex64).T, rows.view(np.complex64).T):
-        np.add.at(total, symbols, column)
-    return sums
+    pairs = rows.view(np.complex64)
+    sums = np.zeros(SYMBOLS * pairs.shape[1], np.complex64)
+    places = np.arange(len(sums)).reshape(SYMBOLS, -1).take(symbols, axis=0)
+    np.add.at(sums, places.ravel(), pairs.ravel())
+    return sums.view(np.float32).reshape(SYMBOLS, -1)
+
+
+def _by_level(values: np.ndarray) -> list[np.ndarray]:
+    return [values[..., start : start + size] for start, size in zip(_LEVEL_STARTS, _CHOICES)]
 
 
 def _weights_by_twig(weights: Weights) -> np.ndarray:
     """For each twig, the output weights of the three nodes on the way to it, side by side."""
     output = np.empty((*weights["twig"].shape[:-1], sum(_CHOICES)), np.float32)
-    trunk, branch, twig = np.split(output, _LEVEL_STARTS[1:], axis=-1)
+    trunk, branch, twig = _by_level(output)
     trunk[:], branch[:], twig[:] = weights["trunk"], weights["branch"][:, None], weights["twig"]
     return output.reshape(-1, *output.shape[2:])
 
@@ -94,8 +109,7 @@ def _weights_by_twig(weights: Weights) -> np.ndarray:
 class Pass:
     """One forward pass over a batch, which keeps what the backward pass needs.
 
-    ``log_chances`` holds the natural logarithm of each counted successor's probability, and
-    ``positions`` says where in the flattened windows each of them was predicted.
+    ``positions`` says where in the flattened windows each of the ``log_chances`` was predicted.
     """
 
     def __init__(self, weights: Weights, batch: Windows):
@@ -112,11 +126,12 @@ class Pass:
         self._distances = np.abs(distances)
         self._context = weights["embedding"].take(self._inputs, axis=0)
         self._own = self._context[:, self._first :]
-        self._queries = self._own @ weights["query"]
-        self._attention = _exponentiate(self._queries @ self._context.mT)
+        # Products with a transposed view are so slow that a copy pays off at once.
+        self._keys = self._context.mT.copy()
+        self._queries = self._own @ (weights["query"] * _BITS_PER_NAT)
+        self._attention = _exponentiate(self._queries @ self._keys)
         self._attention *= np.exp(weights["distance"]).take(self._distances) * (distances >= 0)
-        totals = _rows(self._attention) @ np.ones(len(steps), np.float32)
-        self._scale = (1 / totals).reshape(len(self._own), -1, 1)
+        self._scale = (1 / _row_sums(self._attention)).reshape(len(self._own), -1, 1)
         self._attended = self._attention @ self._context
         self._attended *= self._scale
         self._hidden = self._own @ weights["own"]
@@ -135,51 +150,74 @@ class Pass:
         self._groups = list(map(slice, [0, *ends], ends))
         self._output = _weights_by_twig(self._weights)
         logits = np.empty((len(counted), sum(_CHOICES)), np.float32)
-        for group, output in zip(self._groups, self._output):
+        for group, output in zip(self._groups, self._output * _BITS_PER_NAT):
             self._sorted[group].dot(output, logits[group])
 
         self._odds = _exponentiate(logits)
-        self._totals = _IN_LEVEL @ self._odds.T
-        self._right = _PATHS.take(successors.take(self._order), axis=1)
-        self._right += np.arange(0, logits.size, logits.shape[1])
-        self.log_chances = np.log(self._odds.take(self._right) / self._totals).sum(axis=0)
+        self._totals = self._odds @ _IN_LEVEL
+        self._right = _PATHS.take(successors.take(self._order), axis=0).ravel()
+        self._right += np.arange(len(self._right)) // len(LEVELS) * logits.shape[1]
+
+    @property
+    def log_chances(self) -> np.ndarray:
+        """The natural logarithm of each counted successor's probability."""
+        right_odds = self._odds.take(self._right).reshape(self._totals.shape)
+        return _row_sums(np.log(right_odds / self._totals))
 
     def gradients(self) -> Weights:
-        """The gradients of the batch's summed negative log-probabilities. Call this only once."""
-        weights = self._weights
+        """The gradients of the summed negative log-probabilities. This uses the pass up."""
+        d_hidden, by_level = self._back_through_output()
+        return self._back_through_attention(d_hidden) | by_level
+
+    def _back_through_output(self) -> tuple[np.ndarray, Weights]:
         d_logits = self._odds
-        d_logits *= (1 / self._totals).T @ _IN_LEVEL
-        d_logits.ravel()[self._right] -= 1
-        d_output, d_sorted = np.empty_like(self._output), np.empty_like(self._sorted)
-        backwards = self._output.mT.copy()
-        for group, backward, gradient in zip(self._groups, backwards, d_output):
-            self._sorted[group].T.dot(d_logits[group], gradient)
-            d_logits[group].dot(backward, d_sorted[group])
-        d_output = d_output.reshape(*_CHOICES[:2], *d_output.shape[1:])
-        d_trunk, d_branch, d_twig = np.split(d_output, _LEVEL_STARTS[1:], axis=-1)
-        d_hidden = np.zeros_like(self._hidden)
-        _rows(d_hidden)[self._order] = d_sorted
-        d_hidden *= 1 - np.square(self._hidden)
-
-        d_mixed = d_hidden @ weights["attended"].T.copy()
+        d_logits *= (1 / self._totals) @ _IN_LEVEL.T.copy()
+        np.subtract.at(d_logits.ravel(), self._right, np.float32(1))
+        d_output = np.empty_like(self._output)
+        # A last row of zeros serves all the positions that are not counted.
+        d_sorted = np.empty((len(self._order) + 1, self._sorted.shape[1]), np.float32)
+        d_sorted[-1] = 0
+        for group, backward, gradient in zip(self._groups, self._output.mT.copy(), d_output):
+            d_group = d_logits[group]
+            self._sorted[group].T.dot(d_group, gradient)
+            d_group.dot(backward, d_sorted[group])
+        squares = np.square(self._sorted, out=self._sorted)
+        d_sorted[:-1] *= np.subtract(1, squares, out=squares)
+        places = np.full(self._hidden.shape[:-1], len(self._order))
+        places.ravel()[self._order] = np.arange(len(self._order))
+        d_branches = d_output.reshape(*_CHOICES[:2], *d_output.shape[1:])
+        d_trunks = d_branches.sum(axis=1)
+        totals = (d_trunks.sum(axis=0), d_trunks, d_branches)
+        by_level = {name: _by_level(totals[depth])[depth] for depth, name in enumerate(LEVELS)}
+        return d_sorted.take(places, axis=0), by_level
+
+    def _back_through_attention(self, d_hidden: np.ndarray) -> Weights:
+        """Each array is used up while it is still in the processor's cache."""
+        back = {name: self._weights[name].T.copy() for name in ("query", "own", "attended")}
+        d_own_weights = (self._own.mT @ d_hidden).sum(axis=0)
+        d_own = d_hidden @ back["own"]
+        d_attended_weights = (self._attended.mT @ d_hidden).sum(axis=0)
+        d_mixed = d_hidden @ back["attended"]
         d_mixed *= self._scale
-        d_scores = d_mixed @ self._context.mT
-        d_scores -= (d_mixed * self._attended) @ np.ones_like(self._context[0].T, order="C")
+        self._attended *= d_mixed
+        means = _row_sums(self._attended).reshape(self._scale.shape)
+        d_scores = d_mixed @ self._keys
+        d_scores -= means
         d_scores *= self._attention
-        d_queries = d_scores @ self._context
-        d_context = self._attention.mT @ d_mixed
-        d_context += d_scores.mT @ self._queries
-        d_context[:, self._first :] += d_hidden @ weights["own"].T.copy()
-        d_context[:, self._first :] += d_queries @ weights["query"].T.copy()
+        d_distance = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
+        d_context = d_scores.mT @ self._queries
+        d_context *= 1 / _BITS_PER_NAT
+        d_queries = np.matmul(d_scores, self._context, out=self._queries)
+        d_query_weights = (self._own.mT @ d_queries).sum(axis=0)
+        d_own += d_queries @ back["query"]
+        d_context[:, self._first :] += d_own
+        d_context += self._attention.mT @ d_mixed
         return {
             "embedding": _sums_by_symbol(self._inputs.ravel(), _rows(d_context)),
-            "query": (self._own.mT @ d_queries).sum(axis=0),
-            "distance": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel()),
-            "own": (self._own.mT @ d_hidden).sum(axis=0),
-            "attended": (self._attended.mT @ d_hidden).sum(axis=0),
-            "trunk": d_trunk.sum(axis=(0, 1)),
-            "branch": d_branch.sum(axis=1),
-            "twig": d_twig,
+            "query": d_query_weights,
+            "distance": d_distance,
+            "own": d_own_weights,
+            "attended": d_attended_weights,
         }
 
 

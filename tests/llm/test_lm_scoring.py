@@ -56,9 +56,11 @@ def baseline_of(rows: dict) -> dict:
     return {key: tuple(row[name] for name in BASELINE) for key, row in rows.items()}
 
 
-def test_gradients_match_finite_differences(model):
+@pytest.mark.parametrize("context_only", [0, 3])
+def test_gradients_match_finite_differences(model, context_only):
     draw = np.random.default_rng(2)
     batch = Windows(draw.integers(SYMBOLS, size=(6, CONTEXT + 1)), draw.random((6, CONTEXT)) < 0.8)
+    batch.counted[:, :context_only] = False
     for name, gradient in Pass(model.weights, batch).gradients().items():
         step = (draw.normal(size=gradient.shape) * 0.003).astype("f4")
         moved = (model.weights | {name: model.weights[name] + move} for move in (step, -step))
@@ -66,6 +68,14 @@ def test_gradients_match_finite_differences(model):
         assert (down - up) / 2 == pytest.approx((gradient * step).sum(), rel=0.02, abs=2e-5), name
 
 
+def test_huge_weights_give_finite_chances_and_gradients(model):
+    symbols = np.random.default_rng(4).integers(SYMBOLS, size=(6, CONTEXT + 1))
+    huge = {name: model.weights[name] * 300 for name in ("query", "trunk", "branch", "twig")}
+    forward = Pass(model.weights | huge, Windows(symbols, np.ones((6, CONTEXT), bool)))
+    assert np.isfinite(forward.log_chances).all()
+    assert all(np.isfinite(gradient).all() for gradient in forward.gradients().values())
+
+
 def test_a_position_sees_all_earlier_symbols_and_no_later_one(model):
     symbols = np.tile(np.arange(CONTEXT + 1) * 7, (2, 1))
     symbols[1, 4] = 999
