@@ -82,8 +82,12 @@ def _inspect(
     tables: FeatureTables, source: str, raw: DataFrame, clicks: DataFrame, strict: bool
 ) -> None:
     name = click_table(source, tables.suffix)
-    write_report(tables.spark, tables.folder, name, cleaning_report(raw, clicks))
+    report = cleaning_report(raw, clicks)
+    write_report(tables.spark, tables.folder, name, report)
     _, rejected = split_complete(clicks.drop(*COUNT_FEATURES), CATEGORIES)
+    if not any(report["null_counts"][category] for category in CATEGORIES):
+        # No scan is needed, but the quarantine of an earlier run must still be replaced.
+        rejected = rejected.limit(0)
     quarantine(rejected, tables.folder, tables.rejected_name(source), strict=strict)
 
 
