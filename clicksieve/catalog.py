@@ -79,6 +79,7 @@ from clicksieve.plans.predictions.files import (
     prediction_summary,
     write_submission_with_header,
 )
+from clicksieve.plans.predictions.monitoring import new_codes_after_training, score_stability
 from clicksieve.plans.predictions.stored_model import score_with_stored_model
 from clicksieve.plans.quality.inspection import null_report, profile_raw_tables, train_test_drift
 from clicksieve.plans.quality.repeats import dedup_clicks, dedup_effect_by_channel
@@ -155,6 +156,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         prediction_summary,
         check_submission,
         score_with_stored_model,
+        new_codes_after_training,
+        score_stability,
     ),
     "evaluation": (
         roc_auc,

@@ -101,6 +101,7 @@ INPUT_TABLES = {
     "test_clicks": RAW_TEST,
     "train_sample": RAW_TRAIN,
     "test_sample": RAW_TEST,
+    "later_clicks": RAW_TEST,
     "click_lines": CLICK_LINES,
     "prediction_lines": PREDICTION_LINES,
     "holdout_scores": HOLDOUT_SCORES,

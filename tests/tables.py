@@ -179,6 +179,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         ],
         device_blacklist=[entry | {"device": device} for device in (9, 9, None, 77, 4040)],
         model_weights=[*weights, {"term": "ip", "weight": -1e-6}],
+        later_clicks=_awkward_test(chance, 120),
     )
 
 
@@ -221,4 +222,5 @@ def write_learnable_tables(folder: Path, seed: int = 11) -> str:
         test_clicks=test(500, unseen_app=50),
         train_sample=train(1200),
         test_sample=test(200, unseen_app=60),
+        later_clicks=test(200, unseen_app=70),
     )

@@ -16,6 +16,7 @@ JOBS_WITH_LOOKUPS = [
     "blacklist_effect_by_channel",
     "encode_test_with_train_labels",
     "lockstep_ip_rings",
+    "new_codes_after_training",
     "past_install_rate_features",
     "paths_to_first_install",
     "single_column_click_counts",
@@ -42,6 +43,7 @@ JOBS_THAT_SPREAD_HOT_KEYS = [
     "pooled_click_counts",
     "prepare_feature_tables",
     "refresh_feature_table",
+    "score_stability",
     "single_column_click_counts",
     "top_ips_per_channel",
     "trailing_click_counts",
