@@ -1,6 +1,7 @@
 """What Python tasks need on the executors: this library's code and small shared values."""
 
 import io
+import threading
 import uuid
 import zipfile
 from pathlib import Path
@@ -16,23 +17,28 @@ from clicksieve.sources.workspace import output_folder
 Value = TypeVar("Value")
 
 _ARCHIVE = f"clicksieve-{uuid.uuid4().hex}.zip"
+_SHIPPING = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, whether or not the executors have it installed."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(clicksieve.__file__).parent
+    context, package = spark.sparkContext, Path(clicksieve.__file__).parent
     # Imported from an archive, the library came with --py-files and is on the executors already.
     if not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{output_folder(spark, None, 'library')}/{_ARCHIVE}"
-    context.addPyFile(write_bytes(spark, path, content.getvalue()))
+    # Spark refuses a second file of the same name, which operators in two threads could add.
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = f"{output_folder(spark, None, 'library')}/{_ARCHIVE}"
+            context.addPyFile(write_bytes(spark, path, _zipped(package)))
 
 
 def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
