@@ -3,6 +3,7 @@
 ``randomSplit`` and ``sample`` draw by partition and position, so their result changes with the
 number of files and cores. Here a row's fate is a hash of the row itself, and needs no shuffle.
 Only the sample of raw rows also hashes where a row is stored, and so changes if its files do.
+``add_positional_split`` offers Spark's own draw, for comparisons with jobs that use it.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.rows import stable_draw
 from clicksieve.schemas import IP_AND_CATEGORIES, TIME_FEATURES
+from clicksieve.sources.workspace import cut_lineage
 
 # The seed of every random choice, the share of rows to train on, and the share for trial runs.
 SEED = 1234
@@ -26,6 +28,20 @@ def add_split(clicks: DataFrame, train_share: float = TRAIN_SHARE, seed: int = S
     return clicks.withColumn("split", F.when(in_train, "train").otherwise("validation"))
 
 
+def add_positional_split(
+    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add ``split`` by ``randomSplit``, which draws equal rows apart and varies with partitioning.
+
+    The rows are stored first. Otherwise the two sides could see different partitions, and a row
+    could land on both or on neither.
+    """
+    sides = cut_lineage(rows).randomSplit([float(train_share), 1.0 - train_share], seed)
+    named = zip(sides, ("train", "validation"))
+    train, validation = (side.withColumn("split", F.lit(name)) for side, name in named)
+    return train.union(validation)
+
+
 def add_fold(clicks: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, by ``OWN_VALUES``: a number from 0 to ``folds - 1``, each equally likely."""
     return clicks.withColumn("fold", F.floor(stable_draw(OWN_VALUES, seed) * folds).cast("int"))

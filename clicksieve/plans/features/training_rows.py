@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.cleaning import distinct_clicks, split_complete
 from clicksieve.operators.features import add_time_features, clicks_with_features
-from clicksieve.operators.sampling import SEED, TRAIN_SHARE, add_split, sample_stored_rows
+from clicksieve.operators.sampling import (
+    SEED,
+    TRAIN_SHARE,
+    add_positional_split,
+    add_split,
+    sample_stored_rows,
+)
 from clicksieve.operators.weighting import (
     add_class_weights,
     class_weighted_moments,
@@ -26,10 +32,20 @@ def class_weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_validation_split(
-    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    by_position: bool = False,
 ) -> DataFrame:
-    """Each train click marked for training or validation, as every model job marks it."""
+    """Each train click marked for training or validation, as every model job marks it.
+
+    With ``by_position``, Spark's ``randomSplit`` draws instead, which depends on the partitioning.
+    """
     clicks = distinct_clicks(read_table(spark, data_dir, "train_clicks"))
+    if by_position:
+        return add_positional_split(clicks, train_share, seed)
     timed = add_time_features(clicks, origin=None)
     return add_split(timed, train_share, seed).select(*clicks.columns, "split")
 

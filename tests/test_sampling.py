@@ -25,9 +25,11 @@ def clicks() -> list[dict]:
     ]
 
 
-def test_the_split_is_fair_within_labels_days_and_addresses(spark, tmp_path, clicks):
+@pytest.mark.parametrize("by_position", [False, True])
+def test_the_split_is_fair_within_labels_days_and_addresses(spark, tmp_path, clicks, by_position):
     data_dir = write_tables(tmp_path, train_clicks=clicks + clicks[:500])
-    split = train_validation_split(spark, data_dir).toArrow().to_pandas()
+    split = train_validation_split(spark, data_dir, by_position=by_position).toArrow().to_pandas()
+    assert split.click_time.is_unique
     assert len(split) == len(clicks) and set(split.split) == {"train", "validation"}
     for group in (split.is_attributed, split.click_time.dt.date, split.ip.fillna(-1)):
         for _, sides in split.split.groupby(group):
