@@ -107,6 +107,14 @@ def test_a_rerun_replaces_the_earlier_output(spark, tiny_dir, output_dir):
     assert prepare_feature_tables(spark, tiny_dir, output_dir).count() == 6
 
 
+def test_a_rerun_on_clean_clicks_empties_the_quarantine(spark, tiny_dir, tmp_path, output_dir):
+    clean_dir = write_tables(tmp_path / "clean", train_clicks=[click()])
+    for data_dir, expected in [(tiny_dir, 1), (clean_dir, 0)]:
+        prepare_feature_tables(spark, data_dir, output_dir)
+        rejected = spark.read.parquet(quarantine_path(output_dir, "null_category_test"))
+        assert rejected.count() == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [
