@@ -2,9 +2,9 @@
 
 Documents are routed to shards by the MinHash of their words, so related ones tend to meet. Each
 shard builds a BM25 inverted index with the statistics of the whole corpus. A window's seed document
-queries it, and its best unused neighbours fill the window. The one that overflows is cut, and seeds
-the next window (Staniszewski et al., "Structured packing in LLM training improves long context
-utilization", 2023). Only a shard's last sequence can fall short.
+queries it with all its words, and its best unused neighbours fill the window. The one that
+overflows is cut, and seeds the next window (Staniszewski et al., "Structured packing in LLM
+training improves long context utilization", 2023). Only a shard's last sequence can fall short.
 """
 
 from collections.abc import Iterator
@@ -44,6 +44,9 @@ _SEQUENCES = f"sequence_id bigint, ids binary, pieces array<{_PIECE}>"
 _TERM_BUCKETS = 2**18
 _ROUTES = 2**16
 
+# A posting list that names this share of a shard's documents is faster to add up as a full row.
+_DENSE_SHARE = 1 / 8
+
 _SEQUENCES_PER_SHARD = 2**32
 _ID_SLICE_BYTES = 2 * MEBIBYTE
 
@@ -55,8 +58,6 @@ class Packing:
     sequence_tokens: int = 2048
     end_id: int = 1
     """The id that follows every document."""
-    query_terms: int = 32
-    """A seed's query is this many of its words: those of highest weight that others have too."""
     shard_tokens: int = 4_000_000
     """The size of a shard of the index. A task needs about 40 bytes for each of these."""
 
@@ -94,25 +95,30 @@ class ShardIndex:
         length = terms.lengths[self._documents] / mean_length
         self._weights = idf[term % len(idf)] * saturated(frequency, length)
         lists = Ragged(self._documents, run_offsets(term))
-        self._list_offsets, self._list_of = lists.offsets, lists.row_numbers
-        by_document = np.sort(self._documents << 32 | np.arange(len(term))) & 0xFFFFFFFF
-        own_postings = np.bincount(self._documents, minlength=len(terms))
-        self._postings_of = Ragged(by_document, offsets_of(own_postings))
+        self._list_offsets, numbers = lists.offsets, lists.row_numbers
+
+        is_dense = lists.lengths >= _DENSE_SHARE * len(terms)
+        row, dense = np.cumsum(is_dense) - 1, is_dense[numbers]
+        self._rows = np.zeros((is_dense.sum(), len(terms)), np.float32)
+        self._rows[row[numbers[dense]], self._documents[dense]] = self._weights[dense]
+
+        by_document = np.sort(self._documents << 32 | numbers) & 0xFFFFFFFF
+        own = Ragged(by_document, offsets_of(np.bincount(self._documents, minlength=len(terms))))
+        self._lists_of = own.where(~is_dense[by_document])
+        self._rows_of = own.holding(row[by_document]).where(is_dense[by_document])
         self.is_unused = np.ones(len(terms), bool)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's query."""
-        own = self._postings_of[seed]
-        if len(own) > query_terms:
-            own = own[np.argpartition(self._weights[own], -query_terms)[-query_terms:]]
-        lists = self._list_of[own]
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for all the words of the seed."""
+        lists, count = self._lists_of[seed], len(self.is_unused)
         starts = self._list_offsets[lists]
         postings = ranges(starts, self._list_offsets[lists + 1] - starts)
-        return np.bincount(self._documents[postings], self._weights[postings], len(self.is_unused))
+        rare = np.bincount(self._documents[postings], self._weights[postings], count)
+        return rare + self._rows[self._rows_of[seed]].sum(axis=0)
 
-    def neighbours(self, seed: int, query_terms: int) -> Iterator[int]:
+    def neighbours(self, seed: int) -> Iterator[int]:
         """The unused documents by falling score, ties in their order. Each is used once taken."""
-        scores = np.where(self.is_unused, self.scores(seed, query_terms), -1)
+        scores = np.where(self.is_unused, self.scores(seed), -1)
         while scores[best := int(scores.argmax())] >= 0:
             scores[best], self.is_unused[best] = -1, False
             yield best
@@ -127,7 +133,7 @@ def packing_order(index: ShardIndex, tokens: list[int], packing: Packing) -> lis
             index.is_unused[order[-1]] = False
             filled = tokens[order[-1]]
         else:
-            for neighbour in index.neighbours(order[-1], packing.query_terms):
+            for neighbour in index.neighbours(order[-1]):
                 order.append(neighbour)
                 filled += tokens[neighbour]
                 if filled >= packing.sequence_tokens:
