@@ -47,6 +47,9 @@ _ROUTES = 2**16
 # A posting list that names this share of a shard's documents is faster to add up as a full row.
 _DENSE_SHARE = 1 / 8
 
+# Neighbours are ranked in lots that grow by this factor, so a window of tiny texts needs few.
+_RANKED_AT_ONCE = 16
+
 _SEQUENCES_PER_SHARD = 2**32
 _ID_SLICE_BYTES = 2 * MEBIBYTE
 
@@ -83,6 +86,13 @@ class _Lexicon:
         return Ragged(hashes, np.searchsorted(starts, ids.offsets))
 
 
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of so many of the highest scores, falling, with ties in their order."""
+    least = np.partition(scores, -count)[-count]
+    places = np.append(np.flatnonzero(scores > least), np.flatnonzero(scores == least)[:count])
+    return places[np.argsort(-scores[places], stable=True)[:count]]
+
+
 class ShardIndex:
     """A BM25 inverted index of one shard's documents, from which used ones are taken out."""
 
@@ -118,10 +128,12 @@ class ShardIndex:
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """The unused documents by falling score, ties in their order. Each is used once taken."""
-        scores = np.where(self.is_unused, self.scores(seed), -1)
-        while scores[best := int(scores.argmax())] >= 0:
-            scores[best], self.is_unused[best] = -1, False
-            yield best
+        scores, wanted = self.scores(seed), _RANKED_AT_ONCE
+        while (unused := np.flatnonzero(self.is_unused)).size:
+            for best in unused[_highest(scores[unused], min(wanted, len(unused)))].tolist():
+                self.is_unused[best] = False
+                yield best
+            wanted *= _RANKED_AT_ONCE
 
 
 def packing_order(index: ShardIndex, tokens: list[int], packing: Packing) -> list[int]:
