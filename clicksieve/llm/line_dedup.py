@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from clicksieve.llm.expressions import WORD, add_fields, let, text_or_empty
 from clicksieve.session import shuffle_width
 
-_PLACE = ("doc_id", "start", "lines")
+# The version is a hash that tells different texts with the same id apart.
+_DOCUMENT = ["doc_id", "version"]
+_PLACE = (*_DOCUMENT, "start", "lines")
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def _mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _by_document(chunks: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("start", "lines", "fingerprint"))
-    return chunks.groupBy("doc_id").agg(listed.alias("chunks"))
+    return chunks.groupBy(_DOCUMENT).agg(listed.alias("chunks"))
 
 
 def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
@@ -131,10 +133,10 @@ def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
         return F.transform("chunks", filled)
 
-    chunks = texts.select("doc_id", F.inline(line_chunks(text_or_empty(), chunking)))
+    chunks = texts.select(*_DOCUMENT, F.inline(line_chunks(text_or_empty(), chunking)))
     suspects = _by_document(_mark_repeats(chunks, ["fingerprint"]).where("has_twin"))
-    contents = texts.join(suspects, "doc_id").select(
-        "doc_id", F.inline(let(F.split(text_or_empty(), "\n"), cut_out))
+    contents = texts.join(suspects, _DOCUMENT).select(
+        *_DOCUMENT, F.inline(let(F.split(text_or_empty(), "\n"), cut_out))
     )
     return _mark_repeats(contents, ["fingerprint", "content"]).where("has_earlier")
 
@@ -167,15 +169,20 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     A chunk stays where it comes first, by ``doc_id`` and then by line, so no line is lost to the
     corpus. A short line that repeats by itself is no chunk, and stays.
 
-    Null and empty texts stay as they are, and so do rows without a ``doc_id``. Rows that share one
-    are a single document, not copies of each other: all get the least of their texts, cleaned.
-    Long texts are read whole. Other columns pass through, unless they have the added ones' names.
+    Null and empty texts stay as they are, and so do rows without a ``doc_id``. Rows with the same
+    id and text are a single document, not copies of each other. Different texts under one id are
+    cleaned as documents of their own, in the order of their hashes. Long texts are read whole.
+    Other columns pass through, unless they have the added ones' names.
     """
-    named = documents.where(F.col("doc_id").isNotNull())
+    named, version = documents.where(F.col("doc_id").isNotNull()), F.xxhash64("text")
     # The texts are shuffled here, once. Both joins below read that same shuffle.
-    texts = named.groupBy("doc_id").agg(F.min("text").alias("text"))
-    marked = texts.join(_by_document(_repeated_chunks(texts, chunking)), "doc_id", "left")
-    cleaned = add_fields(marked, _without(F.col("text"), F.col("chunks"))).drop("chunks")
+    texts = named.groupBy("doc_id", version.alias("version")).agg(F.min("text").alias("text"))
+    marked = texts.join(_by_document(_repeated_chunks(texts, chunking)), _DOCUMENT, "left")
+    cleaned = marked.select(*_DOCUMENT, _without(F.col("text"), F.col("chunks")))
+
+    # The version and the outcome borrow the names of columns that are to be replaced.
+    rows = named.drop("removed_lines").withColumn("text", version)
+    rows = rows.join(cleaned.toDF("doc_id", "text", "removed_lines"), ["doc_id", "text"])
     none_removed = dict.fromkeys(["removed_chunks", "removed_lines"], F.lit(0).cast("long"))
     unnamed = documents.where(F.col("doc_id").isNull()).withColumns(none_removed)
-    return unnamed.unionByName(named.drop("text", *none_removed).join(cleaned, "doc_id"))
+    return unnamed.unionByName(add_fields(rows, F.col("removed_lines")))

@@ -84,6 +84,17 @@ def test_colliding_fingerprints_and_a_hot_chunk_change_nothing(spark):
     assert cleaned == cleaned_in_one_pass(spark, texts)
 
 
+def test_different_texts_under_one_id_keep_their_own_lines(spark):
+    writer = Writer()
+    passage, own = writer.sentence(60), writer.lines(2)
+    texts = [*(f"{line}\n{passage}" for line in own), "", None]
+    rows = documents(spark, [(7, text) for text in texts]).withColumn("version", F.col("text"))
+    cleaned = {row.version: row.text for row in remove_repeated_chunks(rows).collect()}
+    assert (cleaned.pop(""), cleaned.pop(None)) == ("", None)
+    assert all(before.startswith(after) for before, after in cleaned.items())
+    assert sorted("\n".join(cleaned.values()).split("\n")) == sorted([*own, passage])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     block = "first line\nsecond line"
     same = [(1, block), (1, block), *enumerate(ODD_TEXTS * 2, 3), (None, block)]
