@@ -31,6 +31,7 @@ from clicksieve.functions.constants import constant_rows
 from clicksieve.llm.batches import MEBIBYTE, sliced
 from clicksieve.llm.expressions import text_or_empty
 from clicksieve.llm.warc_records import (
+    HTTP_MESSAGE,
     RECORD_END,
     BrokenArchiveError,
     Header,
@@ -39,6 +40,7 @@ from clicksieve.llm.warc_records import (
     open_file,
     read_content,
     read_header,
+    split_http,
 )
 from clicksieve.llm.workers import ship_library
 from clicksieve.operators.joins import attach_lookup
@@ -55,9 +57,15 @@ SIDECAR = "archive string, offset bigint, length bigint, record_type string, url
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _NORMALISED = "source string, archive string, sidecar string, records bigint, error string"
-_RECORDS = "archive string, offset bigint, fields map<string,string>, content binary"
+_RECORDS = (
+    "archive string, offset bigint, fields map<string,string>, http_header binary, content binary"
+)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -74,12 +82,14 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Target-URI": quote(page["url"] or "about:blank", safe=string.punctuation),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Page-ID": page["page_id"],
+        "Content-Type": f"{HTTP_MESSAGE}; msgtype=response",
     }
+    http_header = _HTTP_HEADER % len(page["payload"])
     if not is_revisit:
-        return format_record(fields | {"Content-Type": "text/html; charset=utf-8"}, page["payload"])
+        return format_record(fields, http_header + page["payload"])
     original = _record_id(page["refers_to"], page["digest"])
     fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original}
-    return format_record(fields, b"")
+    return format_record(fields, http_header)
 
 
 def _with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
@@ -104,7 +114,8 @@ def write_archives(
 
     The payload is the ``html`` in UTF-8, and empty if that is null. Of pages with equal payloads of
     ``least_revisited_bytes`` or more, the smallest ``page_id`` is the response and the others are
-    revisits without content. A file is closed once it holds ``archive_bytes`` before compression.
+    revisits. As in a crawl, a response is an HTTP message, and a revisit is only its header. A file
+    is closed once it holds ``archive_bytes`` before compression.
 
     Repeated rows are each written, with the same type. A page without an id is never revisited. A
     null ``url`` becomes ``about:blank``, and spaces and control characters in one are escaped. No
@@ -213,7 +224,9 @@ def read_sidecars(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(entries: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records that sidecar entries point to: ``archive``, ``offset``, ``fields``, ``content``.
 
-    Each stretch of ``split_bytes`` of a file is read by itself. Field names are in lower case.
+    Field names are in lower case. An HTTP message has its body in ``content``, as it was sent, and
+    the rest in ``http_header``, which is null for other records. Each stretch of ``split_bytes`` of
+    a file is read by itself.
     """
     spark = entries.sparkSession
     ship_library(spark)
@@ -225,8 +238,9 @@ def read_records(entries: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFram
                 packed = file.read_at(member["length"], member["offset"])
                 stream = io.BytesIO(zlib.decompress(packed, _GZIP_WINDOW))
                 header = read_header(stream)
-                content = b"".join(read_content(stream, header))
-                yield {"archive": archive, **member, "fields": header.fields, "content": content}
+                http_header, content = split_http(header, b"".join(read_content(stream, header)))
+                parts = {"fields": header.fields, "http_header": http_header, "content": content}
+                yield {"archive": archive, **member, **parts}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

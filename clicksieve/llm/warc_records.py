@@ -3,6 +3,7 @@
 Nothing here holds more than a header and a block of bytes in memory, whatever a record's size.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ _LONGEST_HEADER = 16 * 2**20
 
 RECORD_END = 2 * _LINE_END
 
+# The media type of a record that holds an HTTP message, and the blank line after such a header.
+HTTP_MESSAGE = "application/http"
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
+
 
 class BrokenArchiveError(ClicksieveError, ValueError):
     """A stream does not go on as a WARC file must."""
@@ -80,6 +85,15 @@ def read_content(stream: BinaryIO, header: Header) -> Iterator[bytes]:
         yield block
 
 
+def split_http(header: Header, content: bytes) -> tuple[bytes | None, bytes]:
+    """A record's HTTP header, if it holds an HTTP message, and the payload that follows."""
+    if not header.fields.get("content-type", "").lower().startswith(HTTP_MESSAGE):
+        return None, content
+    blank_line = _HTTP_HEADER_END.search(content)
+    end = blank_line.end() if blank_line else len(content)
+    return content[:end], content[end:]
+
+
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for an address in Hadoop's form, whose path is not percent-encoded."""
     scheme, _, rest = address.partition(":")

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import http.client
+import io
 import json
 import random
 from collections import Counter
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm import warc
 from clicksieve.llm.queries import archive_round_trip
 from clicksieve.llm.tables import PAGES
-from clicksieve.llm.warc_records import format_record
+from clicksieve.llm.warc_records import Header, format_record, split_http
 from clicksieve.session import session_settings
 from clicksieve.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from tests.checks import assert_matches_sql, rows_of
@@ -108,5 +110,30 @@ def test_revisits_odd_rows_and_clashing_columns(spark, tmp_path, limits):
     assert len(list(tmp_path.glob("in/*.warc.gz"))) > 3
 
 
+def test_a_response_is_an_http_message_and_a_revisit_only_its_header(spark, tmp_path):
+    html = "<p>é</p>\r\n\r\n" * 20
+    round_trip(table(spark, [(1, "http://a/", html), (2, "http://b/", html)], PAGES), tmp_path)
+    records = warc.read_records(warc.read_sidecars(spark, f"{tmp_path}/out")).collect()
+    bodies = {record.fields["warc-type"]: record.content for record in records}
+    assert bodies == {"response": html.encode(), "revisit": b""}
+    for record in records:
+        message = io.BytesIO(record.http_header)
+        assert message.readline() == b"HTTP/1.1 200 OK\r\n"
+        assert int(http.client.parse_headers(message)["Content-Length"]) == len(html.encode())
+
+
+@pytest.mark.parametrize(
+    "media_type, http_header, payload",
+    [
+        ("Application/HTTP;msgtype=response", b"HTTP/1.0 200 OK\nA: b\n\n", b"\r\n\r\nbody"),
+        ("application/http", b"HTTP/1.1 304 Not Modified\r\n", b""),
+        ("text/plain", None, b"HTTP/1.1 200 OK\r\n\r\nquoted"),
+    ],
+)
+def test_only_an_http_message_is_split_at_its_first_blank_line(media_type, http_header, payload):
+    header = Header(b"", {"content-type": media_type})
+    assert split_http(header, (http_header or b"") + payload) == (http_header, payload)
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     assert round_trip(table(spark, [], PAGES), tmp_path).count() == 0
