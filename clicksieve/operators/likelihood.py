@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clicksieve.errors import ModelSizeError
+from clicksieve.errors import ConvergenceError, ModelSizeError
 from clicksieve.functions.constants import constant
 from clicksieve.functions.probability import log_loss, sigmoid
 from clicksieve.functions.rows import row_sum
@@ -33,7 +33,8 @@ _LOSS_NOISE = 1e-10
 class Optimum:
     """The best coefficients on the features' own scales, and the mean loss that they leave.
 
-    Where ``is_reached`` is false, they are only the best that were found.
+    Where ``is_reached`` is false, the loss is at its least but the coefficients go on growing,
+    as they do for classes that can be separated.
     """
 
     intercept: float
@@ -54,6 +55,7 @@ class _Search:
         self.best[0] = math.log(summary.positives / summary.negatives)
         self.best_loss = math.inf
         self.step = np.zeros_like(self.best)
+        self.promised_gain = math.inf
         self.converged = False
 
     def trial(self) -> dict[str, list[float]]:
@@ -70,6 +72,7 @@ class _Search:
         upper = np.zeros((len(self.best), len(self.best)))
         upper[np.triu_indices(len(self.best))] = sums.curvature
         self.step = np.linalg.lstsq(upper + np.triu(upper, 1).T, sums.gradient, rcond=1e-12)[0]
+        self.promised_gain = self.step @ sums.gradient / (2 * self.total_weight)
         self.converged = bool(np.abs(self.step).max() < _FINAL_STEP)
 
     def optimum(self) -> Optimum:
@@ -109,6 +112,7 @@ def maximise_likelihood(rows: DataFrame, group: str, features: Sequence[str]) ->
 
     A row stands for ``positives`` installs and ``negatives`` other clicks, which may be weights.
     Groups that lack a class are left out. The rows are read once per step, so cache them first.
+    If the steps run out while a group's loss can still fall, a ``ConvergenceError`` is raised.
     """
     trial, chance = F.col("trial"), F.col("chance")
     scaled = {
@@ -140,6 +144,9 @@ def maximise_likelihood(rows: DataFrame, group: str, features: Sequence[str]) ->
         for group_sums in evaluated.groupBy(group).agg(*sums).collect():
             searches[group_sums[group]].advance(group_sums)
 
-    if unsettled := [name for name, search in searches.items() if not search.converged]:
+    unsettled = [name for name, search in searches.items() if not search.converged]
+    if falling := [name for name in unsettled if searches[name].promised_gain > _LOSS_NOISE]:
+        raise ConvergenceError(f"the loss of {falling} still falls after {_MOST_PASSES} steps")
+    if unsettled:
         log.warning("no finite optimum was reached for %s; the classes may be separable", unsettled)
     return {name: search.optimum() for name, search in searches.items()}
