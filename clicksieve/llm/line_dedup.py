@@ -5,6 +5,10 @@ at the lines around it (Bjørner et al., "Content-dependent chunking for differe
 the local maximum approach", 2010). A boundary depends only on the lines near it, so a block is cut
 in the same places wherever it stands.
 
+The chunks at a block's edges also hold the lines around it. So the shortest passage that starts at
+each line, and the shortest that ends there, are chunks too. Together they cover all the words of
+any repeated passage of whole lines, whatever its neighbours.
+
 Only fingerprints are shuffled for most chunks. Those whose fingerprint comes twice are compared
 byte by byte, so a hash collision never costs any text.
 """
@@ -16,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.llm.expressions import WORD, add_fields, let, text_or_empty
+from clicksieve.llm.expressions import WORD, add_fields, count_of, let, text_or_empty
 from clicksieve.session import shuffle_width
 
 # The version is a hash that tells different texts with the same id apart.
@@ -33,7 +37,7 @@ class Chunking:
     horizon: int = 1
     """A chunk has more lines than this, and ``2 * horizon + 1`` on average."""
     passage_words: int | None = 50
-    """A line of more words is an unwrapped passage, and also counts as a chunk by itself."""
+    """A run of one or more lines with more words than this is a passage."""
     fingerprint_bits: int = 64
     """Fewer bits send more chunks to the byte comparison; the result stays the same."""
 
@@ -67,54 +71,97 @@ def _lines_of(lines: Column, chunk: Column) -> Column:
 
 
 def _span(start: Column, lines: Column) -> Column:
-    return F.struct(start.alias("start"), lines.alias("lines"))
+    """Both numbers in one, since Spark takes quadratic time to unite arrays of structs."""
+    return F.shiftleft(start.cast("long"), 32) + lines
+
+
+def _block_spans(lines: Column, chunking: Chunking) -> Column:
+    """The content-defined chunks with two or more lines that are not blank."""
+
+    def as_block(start: Column, end: Column) -> Column:
+        filled = F.filter(F.slice(lines, start + 1, end - start), lambda line: line.rlike(WORD))
+        return F.when(F.size(filled) >= 2, _span(start, end - start))
+
+    def spans(starts: Column) -> Column:
+        ends = F.slice(F.array_append(starts, F.size(lines)), 2, F.size(starts))
+        return F.array_compact(F.zip_with(starts, ends, as_block))
+
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    rolling = let(hashes, lambda bound: _rolling_hashes(bound, chunking.window_lines))
+    return let(let(rolling, lambda bound: _chunk_starts(bound, chunking.horizon)), spans)
+
+
+def _passage_spans(lines: Column, words: int) -> Column:
+    """The shortest runs of over so many words that start, or end, at each line that has a word."""
+
+    def number_per_word(line: Column, at: Column) -> Column:
+        is_passage = line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}\S")
+        count = F.when(is_passage, words + 1).otherwise(count_of(line, WORD))
+        return F.array_repeat(at, count.cast("int"))
+
+    def spans(line_of: Column) -> Column:
+        def from_word(last_line: Column, word: Column) -> Column:
+            first_line = F.get(line_of, word)
+            opens_line = ~first_line.eqNullSafe(F.get(line_of, word - 1))
+            closes_line = ~last_line.eqNullSafe(F.get(line_of, word + (words + 1)))
+            return F.when(opens_line | closes_line, _span(first_line, last_line - first_line + 1))
+
+        last_lines = F.slice(line_of, words + 1, F.size(line_of))
+        return F.array_compact(F.transform(last_lines, from_word))
+
+    return let(F.flatten(F.transform(lines, number_per_word)), spans)
+
+
+def _fingerprinted(lines: Column, spans: Column, chunking: Chunking) -> Column:
+    def as_chunk(span: Column) -> Column:
+        start, count = F.shiftright(span, 32).cast("int"), (span % 2**32).cast("int")
+        unused_bits = 64 - chunking.fingerprint_bits
+        fingerprint = F.shiftright(F.xxhash64(F.slice(lines, start + 1, count)), unused_bits)
+        return F.struct(
+            start.alias("start"), count.alias("lines"), fingerprint.alias("fingerprint")
+        )
+
+    return F.transform(spans, as_chunk)
 
 
 def line_chunks(text: Column, chunking: Chunking = Chunking()) -> Column:
-    """A text's removable chunks: ``start`` (from line 0), ``lines`` and ``fingerprint``.
+    """A text's content-defined chunks: ``start`` (from line 0), ``lines`` and ``fingerprint``.
 
-    They are the chunks with two or more lines that are not blank, and the passages of one line.
+    Only those with two or more lines that are not blank are listed.
     """
 
     def chunks(lines: Column) -> Column:
-        def spans(starts: Column) -> Column:
-            ends = F.slice(F.array_append(starts, F.size(lines)), 2, F.size(starts))
-            return F.zip_with(starts, ends, lambda start, end: _span(start, end - start))
-
-        def is_block(chunk: Column) -> Column:
-            return F.size(F.filter(_lines_of(lines, chunk), lambda line: line.rlike(WORD))) >= 2
-
-        def as_passage(line: Column, at: Column) -> Column:
-            is_passage = line.rlike(rf"^\s*+(?:\S++\s++){{{chunking.passage_words}}}\S")
-            return F.when(is_passage, _span(at, F.lit(1)))
-
-        def fingerprinted(chunk: Column) -> Column:
-            unused_bits = 64 - chunking.fingerprint_bits
-            fingerprint = F.shiftright(F.xxhash64(_lines_of(lines, chunk)), unused_bits)
-            return chunk.withField("fingerprint", fingerprint)
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(hashes, lambda bound: _rolling_hashes(bound, chunking.window_lines))
-        starts = let(rolling, lambda bound: _chunk_starts(bound, chunking.horizon))
-        found = F.filter(let(starts, spans), is_block)
-        if chunking.passage_words is not None:
-            found = F.concat(found, F.array_compact(F.transform(lines, as_passage)))
-        return F.transform(found, fingerprinted)
+        return _fingerprinted(lines, _block_spans(lines, chunking), chunking)
+
+    return let(F.split(text, "\n"), chunks)
+
+
+def removable_chunks(text: Column, chunking: Chunking = Chunking()) -> Column:
+    """A text's ``line_chunks`` and its shortest passages, which may overlap. Each comes once."""
+    if chunking.passage_words is None:
+        return line_chunks(text, chunking)
+
+    def chunks(lines: Column) -> Column:
+        passages = _passage_spans(lines, chunking.passage_words)
+        spans = F.array_union(_block_spans(lines, chunking), passages)
+        return _fingerprinted(lines, spans, chunking)
 
     return let(F.split(text, "\n"), chunks)
 
 
 def _mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``has_earlier`` and ``has_twin``: whether an earlier chunk, or any other, has this key.
+    """Add ``has_earlier`` and ``has_twin``: whether a chunk wholly before, or any, shares its key.
 
-    A key's rows are first compared in salted cells, and only each cell's first row meets the other
-    cells' first rows. No task sees all the copies of a frequent chunk.
+    A key's rows are first compared in cells salted by document. Only each cell's first row, and the
+    few that overlap it, meet those of other cells. No task sees all the copies of a frequent chunk.
     """
-    salt = F.pmod(F.xxhash64(*_PLACE), F.lit(shuffle_width(rows.sparkSession))).cast("int")
+    salt = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(shuffle_width(rows.sparkSession))).cast("int")
     cell = Window.partitionBy(*key, "cell").orderBy(*_PLACE)
-    has_earlier = F.col("has_earlier") | (F.row_number().over(cell) > 1)
-    has_twin = F.col("has_twin") | has_earlier | F.lead("start").over(cell).isNotNull()
-    marks = {"has_earlier": has_earlier, "has_twin": has_twin}
+    end = F.struct(*_DOCUMENT, (F.col("start") + F.col("lines")).alias("start"))
+    first_end = F.first(end).over(cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    has_earlier = F.col("has_earlier") | (F.struct(*_DOCUMENT, "start") >= first_end)
+    neighbour = F.coalesce(F.lag("start").over(cell), F.lead("start").over(cell))
+    marks = {"has_earlier": has_earlier, "has_twin": F.col("has_twin") | neighbour.isNotNull()}
     rows = rows.withColumns({"cell": salt} | dict.fromkeys(marks, F.lit(False))).withColumns(marks)
     return rows.withColumn("cell", F.when(F.col("has_earlier"), F.col("cell"))).withColumns(marks)
 
@@ -133,7 +180,7 @@ def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
         return F.transform("chunks", filled)
 
-    chunks = texts.select(*_DOCUMENT, F.inline(line_chunks(text_or_empty(), chunking)))
+    chunks = texts.select(*_DOCUMENT, F.inline(removable_chunks(text_or_empty(), chunking)))
     suspects = _by_document(_mark_repeats(chunks, ["fingerprint"]).where("has_twin"))
     contents = texts.join(suspects, _DOCUMENT).select(
         *_DOCUMENT, F.inline(let(F.split(text_or_empty(), "\n"), cut_out))
@@ -167,7 +214,8 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     """Every row, with repeated chunks cut from ``text``, ``removed_chunks`` and ``removed_lines``.
 
     A chunk stays where it comes first, by ``doc_id`` and then by line, so no line is lost to the
-    corpus. A short line that repeats by itself is no chunk, and stays.
+    corpus. A copy that overlaps that first one is no repeat. A short line that repeats by itself is
+    no chunk, and stays. Chunks that overlap each count as removed, but their lines count once.
 
     Null and empty texts stay as they are, and so do rows without a ``doc_id``. Rows with the same
     id and text are a single document, not copies of each other. Different texts under one id are

@@ -9,7 +9,7 @@ from clicksieve.llm.expressions import text_or_empty
 from clicksieve.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks
 from clicksieve.llm.queries import deduplicated_lines
 from tests.checks import plan_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, stored
+from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, stored, words_in
 
 
 def chunks_of(spark, texts: dict, chunking: Chunking = Chunking()) -> dict:
@@ -17,14 +17,26 @@ def chunks_of(spark, texts: dict, chunking: Chunking = Chunking()) -> dict:
     return {key: sorted(chunk[:2] for chunk in chunks) for key, chunks in rows.collect()}
 
 
+def shortest_passages(lines: list[str]) -> set[tuple[int, int]]:
+    counts, found = [len(words_in(line)) for line in lines], set()
+    for edge in (at for at, count in enumerate(counts) if count):
+        for onward in (range(edge, len(lines)), range(edge, -1, -1)):
+            words = 0
+            for at in onward:
+                if (words := words + counts[at]) > 50:
+                    found.add((min(edge, at), abs(at - edge) + 1))
+                    break
+    return found
+
+
 def cleaned_in_one_pass(spark, texts: dict) -> dict:
-    seen, cleaned = set(), {}
+    first_ends, cleaned = {}, {}
     for key, chunks in sorted(chunks_of(spark, texts).items()):
         lines, removed = texts[key].split("\n"), set()
-        for start, count in chunks:
-            if (content := tuple(lines[start : start + count])) in seen:
+        for start, count in sorted({*chunks, *shortest_passages(lines)}):
+            content = tuple(lines[start : start + count])
+            if first_ends.setdefault(content, (key, start + count)) <= (key, start):
                 removed.update(range(start, start + count))
-            seen.add(content)
         cleaned[key] = "\n".join(line for at, line in enumerate(lines) if at not in removed)
     return cleaned
 
@@ -65,6 +77,26 @@ def test_a_single_line_goes_only_if_it_is_a_passage(spark):
     assert [rows[0].text, rows[1].text] == [texts[0], texts[1].replace(f"{passage}\n", "")]
 
 
+def test_a_passage_of_short_lines_goes_whole_between_any_neighbours(spark):
+    writer, texts, expected = Writer(), [], []
+    even = [[50 // lines + 1] * lines for lines in range(2, 7)]
+    for widths in [*even, [45, 10, 3], [3, 10, 45], [2, 60, 2], [30, 0, 21], [1] * 51]:
+        passage = [" ".join(writer.words(width)) for width in widths]
+        for copy in range(6):
+            before, after = writer.lines(copy), writer.lines(5 - copy)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    rows = by_id(remove_repeated_chunks(documents(spark, enumerate(texts))))
+    assert [rows[key].text for key in range(len(texts))] == expected
+
+
+def test_a_passage_that_overlaps_itself_stays_whole_where_it_comes_first(spark):
+    refrain, chorus = Writer().lines(2)
+    texts = ["\n".join(lines) for lines in ([refrain] * 7, [refrain] * 8, [chorus] * 30)]
+    rows = by_id(remove_repeated_chunks(documents(spark, enumerate(texts))))
+    assert [rows[key].text for key in range(3)] == [texts[0], "", "\n".join([chorus] * 5)]
+
+
 def test_the_corpus_matches_one_sequential_pass_with_one_shuffle_of_its_texts(spark, medium_dir):
     result, texts = deduplicated_lines(spark, medium_dir), stored(medium_dir)
     cleaned = {key: row.text for key, row in by_id(result).items()}
