@@ -6,16 +6,21 @@ segment whole. Each passage is a query, and block-max WAND returns all segments
 a share of the highest possible score. A retrieved item is then checked word by word against the
 whole document.
 
+A long unbroken run of an item's words is a leak too, however small a share of the item it is. Such
+runs may score too little for the search, so they are looked up by their hashes.
+
 The index is broadcast in shards of a checked size, and the documents are never shuffled for it. A
 benchmark that needs several shards costs one scan of the corpus for each.
 """
 
 import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,9 +33,10 @@ from clicksieve.llm.batches import (
     hash_windows,
     map_slices,
     offsets_of,
+    run_offsets,
     split_words,
 )
-from clicksieve.llm.bm25 import BlockMaxIndex, rarity, saturated
+from clicksieve.llm.bm25 import BlockMaxIndex, rarity, saturated, tally
 from clicksieve.llm.expressions import content_address, let, text_or_empty, words_of
 from clicksieve.llm.workers import share, ship_library
 from clicksieve.sources.workspace import cut_lineage
@@ -60,7 +66,11 @@ class Matching:
     least_words: int = 8
     """Fewer found words are no evidence, so a short answer alone never flags a document."""
     shard_bytes: int = 8 * MEBIBYTE
-    """The item text per broadcast shard, whose index takes about twelve times as much."""
+    """The item text per broadcast shard, whose BM25 index takes about twelve times as much."""
+    crossing_words: int = 13
+    """An unbroken run of this many words that leads from the question into the answer is a leak."""
+    run_words: int = 16
+    """So is one of this many within either part, where a stock phrase is likelier."""
 
 
 def as_cloze(items: DataFrame) -> DataFrame:
@@ -80,17 +90,29 @@ def _plain_words(texts: pa.Array) -> Ragged:
     return split_words(pc.utf8_lower(texts), _PUNCTUATION)
 
 
-def _terms(words: Ragged) -> Ragged:
-    terms = hash_windows(words.holding(hash_strings(words.values)), _TERM_WORDS)
+def _hashed(words: Ragged) -> Ragged:
+    return words.holding(hash_strings(words.values))
+
+
+def _terms(hashes: Ragged, width: int = _TERM_WORDS) -> Ragged:
+    terms = hash_windows(hashes, width)
     return terms.holding(terms.values.view(np.int64))
 
 
+def _runs(words: list[str], width: int) -> zip:
+    return zip(*(words[step:] for step in range(width)))
+
+
+def _run_set(words: list[str], width: int) -> set[tuple]:
+    return set(_runs(words, width))
+
+
 def _segments(items: DataFrame, matching: Matching) -> DataFrame:
     """The ``terms`` of each segment. A part too short to be evidence borrows from the other."""
 
     @F.arrow_udf("array<bigint>")
     def terms(segments: pa.Array) -> pa.Array:
-        return _terms(split_words(segments)).to_lists()
+        return _terms(_hashed(split_words(segments))).to_lists()
 
     words, asked, least = F.col("words"), F.col("asked"), matching.least_words
     question = F.slice(words, 1, F.greatest(asked, F.lit(least)))
@@ -120,8 +142,29 @@ def _postings(segments: DataFrame) -> DataFrame:
     return cut_lineage(weighted.select("shard", "item", "segment", "term", "weight"))
 
 
+class _RunIndex:
+    """Which items hold each run of so many words."""
+
+    def __init__(self, words: pa.Array, width: int):
+        self._width = width
+        lengths = pc.list_value_length(words).to_numpy()
+        runs = _terms(_hashed(Ragged(words.flatten(), offsets_of(lengths))), width)
+        distinct, numbers = np.unique(runs.values, return_inverse=True)
+        numbers, items, _ = tally(numbers, runs.row_numbers)
+        self._runs, self._holders = pd.Index(distinct), Ragged(items, run_offsets(numbers))
+
+    def matches(self, hashes: Ragged) -> Iterator[tuple[int, int]]:
+        """Each pair of a text and an item that have the hash of a run in common."""
+        runs = _terms(hashes, self._width)
+        numbers = self._runs.get_indexer(runs.values)
+        known = runs.holding(numbers).where(numbers >= 0)
+        for text in np.flatnonzero(known.lengths):
+            for item in np.unique(self._holders.take(np.unique(known[text])).values):
+                yield text, item
+
+
 class _Shard:
-    """Some of the items, with the index of their segments."""
+    """Some of the items, with the indexes of their segments and of their runs."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, matching: Matching):
         self._matching = matching
@@ -130,13 +173,19 @@ class _Shard:
         _, first, entries = np.unique(segment, return_index=True, return_inverse=True)
         self._item_of = np.searchsorted(self._items["item"].to_numpy(), item[first])
         self._index = BlockMaxIndex(term, entries, weight)
+        shortest_run = min(matching.crossing_words, matching.run_words)
+        self._run_index = _RunIndex(self._items["words"].combine_chunks(), shortest_run)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
         words = _plain_words(texts)
+        hashes = _hashed(words)
+        retrieved = self._retrieve(_terms(hashes))
+        for text, item in self._run_index.matches(hashes):
+            retrieved.setdefault(text, {}).setdefault(item, 0.0)
         leaks = [[] for _ in range(len(texts))]
-        for text, scores in self._retrieve(_terms(words)).items():
-            runs = set(self._runs(words[text].to_pylist()))
+        for text, scores in retrieved.items():
+            runs = cache(partial(_run_set, words[text].to_pylist()))
             verified = (self._verify(item, score, runs) for item, score in scores.items())
             leaks[text] = list(filter(None, verified))
         return pa.array(leaks, pa.list_(_LEAK))
@@ -157,15 +206,24 @@ class _Shard:
             best.setdefault(text, {})[item] = score
         return best
 
-    def _runs(self, words: list[str]) -> zip:
-        return zip(*(words[step:] for step in range(self._matching.ngram_words)))
+    def _shares_long_run(self, item: dict, runs: Callable[[int], set]) -> bool:
+        words, asked, reach = item["words"], item["asked"], self._matching.crossing_words - 1
+        around_border = words[max(asked - reach, 0) : asked + reach]
+        return any(
+            not runs(width).isdisjoint(_runs(stretch, width))
+            for stretch, width in [(around_border, reach + 1), (words, self._matching.run_words)]
+        )
 
-    def _verify(self, number: int, score: float, runs: set[tuple]) -> tuple | None:
+    def _verify(self, number: int, score: float, runs: Callable[[int], set]) -> tuple | None:
+        """The item as a leak, if it is one. ``runs`` gives the document's runs of any width."""
         [item], matching = self._items.slice(number, 1).to_pylist(), self._matching
-        is_shared = [run in runs for run in self._runs(item["words"])]
+        ngrams = runs(matching.ngram_words)
+        is_shared = [run in ngrams for run in _runs(item["words"], matching.ngram_words)]
         is_found = np.convolve(is_shared, np.ones(matching.ngram_words)) > 0
         overlaps = [part.sum() / max(len(part), 1) for part in np.split(is_found, [item["asked"]])]
-        if is_found.sum() < matching.least_words or max(overlaps) < matching.least_overlap:
+        if is_found.sum() < matching.least_words:
+            return None
+        if max(overlaps) < matching.least_overlap and not self._shares_long_run(item, runs):
             return None
         return item["item_id"], min(score, 1.0), *overlaps
 
@@ -208,7 +266,8 @@ def find_leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``; see ``as_cloze``. A leak has the
     ``item_id``, its best retrieval ``score``, and the shares of its words that were found:
     ``question_overlap`` and ``answer_overlap``. Case, line breaks and punctuation around words are
-    ignored. All items that leak are listed, by id, so ties lose nothing.
+    ignored. All items that leak are listed, by id, so ties lose nothing. An item that only a long
+    run of its words retrieved has the score 0.
 
     Null texts, questions and answers count as empty. An item of fewer than ``least_words`` words
     never leaks, and one that is repeated is listed once. Without items, nothing is contaminated.

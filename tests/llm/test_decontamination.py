@@ -76,6 +76,26 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert {row.text: [(leak[0], *leak[2:]) for leak in row.leaks] for row in rows} == cases
 
 
+@pytest.mark.parametrize("length, asked", [(59, 40), (300, 200)])
+def test_a_long_unbroken_run_leaks_wherever_the_answer_begins(spark, length, asked):
+    writer = Writer()
+    words = writer.words(length)
+    leaking = [
+        words[asked - 27 : asked + 13],
+        *(words[start : start + 13] for start in range(asked - 12, asked)),
+        *(words[start : start + 16] for start in range(length - 15)),
+    ]
+    clean = [
+        words[asked - 6 : asked + 6],
+        words[asked - 15 : asked],
+        [*words[asked - 8 : asked + 3], "x", *words[asked : asked + 8]],
+    ]
+    texts = [" ".join(writer.words(30) + run + writer.words(30)) for run in leaking + clean]
+    items = as_cloze(table(spark, [(1, " ".join(words))], "item_id bigint, text string"))
+    found = leaked_ids(find_leaks(documents(spark, enumerate(texts)), items))
+    assert found == dict(enumerate([[1]] * len(leaking) + [[]] * len(clean)))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = Writer().sentence(20)
     odd_items = [(1, text), (1, text), (2, text), (None, text), *enumerate(ODD_TEXTS, 3)]
