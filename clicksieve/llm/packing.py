@@ -5,6 +5,9 @@ shard builds a BM25 inverted index with the statistics of the whole corpus. A wi
 queries it with all its words, and its best unused neighbours fill the window. The one that
 overflows is cut, and seeds the next window (Staniszewski et al., "Structured packing in LLM
 training improves long context utilization", 2023). Only a shard's last sequence can fall short.
+
+A busy route is divided into lanes by a second MinHash, and a busy lane by a hash of the whole text.
+Only a lane that is still large, such as a flood of copies, is dealt out row by row.
 """
 
 from collections.abc import Iterator
@@ -12,10 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.constants import constant
 from clicksieve.functions.rows import stable_draw
 from clicksieve.llm.batches import (
     MEBIBYTE,
@@ -44,6 +46,9 @@ _SEQUENCES = f"sequence_id bigint, ids binary, pieces array<{_PIECE}>"
 _TERM_BUCKETS = 2**18
 _ROUTES = 2**16
 
+# A lane of up to this share of a shard is never parted, so a shard may be larger by as much.
+_WHOLE_LANE_SHARE = 1 / 4
+
 # A posting list that names this share of a shard's documents is faster to add up as a full row.
 _DENSE_SHARE = 1 / 8
 
@@ -193,7 +198,7 @@ def _portions(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa
 
 
 def _tokenise(documents: DataFrame, subwords: Subwords, lexicon: _Lexicon) -> DataFrame:
-    """Each document's ``ids``, its number of ``words``, and the ``route`` of their MinHash."""
+    """Each document's ``ids``, its count of ``words``, and two MinHashes: ``route``, ``fork``."""
     shared = share(documents.sparkSession, (subwords, lexicon))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +206,7 @@ def _tokenise(documents: DataFrame, subwords: Subwords, lexicon: _Lexicon) -> Da
         for batch in sliced(batches, "text", SLICE_BYTES):
             ids = own_subwords.encode(batch["text"])
             terms = own_lexicon.terms(ids)
+            rehashed = terms.holding(mix(terms.values))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -208,11 +214,12 @@ def _tokenise(documents: DataFrame, subwords: Subwords, lexicon: _Lexicon) -> Da
                     "tokens": ids.lengths + 1,
                     "words": terms.lengths,
                     "route": (mix(terms.reduce(np.minimum)) % _ROUTES).astype(np.int32),
+                    "fork": (mix(rehashed.reduce(np.minimum)) % _ROUTES).astype(np.int32),
                 }
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        tokenise, "doc_id bigint, ids binary, tokens bigint, words bigint, route int"
+        tokenise, "doc_id bigint, ids binary, tokens bigint, words bigint, route int, fork int"
     )
 
 
@@ -233,13 +240,41 @@ def _holders(documents: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), _TERM_BUCKETS)
 
 
+def _join_lanes(documents: DataFrame, lane_tokens: np.ndarray, **figures: np.ndarray) -> DataFrame:
+    """Add the figures of each document's ``lane``. As literals, they would weigh on every task."""
+    lanes = np.flatnonzero(lane_tokens)
+    table = pa.table({"lane": lanes} | {name: values[lanes] for name, values in figures.items()})
+    return documents.join(F.broadcast(documents.sparkSession.createDataFrame(table)), "lane")
+
+
+def _divided(
+    documents: DataFrame, lane_tokens: np.ndarray, key: Column
+) -> tuple[DataFrame, np.ndarray]:
+    """Divide each ``lane`` by the key, the busier the finer, and count the new lanes' tokens.
+
+    This adds at most ``_ROUTES`` lanes.
+    """
+    parts = np.ceil(lane_tokens / max(lane_tokens.sum(), 1) * _ROUTES).astype(np.int64)
+    documents = _join_lanes(documents, lane_tokens, first=offsets_of(parts), parts=parts)
+    finer = F.col("first") + F.pmod(key, F.col("parts"))
+    documents = documents.withColumn("lane", finer).drop("first", "parts")
+    lane, tokens = documents.groupBy("lane").agg(F.sum("tokens")).toArrow().columns
+    return documents, np.bincount(lane.to_numpy(), tokens.to_numpy(), 1).astype(np.int64)
+
+
 def _with_shards(documents: DataFrame, route_tokens: np.ndarray, packing: Packing) -> DataFrame:
-    """Lay the routes end to end and cut them into equal shards; a hot route spans many."""
-    offsets = offsets_of(route_tokens)
+    """Lay the routes' lanes end to end and cut them into even shards; a hot lane spans many."""
+    documents, lane_tokens = documents.withColumnRenamed("route", "lane"), route_tokens
+    for key in (F.col("fork"), F.xxhash64("ids")):
+        documents, lane_tokens = _divided(documents, lane_tokens, key)
+    offsets = offsets_of(lane_tokens)
     shards = max(1, -(-int(offsets[-1]) // packing.shard_tokens))
-    edges = constant((offsets / max(offsets[-1], 1) * shards).tolist(), "array<double>")
-    low, high = edges[F.col("route")], edges[F.col("route") + 1]
-    shard = F.floor(low + stable_draw(["doc_id", "ids"], seed=0) * (high - low)).cast("int")
+    edges = offsets / max(offsets[-1], 1) * shards
+    documents = _join_lanes(documents, lane_tokens, low=edges, width=np.diff(edges))
+    low, width = F.col("low"), F.col("width")
+    draw = stable_draw(["doc_id", "ids"], seed=0)
+    place = F.when(width > _WHOLE_LANE_SHARE, draw).otherwise(0.5)
+    shard = F.floor(low + place * width).cast("int")
     routed = documents.select(shard.alias("shard"), "doc_id", "ids")
     # Hashing so few keys would give some tasks several shards and others none.
     return routed.repartitionById(min(shards, shuffle_width(documents.sparkSession)), "shard")
