@@ -4,6 +4,8 @@ Copies of a click share its address. Once the raw rows are partitioned by ``ip``
 removed and any aggregate or window keyed by the address can follow without moving a row again.
 That does not hold up for a gateway, an address with so many rows that it would swamp its task. The
 rows of gateways stay spread over the cluster and are only ever combined from partial results.
+
+The number of partitions follows the number of rows, so a task needs no more memory on a longer log.
 """
 
 from collections.abc import Callable
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.cleaning import distinct_clicks
 from clicksieve.operators.joins import hot_keys
-from clicksieve.session import core_count, shuffle_width
+from clicksieve.session import partition_by_keys, task_count
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -23,14 +25,6 @@ def _is_among(addresses: list[int | None]) -> Column:
     return F.coalesce(F.expr(f"ip IN ({listed})"), F.col("ip").isNull() & (None in addresses))
 
 
-def _by_address(ordinary: DataFrame) -> DataFrame:
-    width = shuffle_width(ordinary.sparkSession)
-    if width > core_count(ordinary.sparkSession):
-        return ordinary.repartition("ip")
-    # Left open, this width makes Spark merge the gateways' tasks into one that runs last and alone.
-    return ordinary.repartition(width, "ip")
-
-
 def per_address(
     raw: DataFrame, step: Step, gateway_step: Step | None = None, clean: Step = distinct_clicks
 ) -> DataFrame:
@@ -43,8 +37,11 @@ def per_address(
         clean: Turns raw rows into clicks.
     """
     gateways = [address.ip for address in hot_keys(raw, ["ip"]).collect()]
+    rows = raw.count()
     if not gateways:
-        return step(clean(raw.repartition("ip")))
+        return step(clean(partition_by_keys(raw, ["ip"], rows)))
     is_gateway = _is_among(gateways)
-    ordinary = step(clean(_by_address(raw.where(~is_gateway))))
+    # Left open, this width makes Spark merge the gateways' tasks into one that runs last and alone.
+    width = task_count(raw.sparkSession, rows)
+    ordinary = step(clean(raw.where(~is_gateway).repartition(width, "ip")))
     return ordinary.unionByName((gateway_step or step)(clean(raw.where(is_gateway))))

@@ -1,7 +1,7 @@
 """Helpers around the caller's Spark session. Sizing the cluster is left to spark-submit."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
@@ -38,6 +38,18 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return cores * max(math.ceil(rows / (cores * TASK_ROWS.of(spark))), 1)
 
 
+def partition_by_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle at most ``row_count`` rows by key, into more tasks the more rows there are.
+
+    Spark's own choice goes by compressed bytes and ends at the session's shuffle width. Narrow rows
+    take many times those bytes once a task groups or sorts them.
+    """
+    spark = rows.sparkSession
+    if row_count <= TASK_ROWS.of(spark):
+        return rows.repartition(*keys)
+    return rows.repartition(task_count(spark, row_count), *keys)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""
