@@ -8,18 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.operators.cleaning import split_complete
 from clicksieve.operators.history import ClickHistory
+from clicksieve.operators.joins import attach_lookup, keep_matching
 from clicksieve.operators.linear_model import LinearModel
 from clicksieve.schemas import PREDICTIONS
+from clicksieve.settings import BROADCAST_ROWS
 from clicksieve.sources.lines import parse_prediction_lines
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.stages import Stage, run_stages
-from clicksieve.sources.tables import read_table, table_path
+from clicksieve.sources.tables import read_table, table_path, write_table
 from clicksieve.sources.workspace import output_folder
 from clicksieve.streaming.dedup import first_copies
 from clicksieve.streaming.feeds import replay
 from clicksieve.streaming.queries import append_batch, read_appended, start_query, stored_batch
 
-SCORE_SPREAD = 8
+_MATCHED_CLICK = ("click_id", "ip", "channel", "click_time")
 
 MATCHED_PAIRS = (
     "click_id bigint, probability double, ip bigint, channel int, click_time timestamp_ntz"
@@ -71,29 +73,52 @@ def stream_score_clicks(
     return read_appended(spark, f"{output_dir}/live_scores", PREDICTIONS)
 
 
-def _join_by_id(scores: DataFrame, clicks: DataFrame, spread: int) -> DataFrame:
-    salted = scores.withColumn("salt", F.pmod(F.hash("probability"), spread))
-    copies = clicks.withColumn("salt", F.explode(F.lit(list(range(spread)))))
-    return salted.join(copies, ["click_id", "salt"]).drop("salt")
+def _clicks_and_scores(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_click = F.col("side") == "click"
+    clicks = arrivals.where(is_click).select(*_MATCHED_CLICK, "side")
+    return clicks, arrivals.where(~is_click).select(PREDICTIONS.names)
+
+
+def _join_by_id(scores: DataFrame, clicks: DataFrame, most_clicks: int) -> DataFrame:
+    joined = attach_lookup(scores, clicks, ["click_id"], lookup_rows=most_clicks)
+    return joined.dropna(subset="side").drop("side")
+
+
+def _new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs whose later half has just arrived. A small batch shuffles no earlier row."""
+    new_clicks, new_scores = _clicks_and_scores(arrived)
+    old_clicks, old_scores = _clicks_and_scores(earlier)
+    clicks, score_count = old_clicks.union(new_clicks), new_scores.count()
+    if score_count <= BROADCAST_ROWS.of(arrived.sparkSession):
+        clicks = keep_matching(clicks, new_scores.select("click_id"), score_count)
+    of_new_scores = _join_by_id(new_scores, clicks, score_count)
+    return of_new_scores.union(_join_by_id(old_scores, new_clicks, new_clicks.count()))
 
 
 def start_matching(
-    clicks: DataFrame,
-    lines: DataFrame,
-    output_dir: str,
-    every: str | None = None,
-    spread: int = SCORE_SPREAD,
+    clicks: DataFrame, lines: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct pair of a click and a score to ``matched`` once both have arrived.
 
-    Repeats are removed before the join, so an id is hot only if it gets a flood of different
-    scores. Against such a scorer, ``spread`` deals each id's scores to that many tasks, at the
-    price of keeping every click that often. It must stay the same when the query is resumed.
+    Each click and score is kept once, in the table ``match_arrivals``, and every batch is joined
+    with it. Repeats are removed before that, so an id is hot only if it gets a flood of different
+    scores. Those are spread over the tasks like the rows of any hot key.
     """
-    known = first_copies(clicks.select("click_id", "ip", "channel", "click_time"), ["click_id"])
+    arrivals = f"{output_dir}/match_arrivals"
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived = write_table(batch, f"{arrivals}/batch={batch_id}", ["side"])
+        schema = f"{MATCHED_PAIRS}, batch bigint, side string"
+        stored = read_appended(batch.sparkSession, arrivals, schema)
+        pairs = _new_pairs(arrived, stored.where(F.col("batch") < batch_id))
+        append_batch(pairs, f"{output_dir}/matched", batch_id)
+
+    known = first_copies(clicks.select(*_MATCHED_CLICK), ["click_id"])
     scores = first_copies(parse_prediction_lines(lines).select(PREDICTIONS.names))
-    pairs = _join_by_id(scores, known, spread)
-    writer = pairs.writeStream.format("parquet").option("path", f"{output_dir}/matched")
+    both = known.withColumn("side", F.lit("click")).unionByName(
+        scores.withColumn("side", F.lit("score")), allowMissingColumns=True
+    )
+    writer = both.writeStream.foreachBatch(match)
     return start_query(clicks.sparkSession, writer, output_dir, "matched", every)
 
 
@@ -103,13 +128,12 @@ def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_match_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, spread: int = SCORE_SPREAD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pair arriving clicks with the scores that an outside scorer sends back, by click id.
 
     Either side may come first, by any number of batches.
     """
     output_dir = output_folder(spark, output_dir, "stream_match_predictions")
-    start = partial(start_matching, spread=spread)
-    replay(spark, data_dir, ["test_clicks", "prediction_lines"], output_dir, start)
+    replay(spark, data_dir, ["test_clicks", "prediction_lines"], output_dir, start_matching)
     return read_matches(spark, output_dir)

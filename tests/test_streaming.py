@@ -13,6 +13,8 @@ from clicksieve.errors import ChangedInputError
 from clicksieve.operators.linear_model import LinearModel
 from clicksieve.plans.models.explanation import logistic_coefficients
 from clicksieve.schemas import CLICK_LINES, INPUT_TABLES, RAW_TRAIN
+from clicksieve.session import session_settings
+from clicksieve.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from clicksieve.sources import files
 from clicksieve.sources.reports import quarantine_path
 from clicksieve.sources.tables import read_table
@@ -106,6 +108,8 @@ def test_even_a_small_replay_keeps_its_state_on_disk(spark, awkward_dir, output_
         ("stream_hourly_channel_counts", files, "publish_json", 2, True),
         ("stream_screen_clicks", screening, "append_batch", 3, True),
         ("stream_score_clicks", scoring, "append_batch", 4, True),
+        ("stream_match_predictions", scoring, "append_batch", 2, False),
+        ("stream_match_predictions", scoring, "append_batch", 2, True),
     ],
 )
 def test_a_stream_stopped_inside_a_batch_resumes_exactly(
@@ -184,6 +188,23 @@ def test_a_flood_of_scores_for_one_id_is_spread(spark, tmp_path, output_dir):
     assert max(rows for _, rows in per_task_and_batch.collect()) < 900 / REPLAY_BATCHES / 2
 
 
+def test_the_matcher_keeps_each_click_once(spark, tmp_path, output_dir):
+    clicks, lines = (Inbox(spark, tmp_path, name) for name in ("test_clicks", "prediction_lines"))
+    clicks.drop([click(click_id=click_id) for click_id in range(50)])
+    lines.drop(numbered_lines(["1,0.1000000000"]))
+    query = scoring.start_matching(clicks.feed, lines.feed, output_dir)
+    run_to_end(query)
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsUpdated for state in states) == 51
+    assert spark.read.parquet(f"{output_dir}/match_arrivals").count() == 51
+
+
+def test_batches_too_large_to_broadcast_are_matched_alike(spark, awkward_dir, output_dir):
+    with session_settings(spark, {BROADCAST_ROWS.key: "1", HOT_KEY_ROWS.key: "2"}):
+        pairs = scoring.stream_match_predictions(spark, awkward_dir, output_dir)
+    assert_matches_sql(pairs, scoring.stream_match_predictions, awkward_dir)
+
+
 def test_a_restarted_scorer_does_not_count_its_history_again(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, train_clicks=[click()], test_clicks=[click(click_id=1)])
     stored = []
