@@ -11,6 +11,7 @@ from clicksieve.operators.features import COUNT_KEY
 from clicksieve.operators.joins import keep_matching
 from clicksieve.operators.totals import address_totals
 from clicksieve.schemas import LABELLED_CLICK
+from clicksieve.session import partition_by_keys
 from clicksieve.sources.reports import read_report, write_report
 from clicksieve.sources.stored import KeyedTable, checksum
 from clicksieve.sources.tables import read_table, write_table
@@ -39,11 +40,11 @@ def apply_day(stored: KeyedTable, daily_counts: DataFrame, day: datetime.date) -
     of_day = daily_counts.where(F.col("click_date") == day).select(
         *COUNT_KEY, "clicks", F.lit(1).alias("active_days"), F.col("click_date").alias("last_date")
     )
-    touched = partial(keep_matching, wanted=of_day.select(*COUNT_KEY), wanted_rows=of_day.count())
+    day_keys = of_day.count()
+    touched = partial(keep_matching, wanted=of_day.select(*COUNT_KEY), wanted_rows=day_keys)
+    old_and_new = stored.read(touched).select(of_day.columns).union(of_day)
     updated = (
-        stored.read(touched)
-        .select(of_day.columns)
-        .union(of_day)
+        partition_by_keys(old_and_new, COUNT_KEY, 2 * day_keys)
         .groupBy(*COUNT_KEY)
         .agg(
             F.sum("clicks").alias("clicks"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.errors import ConcurrentWriteError
+from clicksieve.session import partition_by_keys
 from clicksieve.sources import files
 
 COMPACT_AFTER = 16
@@ -160,9 +161,8 @@ class KeyedTable(StoredTable):
     def read(self, choose_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. A filter on the key columns is applied before anything is shuffled."""
         changes = self._changes(self.latest())
-        if choose_keys:
-            changes = choose_keys(changes)
-        return self._newest(changes).where(~F.col("_removed")).select(self.schema.names)
+        newest = self._newest(choose_keys(changes) if choose_keys else changes, changes.count())
+        return newest.where(~F.col("_removed")).select(self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, is_removal: Column | bool = False) -> None:
         """Insert or replace rows, or drop their keys where ``is_removal``. No key may repeat."""
@@ -173,7 +173,8 @@ class KeyedTable(StoredTable):
         if len(kept) >= self.compact_after:
             kept = self._outweighing_parts(previous)
             folded = Commit(parts={n: f for n, f in previous.parts.items() if n not in kept})
-            changes = self._newest(self._changes(folded).unionByName(changes))
+            older = self._changes(folded)
+            changes = self._newest(older.unionByName(changes), older.count())
             # A removal must stay on record for as long as an older folder may hold its key.
             changes = changes if kept else changes.where(~F.col("_removed"))
         if self.sort_by:
@@ -192,7 +193,7 @@ class KeyedTable(StoredTable):
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_commit", "integer")
         return self._scan(commit.parts.values(), schema)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame, row_count: int) -> DataFrame:
         values = [column for column in changes.columns if column not in self.keys]
         newest = [F.max_by(column, "_commit").alias(column) for column in values]
-        return changes.groupBy(*self.keys).agg(*newest)
+        return partition_by_keys(changes, self.keys, row_count).groupBy(*self.keys).agg(*newest)
