@@ -3,9 +3,10 @@
 Copies of a click share its address. Once the raw rows are partitioned by ``ip``, repeats can be
 removed and any aggregate or window keyed by the address can follow without moving a row again.
 That does not hold up for a gateway, an address with so many rows that it would swamp its task. The
-rows of gateways stay spread over the cluster and are only ever combined from partial results.
+rows of gateways are spread click by click, and their totals are combined from partial results.
 
-The number of partitions follows the number of rows, so a task needs no more memory on a longer log.
+Either way the number of partitions follows the number of rows, so a task needs no more memory on a
+longer log.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.cleaning import distinct_clicks
 from clicksieve.operators.joins import hot_keys
+from clicksieve.schemas import CLICK_KEY
 from clicksieve.session import partition_by_keys, task_count
 
 Step = Callable[[DataFrame], DataFrame]
@@ -37,11 +39,12 @@ def per_address(
         clean: Turns raw rows into clicks.
     """
     gateways = [address.ip for address in hot_keys(raw, ["ip"]).collect()]
-    rows = raw.count()
     if not gateways:
-        return step(clean(partition_by_keys(raw, ["ip"], rows)))
+        return step(clean(partition_by_keys(raw, ["ip"], raw.count())))
     is_gateway = _is_among(gateways)
-    # Left open, this width makes Spark merge the gateways' tasks into one that runs last and alone.
-    width = task_count(raw.sparkSession, rows)
+    counts = raw.agg(F.count("*"), F.count_if(is_gateway)).first()
+    width, gateway_width = (task_count(raw.sparkSession, rows) for rows in counts)
     ordinary = step(clean(raw.where(~is_gateway).repartition(width, "ip")))
-    return ordinary.unionByName((gateway_step or step)(clean(raw.where(is_gateway))))
+    shared_by_copies = [column for column in (*CLICK_KEY, "click_id") if column in raw.columns]
+    spread = clean(raw.where(is_gateway).repartition(gateway_width, *shared_by_copies))
+    return ordinary.unionByName((gateway_step or step)(spread))
