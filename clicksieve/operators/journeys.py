@@ -65,10 +65,10 @@ def cut_journeys(raw: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFram
         spans = clicks.withColumns({"journey_start": time, "journey_end": time, "clicks": F.lit(1)})
         return united(spans, F.collect_set("app"))
 
-    def slot_by_slot(clicks: DataFrame) -> DataFrame:
+    def slot_by_slot(clicks: DataFrame, tasks: int) -> DataFrame:
         # The set holds each app code once, however many clicks the slot has.
         totals = F.sum("is_attributed").alias("is_attributed"), F.collect_set("app").alias("apps")
-        spans = click_spans(clicks, pause_seconds, *totals)
+        spans = click_spans(clicks, pause_seconds, *totals).repartition(tasks, *USER)
         return united(spans, F.array_distinct(F.flatten(F.collect_list("apps"))))
 
     return per_address(raw.dropna(subset=list(USER)), click_by_click, slot_by_slot)
