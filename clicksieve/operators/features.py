@@ -47,7 +47,7 @@ def _count_and_join(keys: Sequence[str], clicks: DataFrame, tasks: int) -> DataF
     """However much an address clicks, its total is summed from one row per group."""
     address_rows = F.sum(GROUP_ROWS).over(Window.partitionBy("ip"))
     groups = summarise_groups(clicks, keys).withColumn("address_rows", address_rows)
-    return attach_groups(clicks, groups, keys)
+    return attach_groups(clicks, groups, keys, tasks)
 
 
 def _with_group_sizes(raw: DataFrame, keys: Sequence[str], clean: Step) -> DataFrame:

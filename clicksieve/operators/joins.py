@@ -54,8 +54,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _largest(summarise_groups(probe, keys), sightings).drop(GROUP_ROWS)
 
 
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int | None
+) -> DataFrame:
+    """``join_null_safe`` in at least that many tasks; None leaves their number to Spark."""
+    if tasks is None:
+        return join_null_safe(left, right, keys)
+    # Nulls match within a struct, so one column serves as both join key and partition key.
+    left, right = (
+        side.withColumn("_key", F.struct(*keys)).repartition(tasks, "_key")
+        for side in (left, right)
+    )
+    return left.join(right.drop(*keys), "_key", "left").drop("_key")
+
+
 def _join_with_hot_keys_spread(
-    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    hot: DataFrame,
+    keys: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left-join a lookup, of which ``hot`` is a part of bounded size; null is a key.
 
@@ -69,16 +87,22 @@ def _join_with_hot_keys_spread(
         "_salt", F.when(F.col("_hot").isNull(), F.hash(*keys)).otherwise(spread)
     )
     typed = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    joined = join_null_safe(salted, typed.withColumn("_salt", F.hash(*keys)), [*keys, "_salt"])
+    matchable = typed.withColumn("_salt", F.hash(*keys))
+    joined = _join_in_tasks(salted, matchable, [*keys, "_salt"], tasks)
     return joined.select(
         *rows.columns, *(F.coalesce(F.col("_hot")[value], value).alias(value) for value in values)
     )
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group, taken from ``summarise_groups``; null is a key."""
+def attach_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Give each row the columns of its group, taken from ``summarise_groups``; null is a key.
+
+    ``tasks`` is the least width of the join, which Spark otherwise picks by compressed bytes.
+    """
     hot = _largest(groups, HOT_KEY_ROWS.of(rows.sparkSession))
-    return _join_with_hot_keys_spread(rows, groups, hot, keys)
+    return _join_with_hot_keys_spread(rows, groups, hot, keys, tasks)
 
 
 def attach_lookup(
