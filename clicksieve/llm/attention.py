@@ -31,8 +31,15 @@ _MOMENTUM, _SQUARE_MOMENTUM, _GUARD = 0.9, 0.99, 1e-6
 # Which logits belong to which level, and which three of them lie on each symbol's path.
 _CHOICES = tuple(LEVELS.values())
 _LEVEL_STARTS = np.cumsum(_CHOICES) - _CHOICES
+_LEVEL_COLUMNS = [slice(at, at + size) for at, size in zip(_LEVEL_STARTS.tolist(), _CHOICES)]
 _IN_LEVEL = np.repeat(np.eye(len(LEVELS), dtype=np.float32), _CHOICES, axis=0)
-_PATHS = np.array(list(np.ndindex(_CHOICES))) + _LEVEL_STARTS
+_OF_LEVEL = _IN_LEVEL.T.copy()
+_PATHS = (np.array(list(np.ndindex(_CHOICES))) + _LEVEL_STARTS).T.copy()
+
+_TWIGS = SYMBOLS // LEVELS["twig"]
+_TWIG_ENDS = np.arange(1, _TWIGS + 1, dtype=np.uint16) * LEVELS["twig"]
+
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -70,8 +77,29 @@ def initial_weights(shape: Shape, symbol_shares: np.ndarray, seed: int) -> Weigh
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _exponentiate(bits: np.ndarray) -> np.ndarray:
-    if max(bits.max(initial=0), -bits.min(initial=0)) > _LOGIT_LIMIT:
+def _aligned(*shape: int) -> np.ndarray:
+    """An unfilled array that starts on a cache line, so that no vector of it straddles two."""
+    memory = np.empty(4 * math.prod(shape) + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
+
+
+def _copy(values: np.ndarray) -> np.ndarray:
+    copy = _aligned(*values.shape)
+    copy[...] = values
+    return copy
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.matmul(left, right, _aligned(*left.shape[:-1], right.shape[-1]))
+
+
+def _gather(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    # In its default mode, take would fill a buffer of its own first.
+    return table.take(rows, 0, _aligned(*rows.shape, table.shape[1]), "clip")
+
+
+def _exponentiate(bits: np.ndarray, is_bounded: bool) -> np.ndarray:
+    if not is_bounded:
         bits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=bits)
     return np.exp2(bits, out=bits)
 
@@ -85,6 +113,10 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return _rows(values) @ np.ones(values.shape[-1], values.dtype)
 
 
+def _longest_row(values: np.ndarray) -> float:
+    return math.sqrt(_row_sums(np.square(values)).max())
+
+
 def _sums_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     # Read as complex numbers, two columns are scattered at once.
     pairs = rows.view(np.complex64)
@@ -95,15 +127,30 @@ def _sums_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _by_level(values: np.ndarray) -> list[np.ndarray]:
-    return [values[..., start : start + size] for start, size in zip(_LEVEL_STARTS, _CHOICES)]
+    return [values[..., columns] for columns in _LEVEL_COLUMNS]
+
 
+def _lay_out_by_twig(levels: list[np.ndarray], output: np.ndarray) -> np.ndarray:
+    """For each twig, put the output weights of the three nodes on the way to it side by side."""
+    trunk, branch, twig = _by_level(output.reshape(*_CHOICES[:2], *output.shape[1:], copy=False))
+    trunk[:], branch[:], twig[:] = levels[0], levels[1][:, None], levels[2]
+    return output
 
-def _weights_by_twig(weights: Weights) -> np.ndarray:
-    """For each twig, the output weights of the three nodes on the way to it, side by side."""
-    output = np.empty((*weights["twig"].shape[:-1], sum(_CHOICES)), np.float32)
-    trunk, branch, twig = _by_level(output)
-    trunk[:], branch[:], twig[:] = weights["trunk"], weights["branch"][:, None], weights["twig"]
-    return output.reshape(-1, *output.shape[2:])
+
+class Tables:
+    """What a pass derives from the weights alone. Passes under the same weights can share it."""
+
+    def __init__(self, weights: Weights):
+        self.embedding = _copy(weights["embedding"])
+        self.queries = _product(self.embedding, weights["query"] * _BITS_PER_NAT)
+        self.own, self.attended = _copy(weights["own"]), _copy(weights["attended"])
+        levels = [weights[name] * _BITS_PER_NAT for name in LEVELS]
+        units = np.ones(self.own.shape[1], np.float32)
+        self.output = _lay_out_by_twig(levels, _aligned(_TWIGS, len(units), sum(_CHOICES)))
+        # Usual weights bring no logit to its limit, whatever the text: no hidden unit exceeds 1.
+        most_score = _longest_row(self.queries) * _longest_row(self.embedding)
+        self.bounds_scores = most_score < _LOGIT_LIMIT
+        self.bounds_logits = all((units @ np.abs(level)).max() < _LOGIT_LIMIT for level in levels)
 
 
 class Pass:
@@ -112,57 +159,70 @@ class Pass:
     ``positions`` says where in the flattened windows each of the ``log_chances`` was predicted.
     """
 
-    def __init__(self, weights: Weights, batch: Windows):
-        self._weights = weights
+    def __init__(self, weights: Weights, batch: Windows, tables: Tables | None = None):
+        self._weights, self._tables = weights, tables or Tables(weights)
         self._inputs = batch.symbols[:, :-1].astype(np.intp)
         # Positions that only give context, in all of the windows, need no output of their own.
         self._first = int(batch.counted.any(axis=0).argmax())
-        self._attend()
-        self._predict(batch.symbols[:, self._first + 1 :], batch.counted[:, self._first :])
+        successors = batch.symbols[:, self._first + 1 :]
+        self._sort(self._attend(), successors, batch.counted[:, self._first :])
+        self._predict()
 
-    def _attend(self) -> None:
-        weights, steps = self._weights, np.arange(self._inputs.shape[1])
+    def _attend(self) -> np.ndarray:
+        tables, steps = self._tables, np.arange(self._inputs.shape[1])
         distances = steps[self._first :, None] - steps
         self._distances = np.abs(distances)
-        self._context = weights["embedding"].take(self._inputs, axis=0)
+        bias = np.exp(self._weights["distance"]).take(self._distances) * (distances >= 0)
+        self._context = _gather(tables.embedding, self._inputs)
         self._own = self._context[:, self._first :]
         # Products with a transposed view are so slow that a copy pays off at once.
-        self._keys = self._context.mT.copy()
-        self._queries = self._own @ (weights["query"] * _BITS_PER_NAT)
-        self._attention = _exponentiate(self._queries @ self._keys)
-        self._attention *= np.exp(weights["distance"]).take(self._distances) * (distances >= 0)
+        self._keys = _copy(self._context.mT)
+        self._queries = _gather(tables.queries, self._inputs[:, self._first :])
+        self._attention = _exponentiate(_product(self._queries, self._keys), tables.bounds_scores)
+        self._attention *= bias
         self._scale = (1 / _row_sums(self._attention)).reshape(len(self._own), -1, 1)
-        self._attended = self._attention @ self._context
+        self._attended = _product(self._attention, self._context)
         self._attended *= self._scale
-        self._hidden = self._own @ weights["own"]
-        self._hidden += self._attended @ weights["attended"]
-        np.tanh(self._hidden, out=self._hidden)
-        self._hidden[..., -1] = 1
-
-    def _predict(self, successors: np.ndarray, is_counted: np.ndarray) -> None:
-        # Sorted by the twig of their successor, the positions of a twig share one product.
-        counted = is_counted.ravel().nonzero()[0]
+        hidden = _product(self._attended, tables.attended)
+        hidden += _product(self._own, tables.own)
+        np.tanh(hidden, out=hidden)
+        hidden[..., -1] = 1
+        return hidden
+
+    def _sort(self, hidden: np.ndarray, successors: np.ndarray, is_counted: np.ndarray) -> None:
+        """Sorted by the twig of their successor, the positions of a twig share one product."""
+        counted, successors = is_counted.ravel().nonzero()[0], successors.ravel()
         twigs = (successors.take(counted) // LEVELS["twig"]).astype(np.uint8)
         self._order = counted.take(twigs.argsort(stable=True))
-        self.positions = self._order + (self._order // is_counted.shape[1] + 1) * self._first
-        self._sorted = _rows(self._hidden).take(self._order, axis=0)
-        ends = np.bincount(twigs, minlength=SYMBOLS // LEVELS["twig"]).cumsum().tolist()
+        self._successors = successors.take(self._order)
+        self._sorted = _gather(_rows(hidden), self._order)
+        # The order within a twig cannot mislead a search for its end.
+        ends = self._successors.searchsorted(_TWIG_ENDS).tolist()
         self._groups = list(map(slice, [0, *ends], ends))
-        self._output = _weights_by_twig(self._weights)
-        logits = np.empty((len(counted), sum(_CHOICES)), np.float32)
-        for group, output in zip(self._groups, self._output * _BITS_PER_NAT):
-            self._sorted[group].dot(output, logits[group])
 
-        self._odds = _exponentiate(logits)
+    def _predict(self) -> None:
+        logits = _aligned(len(self._order), sum(_CHOICES))
+        self._hidden_groups = [self._sorted[group] for group in self._groups]
+        self._logit_groups = [logits[group] for group in self._groups]
+        for hidden, twig, own in zip(self._hidden_groups, self._tables.output, self._logit_groups):
+            hidden.dot(twig, own)
+        self._odds = _exponentiate(logits, self._tables.bounds_logits)
         self._totals = self._odds @ _IN_LEVEL
-        self._right = _PATHS.take(successors.take(self._order), axis=0).ravel()
-        self._right += np.arange(len(self._right)) // len(LEVELS) * logits.shape[1]
+        self._right = _PATHS.take(self._successors, axis=1)
+        self._right += np.arange(0, logits.size, logits.shape[1])
+
+    @property
+    def positions(self) -> np.ndarray:
+        """The counted positions, in the order of ``log_chances``."""
+        return self._order + (self._order // self._own.shape[1] + 1) * self._first
 
     @property
     def log_chances(self) -> np.ndarray:
         """The natural logarithm of each counted successor's probability."""
-        right_odds = self._odds.take(self._right).reshape(self._totals.shape)
-        return _row_sums(np.log(right_odds / self._totals))
+        chances = np.empty_like(self._totals)
+        for right, totals, own in zip(self._right, self._totals.T, chances.T):
+            np.divide(self._odds.take(right), totals, out=own)
+        return _row_sums(np.log(chances, out=chances))
 
     def gradients(self) -> Weights:
         """The gradients of the summed negative log-probabilities. This uses the pass up."""
@@ -171,47 +231,51 @@ class Pass:
 
     def _back_through_output(self) -> tuple[np.ndarray, Weights]:
         d_logits = self._odds
-        d_logits *= (1 / self._totals) @ _IN_LEVEL.T.copy()
-        np.subtract.at(d_logits.ravel(), self._right, np.float32(1))
-        d_output = np.empty_like(self._output)
+        d_logits *= _product(1 / self._totals, _OF_LEVEL)
+        np.subtract.at(d_logits.ravel(), self._right.ravel(), np.float32(1))
+        d_output = _aligned(*self._tables.output.shape)
+        back = _aligned(*d_output.mT.shape)
+        _lay_out_by_twig([self._weights[name].mT.copy().mT for name in LEVELS], back.mT)
         # A last row of zeros serves all the positions that are not counted.
-        d_sorted = np.empty((len(self._order) + 1, self._sorted.shape[1]), np.float32)
+        d_sorted = _aligned(len(self._order) + 1, self._sorted.shape[1])
         d_sorted[-1] = 0
-        for group, backward, gradient in zip(self._groups, self._output.mT.copy(), d_output):
-            d_group = d_logits[group]
-            self._sorted[group].T.dot(d_group, gradient)
+        twigs = zip(self._groups, self._hidden_groups, self._logit_groups, back, d_output)
+        for group, hidden, d_group, backward, gradient in twigs:
+            hidden.T.dot(d_group, gradient)
             d_group.dot(backward, d_sorted[group])
         squares = np.square(self._sorted, out=self._sorted)
         d_sorted[:-1] *= np.subtract(1, squares, out=squares)
-        places = np.full(self._hidden.shape[:-1], len(self._order))
+        places = np.full(self._own.shape[:-1], len(self._order))
         places.ravel()[self._order] = np.arange(len(self._order))
         d_branches = d_output.reshape(*_CHOICES[:2], *d_output.shape[1:])
         d_trunks = d_branches.sum(axis=1)
         totals = (d_trunks.sum(axis=0), d_trunks, d_branches)
-        by_level = {name: _by_level(totals[depth])[depth] for depth, name in enumerate(LEVELS)}
-        return d_sorted.take(places, axis=0), by_level
+        by_level = {name: own[..., part] for name, own, part in zip(LEVELS, totals, _LEVEL_COLUMNS)}
+        return _gather(d_sorted, places), by_level
 
     def _back_through_attention(self, d_hidden: np.ndarray) -> Weights:
         """Each array is used up while it is still in the processor's cache."""
-        back = {name: self._weights[name].T.copy() for name in ("query", "own", "attended")}
-        d_own_weights = (self._own.mT @ d_hidden).sum(axis=0)
-        d_own = d_hidden @ back["own"]
-        d_attended_weights = (self._attended.mT @ d_hidden).sum(axis=0)
-        d_mixed = d_hidden @ back["attended"]
+        back = {name: _copy(self._weights[name].T) for name in ("query", "own", "attended")}
+        d_own_weights = _product(self._own.mT, d_hidden).sum(axis=0)
+        d_own = _product(d_hidden, back["own"])
+        d_attended_weights = _product(self._attended.mT, d_hidden).sum(axis=0)
+        d_mixed = _product(d_hidden, back["attended"])
         d_mixed *= self._scale
         self._attended *= d_mixed
         means = _row_sums(self._attended).reshape(self._scale.shape)
-        d_scores = d_mixed @ self._keys
+        d_scores = _product(d_mixed, self._keys)
         d_scores -= means
         d_scores *= self._attention
+        d_values = self._keys.reshape(self._context.shape)
+        np.matmul(self._attention.mT, d_mixed, out=d_values)
         d_distance = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_context = d_scores.mT @ self._queries
+        d_context = _product(d_scores.mT, self._queries)
         d_context *= 1 / _BITS_PER_NAT
         d_queries = np.matmul(d_scores, self._context, out=self._queries)
-        d_query_weights = (self._own.mT @ d_queries).sum(axis=0)
-        d_own += d_queries @ back["query"]
+        d_query_weights = _product(self._own.mT, d_queries).sum(axis=0)
+        d_own += np.matmul(d_queries, back["query"], out=d_mixed)
         d_context[:, self._first :] += d_own
-        d_context += self._attention.mT @ d_mixed
+        d_context += d_values
         return {
             "embedding": _sums_by_symbol(self._inputs.ravel(), _rows(d_context)),
             "query": d_query_weights,
@@ -238,12 +302,11 @@ def descend(start: Weights, batches: Iterable[Windows], rate: float) -> tuple[np
     weights = unflatten(vector, start)
     mean, square = np.zeros_like(vector), np.zeros_like(vector)
     for step, batch in enumerate(batches, 1):
-        forward = Pass(weights, batch)
         # The guard also keeps the averages of unused weights clear of slow subnormal numbers.
-        gradient = flatten(forward.gradients()) + _GUARD**2
+        gradient = flatten(Pass(weights, batch).gradients()) + _GUARD**2
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - square)
         unbiased = (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
         vector -= rate * unbiased * mean / (np.sqrt(square) + _GUARD)
-        tokens += len(forward.positions)
+        tokens += int(np.count_nonzero(batch.counted))
     return vector, tokens

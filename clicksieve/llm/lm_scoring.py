@@ -92,12 +92,12 @@ class LanguageModel:
     def log10_chances(self, ids: Ragged, overlap: int) -> np.ndarray:
         """Each text's log10 probability, that of its end included."""
         windows, texts = self.windows(ids, overlap)
-        by_window = np.zeros(len(texts))
+        by_window, tables = np.zeros(len(texts)), attention.Tables(self.weights)
         # The texts' first windows are batched apart, since only they count their first positions.
         order = np.argsort(windows.counted[:, 0], stable=True)
         for part in np.array_split(order, math.ceil(len(order) / _SCORED_WINDOWS)):
             batch = Windows(windows.symbols[part], windows.counted[part])
-            forward = attention.Pass(self.weights, batch)
+            forward = attention.Pass(self.weights, batch, tables)
             by_position = np.zeros(batch.counted.shape)
             by_position.ravel()[forward.positions] = forward.log_chances
             by_window[part] = by_position.sum(axis=1)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clicksieve.llm import attention
 from clicksieve.llm.attention import SYMBOLS, Pass, Shape, Windows
 from clicksieve.llm.batches import Ragged, offsets_of
 from clicksieve.llm.lm_scoring import LanguageModel, Training, score_documents
@@ -76,6 +77,42 @@ def test_huge_weights_give_finite_chances_and_gradients(model):
     assert all(np.isfinite(gradient).all() for gradient in forward.gradients().values())
 
 
+@pytest.mark.parametrize("name", ["embedding", "query", "trunk", "branch", "twig"])
+@pytest.mark.parametrize("factor", [1, 3, 300])
+def test_logits_go_unclipped_only_where_that_changes_nothing(model, name, factor):
+    symbols = np.random.default_rng(5).integers(SYMBOLS, size=(50, CONTEXT + 1))
+    batch = Windows(symbols, np.ones((50, CONTEXT), bool))
+    weights = model.weights | {name: model.weights[name] * factor}
+    clipping = attention.Tables(weights)
+    clipping.bounds_scores = clipping.bounds_logits = False
+    assert (Pass(weights, batch).log_chances == Pass(weights, batch, clipping).log_chances).all()
+
+
+def test_scores_and_logits_start_on_a_cache_line(model, monkeypatch):
+    offsets, exp2 = [], np.exp2
+
+    def noting(bits: np.ndarray, out: np.ndarray) -> np.ndarray:
+        offsets.append(bits.ctypes.data % 64)
+        return exp2(bits, out=out)
+
+    monkeypatch.setattr(np, "exp2", noting)
+    for windows in range(1, 21):
+        log_chances(model.weights, np.ones((windows, CONTEXT + 1), int))
+    assert offsets == [0] * 40
+
+
+def test_all_batches_of_a_long_text_share_their_tables(model, monkeypatch):
+    derived, tables = [], attention.Tables
+
+    def deriving(weights: dict) -> attention.Tables:
+        derived.append(tables(weights))
+        return derived[-1]
+
+    monkeypatch.setattr(attention, "Tables", deriving)
+    model.log10_chances(Ragged(np.arange(50_000) % IDS, offsets_of([50_000])), overlap=3)
+    assert len(derived) == 1
+
+
 def test_a_position_sees_all_earlier_symbols_and_no_later_one(model):
     symbols = np.tile(np.arange(CONTEXT + 1) * 7, (2, 1))
     symbols[1, 4] = 999
